@@ -185,3 +185,77 @@ def reports_crosstab_planted(segmented: DataFrame, profiles: DataFrame) -> DataF
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession",
                                                                     "LINE_COLUMNS"}]
+
+
+# --- scaling, clustering and projection ------------------------------------------------------
+
+def _clustering(spark, root, **kw):
+    from .clustering import Clustering
+    return Clustering(_seg(spark, root), **kw)
+
+
+def scale_rfm_features(spark, root):
+    return _clustering(spark, root).scaled
+
+
+def kmeans_deterministic(spark, root):
+    from ..operators.kmeans import kmeans_deterministic as run
+    from .clustering import FEATURE_COLS
+    return run(_clustering(spark, root).scaled, FEATURE_COLS, k=4, steps=6)
+
+
+def _segment_labelled(spark, root):
+    c = _clustering(spark, root)
+    return c.scaled.join(c.seg.segmented.select("customer_id", "segment"), "customer_id")
+
+
+def cluster_inertia(spark, root):
+    from ..operators.metrics import inertia
+    from .clustering import FEATURE_COLS
+    return inertia(_segment_labelled(spark, root), FEATURE_COLS, "segment")
+
+
+def silhouette_exact(spark, root):
+    from ..operators.metrics import silhouette
+    from .clustering import FEATURE_COLS
+    return silhouette(_segment_labelled(spark, root), FEATURE_COLS, "segment", sample_size=None)
+
+
+def silhouette_sampled(spark, root):
+    from ..operators.metrics import DEFAULT_SAMPLE, silhouette
+    from .clustering import FEATURE_COLS
+    return silhouette(_segment_labelled(spark, root), FEATURE_COLS, "segment", sample_size=DEFAULT_SAMPLE)
+
+
+def davies_bouldin(spark, root):
+    from ..operators.metrics import davies_bouldin as run
+    from .clustering import FEATURE_COLS
+    return run(_segment_labelled(spark, root), FEATURE_COLS, "segment")
+
+
+def k_sweep(spark, root):
+    return _clustering(spark, root).k_analysis
+
+
+def best_k(spark, root):
+    c = _clustering(spark, root)
+    return spark.createDataFrame([(c.best_k,)], "k int")
+
+
+def kmeans_customers(spark, root):
+    return _clustering(spark, root).clusters()
+
+
+def cluster_vs_segment(spark, root):
+    from ..operators.evaluation import cluster_vs_segment as run
+    c = _clustering(spark, root)
+    return run(c.clusters(), c.seg.segmented)
+
+
+def pca_projection(spark, root):
+    return _clustering(spark, root).projection()
+
+
+def explained_variance(spark, root):
+    from ..operators.pca import explained_variance as run
+    return run(_clustering(spark, root).pca_model, spark, n=3)

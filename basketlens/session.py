@@ -66,3 +66,29 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def job_path(spark: SparkSession, *parts: str) -> str:
     """A stable path under the shared folder, reused across reruns of one job."""
     return os.path.join(shared_dir(spark), *parts)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark context).
+
+    Pandas-backed operators run functions from this package inside tasks. On a
+    cluster where the package is installed on every node this is harmless; else
+    a zip of the package is written to the shared folder and added with
+    ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_basketlens_shipped", False):
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(shared_dir(spark), f"basketlens-{uuid.uuid4().hex[:8]}.zip")
+    target_local = target[len("file:"):] if target.startswith("file:") else target
+    with zipfile.ZipFile(target_local, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target_local)
+    sc._basketlens_shipped = True
