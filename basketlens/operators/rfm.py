@@ -32,15 +32,20 @@ def first_country_key() -> Column:
         F.col("country").alias("country")))
 
 
-def customer_aggregates(clean: DataFrame) -> DataFrame:
-    """Exact per-customer state: first and last purchase, orders, spend (decimal) and country."""
-    return (clean.groupBy("customer_id").agg(
+def customer_aggregates(clean: DataFrame, keep_country_key: bool = False) -> DataFrame:
+    """Exact per-customer state: first and last purchase, orders, spend (decimal) and country.
+
+    With ``keep_country_key`` the ordering key of the first country is kept as
+    ``first_country`` so that the state can later be merged with new lines.
+    """
+    out = (clean.groupBy("customer_id").agg(
         F.min("invoice_date").alias("first_purchase"),
         F.max("invoice_date").alias("last_purchase"),
         F.count_distinct("invoice").alias("orders"),
         F.sum(amount()).alias("spend"),
-        F.min(first_country_key()).alias("_first"))
-        .withColumn("country", F.col("_first.country")).drop("_first"))
+        F.min(first_country_key()).alias("first_country"))
+        .withColumn("country", F.col("first_country.country")))
+    return out if keep_country_key else out.drop("first_country")
 
 
 def timestamp_literal(value: dt.datetime) -> Column:

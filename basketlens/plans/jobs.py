@@ -259,3 +259,92 @@ def pca_projection(spark, root):
 def explained_variance(spark, root):
     from ..operators.pca import explained_variance as run
     return run(_clustering(spark, root).pca_model, spark, n=3)
+
+
+# --- the raw line feed -----------------------------------------------------------------------
+
+def _feed(spark, root):
+    return tables.line_feed(spark, root)
+
+
+def parse_line_feed(spark, root):
+    from ..sources.feed import parse_feed
+    return parse_feed(_feed(spark, root))
+
+
+def quarantine_feed_lines(spark, root):
+    """Write the quarantine table (valid lines keep loading separately) and return it."""
+    from ..session import scratch_path
+    from ..sources.feed import quarantine
+    path = scratch_path(spark, "quarantine")
+    quarantine(_feed(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def feed_batch_report(spark, root):
+    from ..operators.feed import feed_batch_report as run
+    return run(_feed(spark, root))
+
+
+def append_feed_lines(spark, root):
+    """Load the feed batch by batch ranges into a line table, as a restartable loader would."""
+    from ..operators.feed import LineTableLoader
+    from ..session import scratch_path
+    loader = LineTableLoader(_lines(spark, root), scratch_path(spark, "line-table"))
+    feed = _feed(spark, root)
+    loader.load(feed)
+    loader.load(feed)  # a rerun finds every batch in the ledger and adds nothing
+    return loader.table()
+
+
+# --- saved results -------------------------------------------------------------------------
+
+def _results_root(spark, root):
+    import hashlib
+
+    from ..session import job_path
+    return job_path(spark, "results", hashlib.md5(root.encode()).hexdigest()[:12])
+
+
+def _run(spark, root):
+    from .batch_run import run_segmentation
+    return run_segmentation(_lines(spark, root), tables.segment_guide(spark, root), _results_root(spark, root))
+
+
+def write_result_tables(spark, root):
+    return _run(spark, root).written
+
+
+def segmentation_batch_run(spark, root):
+    return _run(spark, root).store.read("customers")
+
+
+def _store(spark, root):
+    """The saved results of this data folder, written by a run first if there are none yet."""
+    from ..sources.results import ResultStore
+    store = ResultStore(spark, _results_root(spark, root))
+    if not store.exists("segment_guide"):
+        store = _run(spark, root).store
+    return store
+
+
+def read_result_tables(spark, root):
+    return _store(spark, root).customers()
+
+
+def results_overview(spark, root):
+    return _store(spark, root).overview()
+
+
+def segment_drilldown(spark, root, segment: str = "At-Risk"):
+    from .batch_run import segment_drilldown as run
+    return run(_store(spark, root), segment)
+
+
+def write_lines_csv(spark, root):
+    """Export invoice_lines to CSV and return the export read back under the declared schema."""
+    from ..session import scratch_path
+    from ..sources.csv_lines import read_written_lines, write_lines_csv as write
+    path = scratch_path(spark, "lines-csv")
+    write(_lines(spark, root), path)
+    return read_written_lines(spark, path)
