@@ -348,3 +348,49 @@ def write_lines_csv(spark, root):
     path = scratch_path(spark, "lines-csv")
     write(_lines(spark, root), path)
     return read_written_lines(spark, path)
+
+
+# --- segment history -----------------------------------------------------------------------
+
+def month_end_segments(spark, root):
+    from ..operators.history import month_end_segments as run
+    return run(cleaning.clean_transactions(_lines(spark, root)))
+
+
+def segment_migration(spark, root):
+    from ..operators.history import segment_migration as run
+    return run(cleaning.clean_transactions(_lines(spark, root)).persist())
+
+
+# --- synthetic lines -------------------------------------------------------------------------
+
+def generate_retail_lines(spark, root):
+    """Synthetic lines for as many customers as the account base holds, priced from the catalogue."""
+    from ..operators.synthetic import generate_retail_lines as run
+    n = tables.shopper_profiles(spark, root).count()
+    return run(spark, tables.product_catalog(spark, root), n_customers=n)
+
+
+def inject_defects(spark, root):
+    from ..operators.synthetic import inject_defects as run
+    return run(_lines(spark, root))
+
+
+# --- history plus feed -----------------------------------------------------------------------
+
+def assign_segments_with_saved_thresholds(spark, root):
+    from ..session import scratch_path
+    from .feed_runs import assign_segments_with_saved_thresholds as run
+    return run(spark, root, scratch_path(spark, "models"))
+
+
+def score_customers_with_saved_model(spark, root):
+    from ..session import scratch_path
+    from .feed_runs import score_customers_with_saved_model as run
+    return run(spark, root, scratch_path(spark, "models"))
+
+
+def upsert_customer_rfm(spark, root):
+    from ..session import scratch_path
+    from .feed_runs import upsert_customer_rfm as run
+    return run(spark, root, scratch_path(spark, "customer-store"))

@@ -73,3 +73,46 @@ class ResultStore:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
+
+
+class ModelStore:
+    """Small fitted models saved as tables: RFM quartiles, feature scaling and k-means centres."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def _write(self, name: str, rows: list[tuple], schema: str) -> None:
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(
+            os.path.join(self.root, name))
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(os.path.join(self.root, name))
+
+    def save_thresholds(self, thresholds: DataFrame) -> None:
+        thresholds.select("measure", "p25", "p50", "p75").coalesce(1).write.mode("overwrite").parquet(
+            os.path.join(self.root, "thresholds"))
+
+    def load_thresholds(self) -> dict:
+        from ..operators.quantiles import thresholds_as_dict
+        return thresholds_as_dict(self._read("thresholds", "measure string, p25 double, p50 double, p75 double"))
+
+    def save_scaling(self, model) -> None:
+        self._write("scaling", [(c, m, s, bool(model.log)) for c, m, s in model.as_rows()],
+                    "feature string, mean double, std double, log boolean")
+
+    def load_scaling(self):
+        from ..operators.features import ScalingModel
+        rows = self._read("scaling", "feature string, mean double, std double, log boolean").collect()
+        order = {"recency": 0, "frequency": 1, "monetary": 2}
+        rows = sorted(rows, key=lambda r: order.get(r["feature"], 99))
+        return ScalingModel(tuple(r["feature"] for r in rows), tuple(r["mean"] for r in rows),
+                            tuple(r["std"] for r in rows), bool(rows[0]["log"]) if rows else True)
+
+    def save_centres(self, centres) -> None:
+        self._write("centres", [(i, [float(v) for v in c]) for i, c in enumerate(centres)],
+                    "cluster int, centre array<double>")
+
+    def load_centres(self) -> list[list[float]]:
+        rows = self._read("centres", "cluster int, centre array<double>").orderBy("cluster").collect()
+        return [list(r["centre"]) for r in rows]
