@@ -114,10 +114,19 @@ def _audit_aggregates() -> list[Column]:
     ]
 
 
+def clean_from_distinct(rows: DataFrame) -> DataFrame:
+    """Clean lines from ``distinct_rows_with_copies``: the distinct rows that pass the three row rules."""
+    return rows.filter(F.col("rule").isNull()).select(*LINE_COLUMNS).transform(with_line_total)
+
+
 def cleaning_audit(raw: DataFrame, prefix: str = "C") -> DataFrame:
     """One-row audit: raw size, drops per rule (first failing rule only) and the clean profile."""
+    return audit_from_distinct(distinct_rows_with_copies(raw, prefix))
+
+
+def audit_from_distinct(rows: DataFrame) -> DataFrame:
+    """The audit from ``distinct_rows_with_copies`` (one aggregate over the distinct rows)."""
     kept = F.col("rule").isNull()
-    rows = distinct_rows_with_copies(raw, prefix)
     out = rows.agg(
         *_audit_aggregates(),
         F.count_distinct(F.col("customer_id")).alias("raw_customers"),

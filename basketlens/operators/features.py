@@ -23,6 +23,7 @@ class ScalingModel:
     means: tuple
     stds: tuple
     log: bool = True
+    rows: int | None = None
 
     def z(self, name: str) -> Column:
         i = self.columns.index(name)
@@ -41,13 +42,13 @@ class ScalingModel:
 
 def fit_scaling(df: DataFrame, columns=RFM_FEATURES, log: bool = True) -> ScalingModel:
     """Fit log1p + population z-score statistics in one aggregate."""
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in columns:
         x = F.log1p(F.col(c).cast("double")) if log else F.col(c).cast("double")
         aggs += [F.avg(x).alias(f"m_{c}"), F.stddev_pop(x).alias(f"s_{c}")]
     row = df.agg(*aggs).first()
     return ScalingModel(tuple(columns), tuple(row[f"m_{c}"] for c in columns),
-                        tuple(row[f"s_{c}"] for c in columns), log)
+                        tuple(row[f"s_{c}"] for c in columns), log, int(row["_rows"]))
 
 
 def scale_features(customers: DataFrame, columns=RFM_FEATURES, log: bool = True,

@@ -36,13 +36,14 @@ def squared_distance(cols: list[str], centre) -> Column:
 
 
 def nearest_centre(cols: list[str], centres) -> tuple[Column, Column]:
-    """(index of the nearest centre, ties to the lower index; its squared distance)."""
-    dists = [squared_distance(cols, c) for c in centres]
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
-    label = None
-    for j in reversed(range(len(dists))):
-        label = F.lit(j) if label is None else F.when(dists[j] == best, F.lit(j)).otherwise(label)
-    return label.cast("int"), best
+    """(index of the nearest centre, ties to the lower index; its squared distance).
+
+    Distances form one array per row; the label is the first position of its
+    minimum, so each distance is computed once inside generated code.
+    """
+    dists = F.array(*[squared_distance(cols, c) for c in centres])
+    best = F.array_min(dists)
+    return (F.array_position(dists, best) - 1).cast("int"), best
 
 
 def assign_clusters(feat: DataFrame, cols: list[str], centres, label: str = "cluster",
@@ -117,7 +118,12 @@ _STEP_SCHEMA = T.StructType([
 
 
 def _min_sq_dist(X: np.ndarray, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    d = ((X[:, None, :] - C[None, :, :]) ** 2).sum(axis=2)
+    """Nearest centre (first on ties) and its squared distance, one dimension at a time."""
+    d = None
+    for j in range(X.shape[1]):
+        t = X[:, j][:, None] - C[None, :, j]
+        t *= t
+        d = t if d is None else d + t
     lab = d.argmin(axis=1)
     return lab, d[np.arange(len(X)), lab]
 
@@ -222,7 +228,7 @@ def _local_fit_fn(cols, key, seed, specs, groups, max_iter, tol):
     def run(pdf):
         g = int(pdf["_g"].iloc[0])
         pdf = pdf.sort_values(key)
-        X = pdf[cols].to_numpy(dtype=np.float64)
+        X = np.asfortranarray(pdf[cols].to_numpy(dtype=np.float64))
         keys = pdf[key].to_numpy().astype(np.int64)
         out = []
         for m, (k, _) in enumerate(specs):
@@ -259,7 +265,7 @@ def _combine(partials: DataFrame, parts: int, keys: list[str], aggs: list) -> li
 
 def fit_kmeans_models(feat: DataFrame, cols: list[str], ks, restarts: int = 10, seed: int = 42,
                       max_iter: int = 300, key: str = "customer_id", tol: float = 1e-12,
-                      partitions: int | None = None) -> dict[int, list[KMeansModel]]:
+                      partitions: int | None = None, n_rows: int | None = None) -> dict[int, list[KMeansModel]]:
     """Fit ``restarts`` k-means models for every k in ``ks``, all advanced together.
 
     Returns {k: [model per restart]}; every model is a local optimum unless it hit
@@ -267,16 +273,12 @@ def fit_kmeans_models(feat: DataFrame, cols: list[str], ks, restarts: int = 10,
     """
     spark = feat.sparkSession
     ship_package(spark)
-    base = feat.select(key, *cols).dropna().persist(StorageLevel.MEMORY_AND_DISK)
-    n = base.count()
+    base = feat.select(key, *cols).dropna()
+    n = n_rows if n_rows is not None else base.count()
     if n <= LOCAL_LIMIT and partitions is None:
-        out = _fit_replicated(base, cols, key, ks, restarts, seed, max_iter, tol, n)
-        base.unpersist()
-        return out
+        return _fit_replicated(base, cols, key, ks, restarts, seed, max_iter, tol, n)
     parts = _partition_count(spark, n, partitions)
     data = base.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    data.count()
-    base.unpersist()
     specs = [(k, r) for k in ks for r in range(restarts) if k <= n]
     model_ids = list(range(len(specs)))
     k_of = {m: specs[m][0] for m in model_ids}

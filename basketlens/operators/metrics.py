@@ -86,8 +86,10 @@ def cluster_quality(df: DataFrame, cols: list[str], label_cols: list[str]) -> li
             for j, lc in enumerate(label_cols)])).alias("_s")).select(*cols, "_s.j", "_s.label")
 
     data = df.select(*cols, *label_cols).dropna()
-    cent_rows = stacked(data).groupBy("j", "label").agg(*[F.avg(c).alias(c) for c in cols]).collect()
+    cent_rows = stacked(data).groupBy("j", "label").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in cols]).collect()
     centre = {(r["j"], r["label"]): [r[c] for c in cols] for r in cent_rows}
+    sizes = {(r["j"], r["label"]): r["_n"] for r in cent_rows}
     cent_df = df.sparkSession.createDataFrame(
         [(j, lab, *v) for (j, lab), v in centre.items()],
         ", ".join(["j int", "label int"] + [f"_c_{c} double" for c in cols]))
@@ -113,7 +115,11 @@ def cluster_quality(df: DataFrame, cols: list[str], label_cols: list[str]) -> li
                 R = np.where(dist > 0, (s_[:, None] + s_[None, :]) / dist, 0.0)
             np.fill_diagonal(R, -np.inf)
             db = float(R.max(axis=1).mean())
-        out.append({"inertia": inert, "davies_bouldin": db, "clusters": k})
+        width = (max(r["label"] for r in mine) + 1) if mine else 0
+        counts = np.zeros(width, dtype=np.int64)
+        for r in mine:
+            counts[r["label"]] = sizes[(j, r["label"])]
+        out.append({"inertia": inert, "davies_bouldin": db, "clusters": k, "counts": counts})
     return out
 
 
@@ -206,40 +212,44 @@ def label_counts(df: DataFrame, label_cols: list[str]) -> list[np.ndarray]:
     return out
 
 
+MAX_KERNEL_TASKS = 1024
+
+
 def silhouettes(df: DataFrame, cols: list[str], label_cols: list[str], key: str = "customer_id",
                 sample_size: int | None = DEFAULT_SAMPLE, seed: int = 42,
-                partitions: int | None = None) -> list[dict]:
+                counts: list[np.ndarray] | None = None) -> list[dict]:
     """Mean silhouette of each labelling (integer codes 0..L-1 per label column).
 
     With ``sample_size`` set, the scored rows are the ``sample_size`` rows with the
     smallest seeded hash of the key (all rows when there are fewer), each scored
     exactly against all rows. With ``sample_size=None`` every row is scored, in
-    chunks of ``DEFAULT_SAMPLE`` rows (the exact silhouette).
+    chunks of ``DEFAULT_SAMPLE`` rows (the exact silhouette). ``counts`` (members
+    per label, per labelling) saves a pass when the caller already has them.
     Returns [{'silhouette', 'sample_size', 'clusters'}] per labelling.
     """
     spark = df.sparkSession
-    data = df.select(key, *cols, *label_cols).dropna()
     ship_package(spark)
-    parts = partitions or spark.sparkContext.defaultParallelism
-    data = data.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    counts_by_labelling = label_counts(data, label_cols)
+    data = df.select(key, *cols, *label_cols).dropna()
+    tasks = min(data.rdd.getNumPartitions(), 4 * spark.sparkContext.defaultParallelism, MAX_KERNEL_TASKS)
+    data = data.coalesce(max(1, tasks))
+    counts_by_labelling = counts if counts is not None else label_counts(data, label_cols)
     n = int(counts_by_labelling[0].sum()) if label_cols else 0
     used = [int((c > 0).sum()) for c in counts_by_labelling]
     offsets = np.cumsum([0] + [len(c) for c in counts_by_labelling])[:-1].astype(np.int64)
     total_slots = int(sum(len(c) for c in counts_by_labelling))
     valid = [2 <= u <= n - 1 for u in used]
     if n == 0 or not any(valid):
-        data.unpersist()
         return [{"silhouette": None, "sample_size": 0, "clusters": u} for u in used]
 
-    ordered = data.withColumn("_h", sample_order(seed, F.col(key)))
-    if sample_size is not None:
-        chunks = [ordered.orderBy("_h").limit(sample_size)]
-        scored_n = min(sample_size, n)
+    if sample_size is not None and n <= sample_size:
+        chunks, scored_n = [data], n
+    elif sample_size is not None:
+        chunks = [data.withColumn("_h", sample_order(seed, F.col(key))).orderBy("_h").limit(sample_size)]
+        scored_n = sample_size
     else:
         n_chunks = max(1, math.ceil(n / DEFAULT_SAMPLE))
         chunk_of = F.pmod(F.xxhash64(F.col(key)), F.lit(n_chunks))
-        chunks = [ordered.filter(chunk_of == i) for i in range(n_chunks)]
+        chunks = [data.filter(chunk_of == i) for i in range(n_chunks)]
         scored_n = n
     totals = np.zeros(len(label_cols))
     for chunk in chunks:
@@ -255,7 +265,6 @@ def silhouettes(df: DataFrame, cols: list[str], label_cols: list[str], key: str
             "labelling int, s double, n long")
         for r in values.groupBy("labelling").agg(F.sum("s").alias("s")).collect():
             totals[r["labelling"]] += r["s"]
-    data.unpersist()
     return [{"silhouette": (float(totals[j] / scored_n) if valid[j] else None),
              "sample_size": scored_n, "clusters": used[j]} for j in range(len(label_cols))]
 

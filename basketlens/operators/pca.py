@@ -44,19 +44,19 @@ def fit_pca(df: DataFrame, columns) -> PCAModel:
     """Fit on all rows with no null feature: one pass for means, one for the centred covariance."""
     cols = list(columns)
     data = df.select(*cols).dropna()
-    means_row = data.agg(*[F.avg(c).alias(c) for c in cols]).first()
     d = len(cols)
-    if means_row is None or means_row[cols[0]] is None:
-        return PCAModel(tuple(cols), np.zeros(d), np.eye(d), np.zeros(d))
-    mean = np.array([float(means_row[c]) for c in cols])
-    centred = [F.col(c) - F.lit(float(mean[i])) for i, c in enumerate(cols)]
-    pairs = [(i, j) for i in range(d) for j in range(i, d)]
+    pairs = [(i, j) for i in range(d) for j in range(i + 1, d)]
+    # population variances (numerically stable aggregates) and covariances, in one pass
     row = data.agg(F.count(F.lit(1)).alias("n"),
-                   *[F.sum(centred[i] * centred[j]).alias(f"c{i}_{j}") for i, j in pairs]).first()
-    n = row["n"]
-    cov = np.zeros((d, d))
+                   *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
+                   *[F.var_pop(c).alias(f"v{i}") for i, c in enumerate(cols)],
+                   *[F.covar_pop(cols[i], cols[j]).alias(f"c{i}_{j}") for i, j in pairs]).first()
+    if row is None or not row["n"]:
+        return PCAModel(tuple(cols), np.zeros(d), np.eye(d), np.zeros(d))
+    mean = np.array([float(row[f"m{i}"]) for i in range(d)])
+    cov = np.diag([float(row[f"v{i}"]) for i in range(d)])
     for i, j in pairs:
-        cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] / n
+        cov[i, j] = cov[j, i] = float(row[f"c{i}_{j}"])
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1]
     vals, vecs = vals[order], vecs[:, order].T

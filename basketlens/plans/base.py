@@ -30,9 +30,18 @@ class Segmentation:
         self._persisted.append(df)
         return df
 
+    @cached_property
+    def distinct_rows(self) -> DataFrame:
+        """Distinct raw rows with copy counts and first failed rule: feeds both the audit and the clean lines."""
+        return self._keep(cleaning.distinct_rows_with_copies(self.raw))
+
     @cached_property
     def clean(self) -> DataFrame:
-        return self._keep(cleaning.clean_transactions(self.raw))
+        return cleaning.clean_from_distinct(self.distinct_rows)
+
+    @cached_property
+    def audit(self) -> DataFrame:
+        return cleaning.audit_from_distinct(self.distinct_rows)
 
     @cached_property
     def aggregates(self) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, reports, segments
+from ..operators import reports, segments
 from ..sources.results import ResultStore
 from .base import Segmentation
 from .clustering import Clustering
@@ -36,7 +36,7 @@ def result_tables(seg: Segmentation, clus: Clustering, guide: DataFrame) -> dict
                  .join(clus.projection(), "customer_id", "left"))
     summary = seg.summary
     return {
-        "audit": cleaning.cleaning_audit(seg.raw),
+        "audit": seg.audit,
         "customers": customers,
         "customer_sample": reports.sample_customers(customers),
         "k_analysis": clus.k_analysis,

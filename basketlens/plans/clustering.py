@@ -41,13 +41,13 @@ class Clustering:
 
     @cached_property
     def n_customers(self) -> int:
-        return self.scaled.count()
+        return self.scaling.rows
 
     @cached_property
     def models(self) -> dict[int, kmeans.KMeansModel]:
         ks = [k for k in self.ks if k <= max(self.n_customers - 1, 0)]
         fitted = kmeans.fit_kmeans_models(self.scaled, FEATURE_COLS, ks, restarts=self.restarts,
-                                          seed=self.seed)
+                                          seed=self.seed, n_rows=self.n_customers)
         return {k: kmeans.best_of_restarts(ms) for k, ms in fitted.items()}
 
     def labelled(self) -> DataFrame:
@@ -63,9 +63,10 @@ class Clustering:
         if not ks:
             return spark.createDataFrame([], "k int, inertia double, silhouette double, davies_bouldin double")
         lab = self.labelled().persist(StorageLevel.MEMORY_AND_DISK)
-        sil = metrics.silhouettes(lab, FEATURE_COLS, [f"label_k{k}" for k in ks],
-                                  sample_size=self.silhouette_sample, seed=self.seed)
-        quality = metrics.cluster_quality(lab, FEATURE_COLS, [f"label_k{k}" for k in ks])
+        label_cols = [f"label_k{k}" for k in ks]
+        quality = metrics.cluster_quality(lab, FEATURE_COLS, label_cols)
+        sil = metrics.silhouettes(lab, FEATURE_COLS, label_cols, sample_size=self.silhouette_sample,
+                                  seed=self.seed, counts=[q["counts"] for q in quality])
         rows = [(k, quality[i]["inertia"], sil[i]["silhouette"], quality[i]["davies_bouldin"])
                 for i, k in enumerate(ks)]
         lab.unpersist()

@@ -26,16 +26,22 @@ class ResultStore:
         return os.path.join(self.root, name)
 
     def write(self, tables: dict[str, DataFrame]) -> DataFrame:
-        """Write every table (replacing earlier results); returns (table_name, row_count) read back."""
+        """Write every table (replacing earlier results); returns (table_name, row_count) as written.
+
+        Row counts are observed while writing, so no table is read twice.
+        """
+        from pyspark.sql import Observation
+        counts = []
         for name, df in tables.items():
             schema = RESULT_SCHEMAS.get(name)
             if schema is not None:
                 df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-            writer = df.write.mode("overwrite")
+            seen = Observation(f"rows_{name}")
+            writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
             if name in PARTITIONED:
                 writer = writer.partitionBy(PARTITIONED[name])
             writer.parquet(self.path(name))
-        counts = [(name, self.read(name).count()) for name in tables]
+            counts.append((name, int(seen.get["rows"])))
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
     def exists(self, name: str) -> bool:
