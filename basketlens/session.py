@@ -73,8 +73,8 @@ def ship_package(spark: SparkSession) -> None:
 
     Pandas-backed operators run functions from this package inside tasks. On a
     cluster where the package is installed on every node this is harmless; else
-    a zip of the package is written to the shared folder and added with
-    ``addPyFile``.
+    a zip of the package is built next to the driver and added with ``addPyFile``,
+    which ships it to every executor.
     """
     sc = spark.sparkContext
     if getattr(sc, "_basketlens_shipped", False):
@@ -82,15 +82,14 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(shared_dir(spark), f"basketlens-{uuid.uuid4().hex[:8]}.zip")
-    target_local = target[len("file:"):] if target.startswith("file:") else target
-    with zipfile.ZipFile(target_local, "w", zipfile.ZIP_DEFLATED) as zf:
+    target = os.path.join(tempfile.mkdtemp(prefix="basketlens-code-"), "basketlens.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(target_local)
+    sc.addPyFile(target)
     sc._basketlens_shipped = True
 
 
