@@ -113,6 +113,17 @@ class LineTableLoader:
          .write.mode("append").parquet(self.ledger))
         return len(batches)
 
+    def quarantined(self) -> DataFrame:
+        """Rejected feed lines of the loaded batches, with their raw text and error."""
+        q = self._read_or_none(self.quarantine)
+        if q is None:
+            return self.history.sparkSession.createDataFrame(
+                [], "batch_id bigint, line_no bigint, received_at timestamp_ntz, invoice string, "
+                    "stock_code string, description string, quantity string, invoice_date string, "
+                    "price string, customer_id string, country string, error string")
+        return q.select(F.col("batch_id").cast("long").alias("batch_id"), "line_no", "received_at",
+                        *FEED_TEXT_COLUMNS, "error")
+
     def table(self) -> DataFrame:
         """The line table: history rows (source_batch_id null) plus loaded feed lines."""
         hist = self.history.select(*LINE_COLUMNS, F.lit(None).cast("long").alias("source_batch_id"))

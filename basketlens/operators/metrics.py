@@ -230,8 +230,12 @@ def silhouettes(df: DataFrame, cols: list[str], label_cols: list[str], key: str
     spark = df.sparkSession
     ship_package(spark)
     data = df.select(key, *cols, *label_cols).dropna()
-    tasks = min(data.rdd.getNumPartitions(), 4 * spark.sparkContext.defaultParallelism, MAX_KERNEL_TASKS)
-    data = data.coalesce(max(1, tasks))
+    # The kernel is CPU-bound: use at least one task per core, and at most a bounded number of
+    # tasks, since each task emits one partial-sum matrix of the scored rows.
+    cores = spark.sparkContext.defaultParallelism
+    current = data.rdd.getNumPartitions()
+    target = max(1, min(max(current, cores), 4 * cores, MAX_KERNEL_TASKS))
+    data = data.repartition(target) if current < target else data.coalesce(target)
     counts_by_labelling = counts if counts is not None else label_counts(data, label_cols)
     n = int(counts_by_labelling[0].sum()) if label_cols else 0
     used = [int((c > 0).sum()) for c in counts_by_labelling]

@@ -31,9 +31,7 @@ def result_tables(seg: Segmentation, clus: Clustering, guide: DataFrame) -> dict
     """Every result table of a run, lazily defined over the shared intermediates."""
     spark = seg.raw.sparkSession
     best = clus.best_k
-    customers = (seg.segmented
-                 .join(clus.clusters(best), "customer_id", "left")
-                 .join(clus.projection(), "customer_id", "left"))
+    customers = clus.enrich(seg.segmented, best)
     summary = seg.summary
     return {
         "audit": seg.audit,

@@ -78,13 +78,41 @@ class Clustering:
                .orderBy(F.col("silhouette").desc(), F.col("k").asc()).first())
         return None if row is None else int(row["k"])
 
+    def enrich(self, customers: DataFrame, k: int | None = None) -> DataFrame:
+        """Add ``cluster`` (at k, default the chosen k) and pca1..pca3 to rows that carry the RFM columns.
+
+        Scaling, the nearest-centre rule and the projection are column expressions
+        over the row's own recency, frequency and monetary, so no join is needed.
+        """
+        k = k or self.best_k
+        z = {f"z_{c}": self.scaling.z(c) for c in self.scaling.columns}
+        out = customers
+        for name, expr in z.items():
+            out = out.withColumn(name, expr)
+        if k is not None and k in self.models:
+            label, _ = kmeans.nearest_centre(FEATURE_COLS, self.models[k].centres.tolist())
+            out = out.withColumn("cluster", label)
+        else:
+            out = out.withColumn("cluster", F.lit(None).cast("int"))
+        proj = self.pca_model.transform(out, n=3, keep=tuple(out.columns))
+        return proj.drop(*z.keys())
+
     def clusters(self, k: int | None = None) -> DataFrame:
         k = k or self.best_k
+        if k is None or k not in self.models:
+            raise ValueError(f"no k-means model for k={k}: a k needs at least k + 1 customers "
+                             f"({self.n_customers} here)")
         return self.models[k].assign(self.scaled, FEATURE_COLS, label="cluster").select("customer_id", "cluster")
 
     @cached_property
     def pca_model(self) -> pca.PCAModel:
         return pca.fit_pca(self.scaled, FEATURE_COLS)
 
+    def save(self, store) -> None:
+        """Keep the scaling statistics and the chosen model's centres for later scoring."""
+        store.save_scaling(self.scaling)
+        if self.best_k is not None:
+            store.save_centres(self.models[self.best_k].centres.tolist())
+
     def projection(self) -> DataFrame:
         return self.pca_model.transform(self.scaled, n=3)

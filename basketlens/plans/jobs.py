@@ -243,7 +243,11 @@ def best_k(spark, root):
 
 
 def kmeans_customers(spark, root):
-    return _clustering(spark, root).clusters()
+    """Clusters at the chosen k; the scaling statistics and centres are saved for later scoring."""
+    from ..sources.results import ModelStore
+    c = _clustering(spark, root)
+    c.save(ModelStore(spark, _results_root(spark, root) + "-model"))
+    return c.clusters()
 
 
 def cluster_vs_segment(spark, root):
@@ -273,12 +277,12 @@ def parse_line_feed(spark, root):
 
 
 def quarantine_feed_lines(spark, root):
-    """Write the quarantine table (valid lines keep loading separately) and return it."""
+    """Load the feed: valid lines go to the line table, rejected ones to the quarantine table (returned)."""
+    from ..operators.feed import LineTableLoader
     from ..session import scratch_path
-    from ..sources.feed import quarantine
-    path = scratch_path(spark, "quarantine")
-    quarantine(_feed(spark, root)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    loader = LineTableLoader(_lines(spark, root), scratch_path(spark, "line-table"))
+    loader.load(_feed(spark, root))
+    return loader.quarantined()
 
 
 def feed_batch_report(spark, root):

@@ -18,9 +18,16 @@ PARTITIONED = {"customers": "segment"}
 
 
 class ResultStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """Result tables under one folder, as Parquet (default) or JSON datasets (nulls kept)."""
+
+    FORMATS = ("parquet", "json")
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+        if fmt not in self.FORMATS:
+            raise ValueError(f"unknown result format {fmt!r}; use one of {self.FORMATS}")
         self.spark = spark
         self.root = root
+        self.fmt = fmt
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -40,7 +47,10 @@ class ResultStore:
             writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
             if name in PARTITIONED:
                 writer = writer.partitionBy(PARTITIONED[name])
-            writer.parquet(self.path(name))
+            if self.fmt == "json":
+                writer.option("ignoreNullFields", "false").json(self.path(name))
+            else:
+                writer.parquet(self.path(name))
             counts.append((name, int(seen.get["rows"])))
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
@@ -53,7 +63,7 @@ class ResultStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.parquet(self.path(name))
+        df = reader.json(self.path(name)) if self.fmt == "json" else reader.parquet(self.path(name))
         if segment is not None and "segment" in df.columns:
             df = df.filter(F.col("segment") == segment)
         if schema is not None:
