@@ -56,3 +56,17 @@ def scale_features(customers: DataFrame, columns=RFM_FEATURES, log: bool = True,
     """customer_id and z_<feature> columns; a constant feature scales to 0."""
     model = model or fit_scaling(customers, columns, log)
     return model.transform(customers), model
+
+
+# Reference SQL (DuckDB): log1p and population z-scores of the customer RFM table {customers}.
+SCALE_RFM_FEATURES_SQL = """
+WITH l AS (SELECT customer_id, ln(1 + recency) AS r, ln(1 + frequency) AS f, ln(1 + monetary) AS m
+           FROM ({customers})),
+s AS (SELECT avg(r) AS mr, stddev_pop(r) AS sr, avg(f) AS mf, stddev_pop(f) AS sf,
+             avg(m) AS mm, stddev_pop(m) AS sm FROM l)
+SELECT customer_id,
+       CASE WHEN sr = 0 THEN 0.0 ELSE (r - mr) / sr END AS z_recency,
+       CASE WHEN sf = 0 THEN 0.0 ELSE (f - mf) / sf END AS z_frequency,
+       CASE WHEN sm = 0 THEN 0.0 ELSE (m - mm) / sm END AS z_monetary
+FROM l, s
+"""

@@ -138,3 +138,42 @@ class LineTableLoader:
 
 __all__ = ["flag_resent", "feed_batch_report", "valid_first_copies", "LineTableLoader", "FEED_KEY",
            "FEED_TEXT_COLUMNS"]
+
+
+# Reference SQL (DuckDB). {parsed} is the parsed feed (see the parser's reference SQL).
+FEED_COPIES_SQL = """
+SELECT f.batch_id, f.line_no,
+       row_number() OVER (PARTITION BY f.invoice, f.stock_code, f.description, f.quantity, f.invoice_date,
+                                       f.price, f.customer_id, f.country
+                          ORDER BY f.batch_id, f.line_no) AS copy_no
+FROM line_feed f
+"""
+
+FEED_BATCH_REPORT_SQL = """
+WITH p AS ({parsed}), r AS ({copies}),
+j AS (SELECT p.*, r.copy_no FROM p JOIN r USING (batch_id, line_no))
+SELECT batch_id, max(received_at) AS received_at, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE error IS NOT NULL)::BIGINT AS rejected,
+       count(*) FILTER (WHERE error IS NULL AND copy_no > 1)::BIGINT AS resent,
+       count(*) FILTER (WHERE error IS NULL AND invoice_date < received_at - INTERVAL 24 HOUR)::BIGINT AS late,
+       max(CASE WHEN error IS NULL THEN epoch(received_at - invoice_date) / 3600.0 END) AS max_delay_hours
+FROM j GROUP BY batch_id
+"""
+
+QUARANTINE_FEED_LINES_SQL = """
+WITH p AS ({parsed})
+SELECT f.batch_id, f.line_no, f.received_at, f.invoice, f.stock_code, f.description, f.quantity,
+       f.invoice_date, f.price, f.customer_id, f.country, p.error
+FROM line_feed f JOIN p USING (batch_id, line_no) WHERE p.error IS NOT NULL
+"""
+
+APPEND_FEED_LINES_SQL = """
+WITH p AS ({parsed}), r AS ({copies}),
+j AS (SELECT p.*, r.copy_no FROM p JOIN r USING (batch_id, line_no))
+SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country,
+       CAST(NULL AS BIGINT) AS source_batch_id
+FROM invoice_lines
+UNION ALL
+SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country, batch_id
+FROM j WHERE error IS NULL AND copy_no = 1
+"""

@@ -116,3 +116,45 @@ def segment_migration(clean: DataFrame, from_month: str | None = None, to_month:
     after = segments_as_of(clean, to_idx).select("customer_id", F.col("segment").alias("to_segment"))
     return (after.join(before, "customer_id", "left")
             .groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).cast("long").alias("customers")))
+
+
+# Reference SQL (DuckDB): the segmentation re-run at every month end, by brute force.
+MONTH_END_BASE_SQL = """
+WITH clean AS ({clean}),
+m AS (SELECT year(invoice_date) * 12 + month(invoice_date) - 1 AS mi FROM clean),
+months AS (SELECT unnest(range(min(mi), max(mi) + 1)) AS mi FROM m),
+upto AS (SELECT months.mi, clean.* FROM months JOIN clean
+         ON clean.invoice_date < make_timestamp(CAST((months.mi + 1) // 12 AS BIGINT),
+                                                CAST((months.mi + 1) % 12 + 1 AS BIGINT), 1, 0, 0, 0)),
+agg AS (SELECT mi, customer_id, max(invoice_date) AS last_purchase, count(DISTINCT invoice) AS orders,
+               sum(CAST(quantity AS DECIMAL(20,0)) * CAST(price AS DECIMAL(18,4))) AS spend
+        FROM upto GROUP BY mi, customer_id),
+snap AS (SELECT mi, max(last_purchase) + INTERVAL 1 DAY AS snapshot FROM agg GROUP BY mi),
+c AS (SELECT agg.mi, customer_id, CAST(floor(epoch(snapshot - last_purchase) / 86400) AS BIGINT) AS recency,
+             CAST(orders AS BIGINT) AS frequency, CAST(round_even(spend, 2) AS DOUBLE) AS monetary
+      FROM agg JOIN snap USING (mi)),
+t AS (SELECT mi, quantile_cont(recency, 0.5) AS r50, quantile_cont(frequency, 0.5) AS f50,
+             quantile_cont(frequency, 0.75) AS f75, quantile_cont(monetary, 0.5) AS m50,
+             quantile_cont(monetary, 0.75) AS m75 FROM c GROUP BY mi)
+SELECT c.mi, printf('%04d-%02d', (c.mi // 12)::INTEGER, (c.mi % 12 + 1)::INTEGER) AS as_of, customer_id,
+       recency, frequency, monetary,
+       CASE WHEN recency <= r50 AND frequency >= f75 AND monetary >= m75 THEN 'Champions'
+            WHEN recency <= r50 AND frequency >= f50 THEN 'Loyal Customers'
+            WHEN recency <= r50 AND frequency < f50 THEN 'Promising'
+            WHEN recency > r50 AND frequency >= f50 AND monetary >= m50 THEN 'At-Risk'
+            WHEN recency > r50 AND frequency < f50 THEN 'Hibernating'
+            ELSE 'Needs Attention' END AS segment
+FROM c JOIN t USING (mi)
+"""
+
+MONTH_END_SEGMENTS_SQL = """
+SELECT as_of, customer_id, recency, frequency, monetary, segment FROM ({month_end_base})
+"""
+
+SEGMENT_MIGRATION_SQL = """
+WITH b AS ({month_end_base}), lastm AS (SELECT max(mi) AS lm FROM b),
+tos AS (SELECT customer_id, segment FROM b, lastm WHERE mi = lm),
+froms AS (SELECT customer_id, segment FROM b, lastm WHERE mi = lm - 3)
+SELECT froms.segment AS from_segment, tos.segment AS to_segment, count(*)::BIGINT AS customers
+FROM tos LEFT JOIN froms USING (customer_id) GROUP BY 1, 2
+"""

@@ -282,3 +282,53 @@ def silhouette(df: DataFrame, cols: list[str], label: str, key: str = "customer_
     if sample_size is None:
         return spark.createDataFrame([(res["silhouette"], res["clusters"])], "silhouette double, clusters bigint")
     return spark.createDataFrame([(res["silhouette"], res["sample_size"])], "silhouette double, sample_size bigint")
+
+
+# Reference SQL (DuckDB) for the metrics with rule segments as labels. {scaled} gives
+# customer_id and z_recency, z_frequency, z_monetary; {segmented} gives customer_id, segment.
+SEGMENT_POINTS_SQL = """
+SELECT s.customer_id, s.z_recency AS x, s.z_frequency AS y, s.z_monetary AS z, g.segment AS label
+FROM ({scaled}) s JOIN ({segmented}) g USING (customer_id)
+"""
+
+CLUSTER_INERTIA_SQL = """
+WITH p AS ({points}),
+c AS (SELECT label, avg(x) AS cx, avg(y) AS cy, avg(z) AS cz FROM p GROUP BY label)
+SELECT sum((x - cx) * (x - cx) + (y - cy) * (y - cy) + (z - cz) * (z - cz)) AS inertia,
+       count(DISTINCT label)::BIGINT AS clusters
+FROM p JOIN c USING (label)
+"""
+
+SILHOUETTE_EXACT_SQL = """
+WITH p AS ({points}),
+sizes AS (SELECT label, count(*) AS n FROM p GROUP BY label),
+sums AS (SELECT a.customer_id, a.label AS own, b.label AS other,
+                sum(sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) + (a.z - b.z) * (a.z - b.z))) AS d
+         FROM p a JOIN p b ON true GROUP BY 1, 2, 3),
+ab AS (SELECT s.customer_id, s.own,
+              max(CASE WHEN s.other = s.own THEN s.d / NULLIF(z.n - 1, 0) END) AS a,
+              min(CASE WHEN s.other <> s.own THEN s.d / z.n END) AS b,
+              max(CASE WHEN s.other = s.own THEN z.n END) AS n_own
+       FROM sums s JOIN sizes z ON z.label = s.other GROUP BY 1, 2),
+k AS (SELECT count(*) AS clusters, sum(n) AS total FROM sizes)
+SELECT CASE WHEN clusters BETWEEN 2 AND total - 1 THEN
+            avg(CASE WHEN n_own <= 1 OR greatest(a, b) = 0 THEN 0 ELSE (b - a) / greatest(a, b) END) END
+         AS silhouette,
+       max(clusters)::BIGINT AS clusters
+FROM ab, k GROUP BY clusters, total
+"""
+
+DAVIES_BOULDIN_SQL = """
+WITH p AS ({points}),
+c AS (SELECT label, avg(x) AS cx, avg(y) AS cy, avg(z) AS cz FROM p GROUP BY label),
+s AS (SELECT label, avg(sqrt((x - cx) * (x - cx) + (y - cy) * (y - cy) + (z - cz) * (z - cz))) AS s
+      FROM p JOIN c USING (label) GROUP BY label),
+cs AS (SELECT c.*, s.s FROM c JOIN s USING (label)),
+r AS (SELECT i.label, max(CASE WHEN d = 0 THEN 0 ELSE (i.s + j.s) / d END) AS worst
+      FROM cs i JOIN cs j ON i.label <> j.label,
+           LATERAL (SELECT sqrt((i.cx - j.cx) * (i.cx - j.cx) + (i.cy - j.cy) * (i.cy - j.cy)
+                                + (i.cz - j.cz) * (i.cz - j.cz)) AS d)
+      GROUP BY i.label)
+SELECT CASE WHEN (SELECT count(*) FROM c) >= 2 THEN (SELECT avg(worst) FROM r) END AS davies_bouldin,
+       (SELECT count(*) FROM c)::BIGINT AS clusters
+"""

@@ -142,3 +142,24 @@ SELECT customer_id,
        country
 FROM agg, snap
 """
+
+# The RFM table over a set of clean lines named ``clean`` (DuckDB), to be preceded by its CTE.
+RFM_OVER_CLEAN_SQL = """
+agg AS (
+  SELECT customer_id, min(invoice_date) AS first_purchase, max(invoice_date) AS last_purchase,
+         count(DISTINCT invoice) AS orders,
+         sum(CAST(quantity AS DECIMAL(20,0)) * CAST(price AS DECIMAL(18,4))) AS spend,
+         arg_min(country, (invoice_date, invoice IS NOT NULL, coalesce(invoice, ''), country))
+           FILTER (WHERE country IS NOT NULL) AS country
+  FROM clean GROUP BY customer_id),
+snap AS (SELECT max(last_purchase) + INTERVAL 1 DAY AS snapshot FROM agg)
+SELECT customer_id,
+       CAST(floor(epoch(snapshot - last_purchase) / 86400) AS BIGINT) AS recency,
+       CAST(orders AS BIGINT) AS frequency,
+       CAST(round_even(spend, 2) AS DOUBLE) AS monetary,
+       CASE WHEN orders = 0 THEN NULL
+            ELSE round_even(CAST(spend AS DOUBLE) / orders * 100, 0) / 100 END AS aov,
+       CAST(floor(epoch(last_purchase - first_purchase) / 86400) AS BIGINT) AS purchase_span,
+       country
+FROM agg, snap
+"""

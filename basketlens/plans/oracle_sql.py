@@ -223,12 +223,75 @@ FROM t
 """
 
 
+SEGMENT_DRILLDOWN_SQL = """
+WITH s AS ({segmented}), summary AS ({summary}),
+members AS (SELECT * FROM s WHERE segment = 'At-Risk' ORDER BY customer_id LIMIT 500)
+SELECT m.customer_id, m.recency, m.frequency, m.monetary, m.aov, m.segment, y.customer_count, y.revenue_share,
+       coalesce(g.color, '#888') AS color, g.strategy
+FROM members m LEFT JOIN summary y USING (segment) LEFT JOIN segment_guide g USING (segment)
+"""
+
+SAVED_THRESHOLD_SEGMENTS_SQL = """
+WITH hist AS ({customer_rfm}), u AS ({union_rfm}),
+fed AS (SELECT DISTINCT customer_id FROM ({clean_feed})),
+t AS (SELECT quantile_cont(recency, 0.5) AS r50, quantile_cont(frequency, 0.5) AS f50,
+             quantile_cont(frequency, 0.75) AS f75, quantile_cont(monetary, 0.5) AS m50,
+             quantile_cont(monetary, 0.75) AS m75 FROM hist)
+SELECT u.customer_id, recency, frequency, monetary, CASE
+    WHEN recency <= r50 AND frequency >= f75 AND monetary >= m75 THEN 'Champions'
+    WHEN recency <= r50 AND frequency >= f50 THEN 'Loyal Customers'
+    WHEN recency <= r50 AND frequency < f50 THEN 'Promising'
+    WHEN recency > r50 AND frequency >= f50 AND monetary >= m50 THEN 'At-Risk'
+    WHEN recency > r50 AND frequency < f50 THEN 'Hibernating'
+    ELSE 'Needs Attention' END AS segment
+FROM u JOIN fed USING (customer_id), t
+"""
+
+
 def all_sql() -> dict[str, str]:
     """Every reference statement, keyed by report name."""
+    from ..operators.feed import (APPEND_FEED_LINES_SQL, FEED_BATCH_REPORT_SQL, FEED_COPIES_SQL,
+                                  QUARANTINE_FEED_LINES_SQL)
+    from ..operators.features import SCALE_RFM_FEATURES_SQL
+    from ..operators.history import MONTH_END_BASE_SQL, MONTH_END_SEGMENTS_SQL, SEGMENT_MIGRATION_SQL
+    from ..operators.metrics import (CLUSTER_INERTIA_SQL, DAVIES_BOULDIN_SQL, SEGMENT_POINTS_SQL,
+                                     SILHOUETTE_EXACT_SQL)
+    from ..operators.rfm import RFM_OVER_CLEAN_SQL
+    from ..streaming.feed_stream import (CLEAN_FEED_LINES_SQL, HISTORY_AND_FEED_LINES_SQL,
+                                         STREAM_FEED_AUDIT_SQL, STREAM_MONTHLY_REVENUE_SQL)
     clean = CLEAN_TRANSACTIONS_SQL
     customers = CUSTOMER_RFM_SQL
     segmented = SEGMENTED_SQL.format(customer_rfm=customers)
     summary = SEGMENT_SUMMARY_SQL.format(segmented=segmented)
+    parsed = PARSE_LINE_FEED_SQL
+    copies = FEED_COPIES_SQL
+    clean_feed = CLEAN_FEED_LINES_SQL.format(parsed=parsed)
+    union_lines = HISTORY_AND_FEED_LINES_SQL.format(clean=clean, clean_feed=clean_feed)
+    union_rfm = "WITH clean AS (" + union_lines + "),\n" + RFM_OVER_CLEAN_SQL
+    union_segmented = SEGMENTED_SQL.format(customer_rfm=union_rfm)
+    scaled = SCALE_RFM_FEATURES_SQL.format(customers=customers)
+    points = SEGMENT_POINTS_SQL.format(scaled=scaled, segmented=segmented)
+    month_end_base = MONTH_END_BASE_SQL.format(clean=clean)
+    composed = {
+        "feed_batch_report": FEED_BATCH_REPORT_SQL.format(parsed=parsed, copies=copies),
+        "quarantine_feed_lines": QUARANTINE_FEED_LINES_SQL.format(parsed=parsed),
+        "append_feed_lines": APPEND_FEED_LINES_SQL.format(parsed=parsed, copies=copies),
+        "stream_clean_feed_lines": clean_feed,
+        "stream_monthly_revenue": STREAM_MONTHLY_REVENUE_SQL.format(clean_feed=clean_feed),
+        "stream_feed_audit": STREAM_FEED_AUDIT_SQL.format(parsed=parsed, copies=copies),
+        "stream_customer_rfm": union_rfm,
+        "upsert_customer_rfm": union_rfm,
+        "stream_segment_summary": SEGMENT_SUMMARY_SQL.format(segmented=union_segmented),
+        "assign_segments_with_saved_thresholds": SAVED_THRESHOLD_SEGMENTS_SQL.format(
+            customer_rfm=customers, union_rfm=union_rfm, clean_feed=clean_feed),
+        "scale_rfm_features": scaled,
+        "cluster_inertia": CLUSTER_INERTIA_SQL.format(points=points),
+        "silhouette_exact": SILHOUETTE_EXACT_SQL.format(points=points),
+        "davies_bouldin": DAVIES_BOULDIN_SQL.format(points=points),
+        "month_end_segments": MONTH_END_SEGMENTS_SQL.format(month_end_base=month_end_base),
+        "segment_migration": SEGMENT_MIGRATION_SQL.format(month_end_base=month_end_base),
+        "segment_drilldown": SEGMENT_DRILLDOWN_SQL.format(segmented=segmented, summary=summary),
+    }
     fill = {"clean": clean, "segmented": segmented, "summary": summary, "customer_rfm": customers}
     raw = {
         "drop_missing_customers": DROP_MISSING_CUSTOMERS_SQL,
@@ -274,4 +337,5 @@ def all_sql() -> dict[str, str]:
                 except (KeyError, IndexError, ValueError):
                     break
         out[name] = text
+    out.update(composed)
     return out

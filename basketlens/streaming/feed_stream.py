@@ -238,3 +238,53 @@ def merge_customer_state(hist: DataFrame, feed_lines: DataFrame | None,
                   .withColumn("orders", F.col("orders") + F.coalesce(F.col("new_orders"), F.lit(0)))
                   .drop("new_orders"))
     return merged.withColumn("country", F.col("first_country.country")).drop("first_country")
+
+
+# Reference SQL (DuckDB) for the final state of the streaming jobs. {parsed} is the parsed
+# feed, {copies} numbers equal raw rows by (batch_id, line_no), {rfm_over} turns a set of
+# clean lines named ``clean`` into the customer RFM table.
+CLEAN_FEED_LINES_SQL = """
+SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country,
+       CAST(CAST(quantity AS DECIMAL(20,0)) * CAST(price AS DECIMAL(18,4)) AS DOUBLE) AS line_total
+FROM ({parsed})
+WHERE error IS NULL AND customer_id IS NOT NULL AND NOT coalesce(starts_with(invoice, 'C'), false)
+  AND coalesce(quantity > 0 AND price > 0 AND NOT isnan(price), false)
+"""
+
+STREAM_MONTHLY_REVENUE_SQL = """
+WITH c AS ({clean_feed})
+SELECT strftime(invoice_date, '%Y-%m') AS month,
+       CAST(sum(CAST(quantity AS DECIMAL(20,0)) * CAST(price AS DECIMAL(18,4))) AS DOUBLE) AS revenue,
+       count(*)::BIGINT AS lines
+FROM c GROUP BY 1
+"""
+
+STREAM_FEED_AUDIT_SQL = """
+WITH p AS ({parsed}), r AS ({copies}),
+j AS (SELECT p.*, r.copy_no FROM p JOIN r USING (batch_id, line_no)),
+firsts AS (
+  SELECT *, CASE WHEN customer_id IS NULL THEN 1
+                 WHEN coalesce(starts_with(invoice, 'C'), false) THEN 2
+                 WHEN NOT coalesce(quantity > 0 AND price > 0 AND NOT isnan(price), false) THEN 3
+                 ELSE 0 END AS rule
+  FROM j WHERE error IS NULL AND copy_no = 1),
+kept AS (SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+         FROM firsts WHERE rule = 0)
+SELECT (SELECT count(*) FROM j)::BIGINT AS received,
+       (SELECT count(*) FROM j WHERE error IS NOT NULL)::BIGINT AS rejected,
+       (SELECT count(*) FROM j WHERE error IS NULL AND copy_no > 1)::BIGINT AS resent,
+       (SELECT count(*) FROM firsts WHERE rule = 1)::BIGINT AS dropped_missing_cid,
+       (SELECT count(*) FROM firsts WHERE rule = 2)::BIGINT AS dropped_cancellations,
+       (SELECT count(*) FROM firsts WHERE rule = 3)::BIGINT AS dropped_bad_qty_price,
+       ((SELECT count(*) FROM firsts WHERE rule = 0) - (SELECT count(*) FROM kept))::BIGINT AS dropped_duplicates,
+       (SELECT count(*) FROM kept)::BIGINT AS clean_rows,
+       (SELECT CAST(round_even(sum(CAST(quantity AS DECIMAL(20,0)) * CAST(price AS DECIMAL(18,4))), 2) AS DOUBLE)
+        FROM kept) AS revenue
+"""
+
+HISTORY_AND_FEED_LINES_SQL = """
+SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+FROM (SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country FROM ({clean})
+      UNION ALL
+      SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country FROM ({clean_feed}))
+"""
