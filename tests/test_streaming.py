@@ -34,7 +34,8 @@ def test_stream_clean_lines_equal_batch_and_restart_adds_nothing(spark, tmp_dir)
     streams = FeedStreams(spark, landing, os.path.join(tmp_dir, "work"))
     got = streams.run_clean_lines()
     want = clean_feed_lines(spark.createDataFrame(rows, FEED))
-    as_set = lambda df: sorted(map(tuple, df.select(*LINE_COLUMNS).collect()), key=str)
+    def as_set(df):
+        return sorted(map(tuple, df.select(*LINE_COLUMNS).collect()), key=str)
     assert as_set(got) == as_set(want)
     again = streams.run_clean_lines()   # same checkpoint: nothing new to process
     assert again.count() == got.count()
