@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import round_money
+from ..functions.numeric import ratio, round_half_even, round_money
 from .cleaning import amount
 from .quantiles import exact_percentiles
 from .rfm import first_country_key, whole_days
@@ -65,6 +65,13 @@ def month_end_customers(clean: DataFrame) -> DataFrame:
 
 def month_end_segments(clean: DataFrame) -> DataFrame:
     """Each customer's recency, frequency, monetary and segment as of every month end."""
+    rows = month_end_segment_rows(clean)
+    return rows.select(month_label(F.col("as_of_idx")).alias("as_of"), "customer_id", "recency",
+                       "frequency", "monetary", "segment")
+
+
+def month_end_segment_rows(clean: DataFrame) -> DataFrame:
+    """As ``month_end_segments`` with the month as a number (``as_of_idx``) for joins between months."""
     state = month_end_customers(clean).persist()
     snaps = state.groupBy("as_of_idx").agg(
         (F.max("last_purchase") + F.expr("INTERVAL 24 HOURS")).alias("snapshot"))
@@ -85,8 +92,29 @@ def month_end_segments(clean: DataFrame) -> DataFrame:
         F.max(F.when(F.col("measure") == "monetary", F.col("p50"))).alias("m50"),
         F.max(F.when(F.col("measure") == "monetary", F.col("p75"))).alias("m75"))
     return (rfm.join(F.broadcast(thresholds), "as_of_idx")
-            .select(month_label(F.col("as_of_idx")).alias("as_of"), "customer_id", "recency",
-                    "frequency", "monetary", segment_rule_from_columns().alias("segment")))
+            .select("as_of_idx", "customer_id", "recency", "frequency", "monetary",
+                    segment_rule_from_columns().alias("segment")))
+
+
+def segment_transitions(clean: DataFrame) -> DataFrame:
+    """Customers moving from each segment at one month end to each segment at the next.
+
+    One row per (as_of month M, segment at M-1, segment at M) with customers and the
+    share of the M-1 segment's customers that made the move; customers new at M come
+    from a null segment. Months are joined on (customer, month number), so a large
+    customer contributes one row per month end.
+    """
+    rows = month_end_segment_rows(clean).select("as_of_idx", "customer_id", "segment").persist()
+    prev = rows.select((F.col("as_of_idx") + 1).alias("as_of_idx"), "customer_id",
+                       F.col("segment").alias("from_segment"))
+    moves = (rows.join(prev, ["as_of_idx", "customer_id"], "left")
+             .groupBy("as_of_idx", "from_segment", F.col("segment").alias("to_segment"))
+             .agg(F.count(F.lit(1)).alias("customers")))
+    per_from = Window.partitionBy("as_of_idx", "from_segment")
+    return moves.select(
+        month_label(F.col("as_of_idx")).alias("as_of"), "from_segment", "to_segment",
+        F.col("customers").cast("long").alias("customers"),
+        round_half_even(ratio(F.col("customers"), F.sum("customers").over(per_from)), 4).alias("share_of_from"))
 
 
 def last_month_index(clean: DataFrame) -> int | None:
@@ -158,3 +186,15 @@ froms AS (SELECT customer_id, segment FROM b, lastm WHERE mi = lm - 3)
 SELECT froms.segment AS from_segment, tos.segment AS to_segment, count(*)::BIGINT AS customers
 FROM tos LEFT JOIN froms USING (customer_id) GROUP BY 1, 2
 """
+
+SEGMENT_TRANSITIONS_SQL = """
+WITH b AS ({month_end_base}),
+m AS (SELECT c.mi, p.segment AS from_segment, c.segment AS to_segment, count(*) AS customers
+      FROM b c LEFT JOIN b p ON p.customer_id = c.customer_id AND p.mi = c.mi - 1
+      GROUP BY 1, 2, 3)
+SELECT printf('%04d-%02d', (mi // 12)::INTEGER, (mi % 12 + 1)::INTEGER) AS as_of, from_segment, to_segment,
+       customers::BIGINT AS customers,
+       round_even(CAST(customers AS DOUBLE) / sum(customers) OVER (PARTITION BY mi, from_segment) * 10000, 0)
+         / 10000 AS share_of_from
+FROM m
+"""

@@ -361,6 +361,12 @@ def month_end_segments(spark, root):
     return run(cleaning.clean_transactions(_lines(spark, root)))
 
 
+def segment_transitions(spark, root):
+    """Month-over-month segment moves for every consecutive pair of month ends."""
+    from ..operators.history import segment_transitions as run
+    return run(cleaning.clean_transactions(_lines(spark, root)))
+
+
 def segment_migration(spark, root):
     from ..operators.history import segment_migration as run
     return run(cleaning.clean_transactions(_lines(spark, root)).persist())

@@ -253,7 +253,8 @@ def all_sql() -> dict[str, str]:
     from ..operators.feed import (APPEND_FEED_LINES_SQL, FEED_BATCH_REPORT_SQL, FEED_COPIES_SQL,
                                   QUARANTINE_FEED_LINES_SQL)
     from ..operators.features import SCALE_RFM_FEATURES_SQL
-    from ..operators.history import MONTH_END_BASE_SQL, MONTH_END_SEGMENTS_SQL, SEGMENT_MIGRATION_SQL
+    from ..operators.history import (MONTH_END_BASE_SQL, MONTH_END_SEGMENTS_SQL, SEGMENT_MIGRATION_SQL,
+                                     SEGMENT_TRANSITIONS_SQL)
     from ..operators.metrics import (CLUSTER_INERTIA_SQL, DAVIES_BOULDIN_SQL, SEGMENT_POINTS_SQL,
                                      SILHOUETTE_EXACT_SQL)
     from ..operators.rfm import RFM_OVER_CLEAN_SQL
@@ -290,6 +291,7 @@ def all_sql() -> dict[str, str]:
         "davies_bouldin": DAVIES_BOULDIN_SQL.format(points=points),
         "month_end_segments": MONTH_END_SEGMENTS_SQL.format(month_end_base=month_end_base),
         "segment_migration": SEGMENT_MIGRATION_SQL.format(month_end_base=month_end_base),
+        "segment_transitions": SEGMENT_TRANSITIONS_SQL.format(month_end_base=month_end_base),
         "segment_drilldown": SEGMENT_DRILLDOWN_SQL.format(segmented=segmented, summary=summary),
     }
     fill = {"clean": clean, "segmented": segmented, "summary": summary, "customer_rfm": customers}
