@@ -23,9 +23,17 @@ class Segmentation:
 
     raw: DataFrame
     small_limit: int = quantiles.DEFAULT_SMALL_LIMIT
+    materialize: str = "persist"
     _persisted: list = field(default_factory=list)
 
     def _keep(self, df: DataFrame) -> DataFrame:
+        """Keep a shared intermediate: cached (``persist``), or written to the shared
+        checkpoint folder (``checkpoint``), which cuts the lineage so a lost executor
+        costs a re-read instead of a recomputation from the raw lines."""
+        if self.materialize == "checkpoint":
+            from ..session import shared_dir
+            shared_dir(df.sparkSession)
+            return df.checkpoint(eager=True)
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._persisted.append(df)
         return df

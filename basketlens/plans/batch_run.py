@@ -54,9 +54,14 @@ def _explained(clus: Clustering, spark: SparkSession) -> DataFrame:
     return explained_variance(clus.pca_model, spark, n=3)
 
 
-def run_segmentation(raw: DataFrame, guide: DataFrame, out_root: str, restarts: int = 10) -> RunResult:
-    """Run everything and save each result table under ``out_root`` (replacing earlier results)."""
-    seg = Segmentation(raw)
+def run_segmentation(raw: DataFrame, guide: DataFrame, out_root: str, restarts: int = 10,
+                     materialize: str = "persist") -> RunResult:
+    """Run everything and save each result table under ``out_root`` (replacing earlier results).
+
+    ``materialize="checkpoint"`` writes the shared intermediates (distinct raw rows,
+    customer state) to the checkpoint folder instead of caching them.
+    """
+    seg = Segmentation(raw, materialize=materialize)
     clus = Clustering(seg, restarts=restarts)
     store = ResultStore(raw.sparkSession, out_root)
     written = store.write(result_tables(seg, clus, guide))
