@@ -134,8 +134,11 @@ class FeedStreams:
         and the count of (customer, invoice) pairs not already in the history. The
         result is merged with the history's own aggregates when read.
         """
+        from pyspark import StorageLevel
+
         from ..operators.rfm import customer_aggregates
-        hist_keys = history_clean.select(typed_key().alias("row_key"))
+        # the static sides of the per-batch joins are computed once, not once per micro-batch
+        hist_keys = history_clean.select(typed_key().alias("row_key")).persist(StorageLevel.MEMORY_AND_DISK)
         line_log = self._path("customer_lines_log")
         lines = (clean_lines(self._source(), hist_keys)
                  .groupBy("customer_id").agg(
@@ -146,7 +149,8 @@ class FeedStreams:
         self._run(lines, "customer_lines", mode="update", foreach=_changelog(line_log))
 
         inv_log = self._path("customer_invoices_log")
-        hist_pairs = history_clean.filter(F.col("invoice").isNotNull()).select("customer_id", "invoice").distinct()
+        hist_pairs = (history_clean.filter(F.col("invoice").isNotNull()).select("customer_id", "invoice")
+                      .distinct().persist(StorageLevel.MEMORY_AND_DISK))
         invoices = (clean_lines(self._source())
                     .filter(F.col("invoice").isNotNull())
                     .select("customer_id", "invoice")
