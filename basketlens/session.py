@@ -25,14 +25,42 @@ RECOMMENDED_CONF = {
 }
 
 
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, partition_bytes: int = TARGET_PARTITION_BYTES) -> dict:
+    """Shuffle and scan sizing for an input of ``input_bytes`` (compressed Parquet size).
+
+    Scan splits and post-shuffle partitions aim at ``partition_bytes`` each, so a task's
+    share fits in executor memory with room for hashing and sorting; adaptive execution
+    then merges small shuffle partitions and splits skewed ones (a customer or a group of
+    copies holding a large share of the lines).
+    """
+    # shuffled rows are wider than compressed Parquet; plan on about 4x
+    partitions = max(8, -(-4 * input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "basketlens",
                   shuffle_partitions: int | None = None,
-                  extra_conf: dict | None = None) -> SparkSession:
-    """Get or create a session with the settings the jobs are tuned for."""
+                  extra_conf: dict | None = None, input_bytes: int | None = None) -> SparkSession:
+    """Get or create a session with the settings the jobs are tuned for.
+
+    With ``input_bytes`` (the size of the invoice-line input), shuffle and scan
+    partitions are sized for it (see ``sizing_conf``).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
+    if input_bytes:
+        conf.update(sizing_conf(input_bytes))
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
