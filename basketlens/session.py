@@ -26,6 +26,7 @@ RECOMMENDED_CONF = {
 
 
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def sizing_conf(input_bytes: int, partition_bytes: int = TARGET_PARTITION_BYTES) -> dict:
@@ -36,8 +37,9 @@ def sizing_conf(input_bytes: int, partition_bytes: int = TARGET_PARTITION_BYTES)
     then merges small shuffle partitions and splits skewed ones (a customer or a group of
     copies holding a large share of the lines).
     """
-    # shuffled rows are wider than compressed Parquet; plan on about 4x
-    partitions = max(8, -(-4 * input_bytes // partition_bytes))
+    # shuffled rows are wider than compressed Parquet; plan on about 4x, and cap the count so
+    # the map x reduce block matrix stays manageable for the shuffle service
+    partitions = min(MAX_SHUFFLE_PARTITIONS, max(8, -(-4 * input_bytes // partition_bytes)))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
