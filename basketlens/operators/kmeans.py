@@ -371,3 +371,43 @@ def _fit_replicated(base: DataFrame, cols, key, ks, restarts, seed, max_iter, to
 
 def best_of_restarts(models: list[KMeansModel]) -> KMeansModel:
     return min(models, key=lambda m: (m.inertia, m.restart))
+
+
+def k_sweep(feat: DataFrame, cols: list[str], ks=range(2, 9), restarts: int = 10, seed: int = 42,
+            sample_size: int | None = 20_000, key: str = "customer_id",
+            n_rows: int | None = None) -> tuple[DataFrame, dict[int, KMeansModel]]:
+    """For each k: the best of ``restarts`` fits, its inertia, silhouette and Davies-Bouldin.
+
+    Returns the (k, inertia, silhouette, davies_bouldin) table and the kept model per k,
+    so the final clustering at the chosen k is a transform rather than a refit. A k
+    above rows - 1 is skipped. All labellings share two metric passes and one
+    silhouette pass.
+    """
+    from . import metrics
+    spark = feat.sparkSession
+    n = n_rows if n_rows is not None else feat.select(*cols).dropna().count()
+    ks = [k for k in ks if k <= max(n - 1, 0)]
+    fitted = fit_kmeans_models(feat, cols, ks, restarts=restarts, seed=seed, key=key, n_rows=n)
+    models = {k: best_of_restarts(ms) for k, ms in fitted.items()}
+    schema = "k int, inertia double, silhouette double, davies_bouldin double"
+    if not models:
+        return spark.createDataFrame([], schema), models
+    lab = feat
+    for k, m in sorted(models.items()):
+        lab = m.assign(lab, cols, label=f"label_k{k}")
+    lab = lab.persist(StorageLevel.MEMORY_AND_DISK)
+    label_cols = [f"label_k{k}" for k in sorted(models)]
+    quality = metrics.cluster_quality(lab, cols, label_cols)
+    sil = metrics.silhouettes(lab, cols, label_cols, key=key, sample_size=sample_size, seed=seed,
+                              counts=[q["counts"] for q in quality])
+    rows = [(k, quality[i]["inertia"], sil[i]["silhouette"], quality[i]["davies_bouldin"])
+            for i, k in enumerate(sorted(models))]
+    lab.unpersist()
+    return spark.createDataFrame(rows, schema), models
+
+
+def best_k(sweep: DataFrame) -> int | None:
+    """The k with the highest silhouette; the smallest k on an exact tie."""
+    row = (sweep.filter(F.col("silhouette").isNotNull())
+           .orderBy(F.col("silhouette").desc(), F.col("k").asc()).first())
+    return None if row is None else int(row["k"])

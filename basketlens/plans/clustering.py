@@ -44,39 +44,21 @@ class Clustering:
         return self.scaling.rows
 
     @cached_property
-    def models(self) -> dict[int, kmeans.KMeansModel]:
-        ks = [k for k in self.ks if k <= max(self.n_customers - 1, 0)]
-        fitted = kmeans.fit_kmeans_models(self.scaled, FEATURE_COLS, ks, restarts=self.restarts,
-                                          seed=self.seed, n_rows=self.n_customers)
-        return {k: kmeans.best_of_restarts(ms) for k, ms in fitted.items()}
+    def _sweep(self):
+        return kmeans.k_sweep(self.scaled, FEATURE_COLS, self.ks, restarts=self.restarts, seed=self.seed,
+                              sample_size=self.silhouette_sample, n_rows=self.n_customers)
 
-    def labelled(self) -> DataFrame:
-        out = self.scaled
-        for k, m in sorted(self.models.items()):
-            out = m.assign(out, FEATURE_COLS, label=f"label_k{k}")
-        return out
+    @cached_property
+    def models(self) -> dict[int, kmeans.KMeansModel]:
+        return self._sweep[1]
 
     @cached_property
     def k_analysis(self) -> DataFrame:
-        ks = sorted(self.models)
-        spark = self.scaled.sparkSession
-        if not ks:
-            return spark.createDataFrame([], "k int, inertia double, silhouette double, davies_bouldin double")
-        lab = self.labelled().persist(StorageLevel.MEMORY_AND_DISK)
-        label_cols = [f"label_k{k}" for k in ks]
-        quality = metrics.cluster_quality(lab, FEATURE_COLS, label_cols)
-        sil = metrics.silhouettes(lab, FEATURE_COLS, label_cols, sample_size=self.silhouette_sample,
-                                  seed=self.seed, counts=[q["counts"] for q in quality])
-        rows = [(k, quality[i]["inertia"], sil[i]["silhouette"], quality[i]["davies_bouldin"])
-                for i, k in enumerate(ks)]
-        lab.unpersist()
-        return spark.createDataFrame(rows, "k int, inertia double, silhouette double, davies_bouldin double")
+        return self._sweep[0].persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def best_k(self) -> int | None:
-        row = (self.k_analysis.filter(F.col("silhouette").isNotNull())
-               .orderBy(F.col("silhouette").desc(), F.col("k").asc()).first())
-        return None if row is None else int(row["k"])
+        return kmeans.best_k(self.k_analysis)
 
     def enrich(self, customers: DataFrame, k: int | None = None) -> DataFrame:
         """Add ``cluster`` (at k, default the chosen k) and pca1..pca3 to rows that carry the RFM columns.
