@@ -411,3 +411,29 @@ def best_k(sweep: DataFrame) -> int | None:
     row = (sweep.filter(F.col("silhouette").isNotNull())
            .orderBy(F.col("silhouette").desc(), F.col("k").asc()).first())
     return None if row is None else int(row["k"])
+
+
+def fit_mllib_kmeans(feat: DataFrame, cols: list[str], k: int, restarts: int = 10, seed: int = 42,
+                     max_iter: int = 300) -> KMeansModel:
+    """The same search with Spark MLlib's KMeans (k-means|| seeding): best of ``restarts`` seeds.
+
+    An alternative engine for very large customer tables. ``tol=0`` runs each fit until
+    the centres stop moving (or ``max_iter``); the kept model is the one with the lowest
+    training cost, its centres renumbered by sorted centre like the batched fits.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+    data = (VectorAssembler(inputCols=cols, outputCol="_features", handleInvalid="skip")
+            .transform(feat.select(*cols)).select("_features").persist(StorageLevel.MEMORY_AND_DISK))
+    best = None
+    for r in range(restarts):
+        model = KMeans(k=k, featuresCol="_features", maxIter=max_iter, tol=0.0, seed=seed + r,
+                       initMode="k-means||").fit(data)
+        cost = model.summary.trainingCost
+        if best is None or cost < best[0]:
+            best = (cost, r, model)
+    data.unpersist()
+    cost, r, model = best
+    C = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
+    order = np.lexsort(C.T[::-1])
+    return KMeansModel(k, r, C[order], float(cost), int(model.summary.numIter))
