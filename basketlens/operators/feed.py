@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..schema import FEED_TEXT_COLUMNS, LINE_COLUMNS
 from ..session import path_exists
-from ..sources.feed import FEED_KEY, parse_with_raw
+from ..sources.feed import parse_with_raw
 
 
 def flag_resent(parsed: DataFrame, earlier_keys: DataFrame | None = None) -> DataFrame:
@@ -136,9 +136,6 @@ class LineTableLoader:
         return hist.unionByName(loaded.select(*LINE_COLUMNS, F.col("source_batch_id").cast("long")))
 
 
-__all__ = ["flag_resent", "feed_batch_report", "valid_first_copies", "LineTableLoader", "FEED_KEY",
-           "FEED_TEXT_COLUMNS"]
-
 
 # Reference SQL (DuckDB). {parsed} is the parsed feed (see the parser's reference SQL).
 FEED_COPIES_SQL = """

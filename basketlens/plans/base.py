@@ -12,7 +12,6 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..operators import cleaning, quantiles, rfm, segments
 
@@ -88,11 +87,3 @@ class Segmentation:
         for df in self._persisted:
             df.unpersist()
         self._persisted.clear()
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0)
-
-
-def month_label(col):
-    return F.date_format(col, "yyyy-MM")

@@ -8,10 +8,8 @@ snapshot, the quartiles, model centres) are computed once and inlined.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import cleaning, quantiles, reports, rfm, segments
-from ..schema import LINE_COLUMNS
 from ..sources import tables
 from .base import Segmentation
 
@@ -174,17 +172,8 @@ def run_summary(spark, root):
 
 
 def segment_vs_planted_class(spark, root):
-    s = _seg(spark, root)
-    return reports_crosstab_planted(s.segmented, tables.shopper_profiles(spark, root))
-
-
-def reports_crosstab_planted(segmented: DataFrame, profiles: DataFrame) -> DataFrame:
     from ..operators.evaluation import segment_vs_class
-    return segment_vs_class(segmented, profiles)
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession",
-                                                                    "LINE_COLUMNS"}]
+    return segment_vs_class(_seg(spark, root).segmented, tables.shopper_profiles(spark, root))
 
 
 # --- scaling, clustering and projection ------------------------------------------------------

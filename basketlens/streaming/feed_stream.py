@@ -26,7 +26,7 @@ from ..operators.cleaning import amount, cancelled, missing_customer, valid_quan
 from ..operators.rfm import first_country_key
 from ..schema import FEED, LINE_COLUMNS
 from ..session import path_exists
-from ..sources.feed import parse_with_raw, quarantine, typed_key, typed_lines
+from ..sources.feed import parse_with_raw, quarantine, typed_key
 
 
 def read_feed_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
