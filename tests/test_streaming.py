@@ -52,3 +52,24 @@ def test_stream_audit_and_revenue(spark, tmp_dir):
     assert (a.rejected, a.resent, a.dropped_duplicates, a.dropped_cancellations) == (4, 1, 1, 1)
     months = {r.month: (r.revenue, r.lines) for r in streams.run_monthly_revenue().collect()}
     assert months == {"2023-12": (7.5 + 4.5, 2)}
+
+
+def test_stream_resumes_when_more_batches_land(spark, tmp_dir):
+    rows = feed_rows() + extra_rows()
+    first = [r for r in rows if r[0] < 3]
+    later = [r for r in rows if r[0] == 3]
+    folder = os.path.join(tmp_dir, "landing")
+    landing = land(spark, first, folder)
+    streams = FeedStreams(spark, landing, os.path.join(tmp_dir, "work"))
+    streams.run_clean_lines()
+    audit_before = streams.run_audit().first()
+    land(spark, later, folder)                      # batch 3 arrives after the stop
+    got = streams.run_clean_lines()                 # restart from the checkpoints
+    want = clean_feed_lines(spark.createDataFrame(rows, FEED))
+    assert got.drop("line_total").exceptAll(want).count() == 0
+    assert want.exceptAll(got.drop("line_total")).count() == 0
+    audit_after = streams.run_audit().first()
+    assert audit_after.received == audit_before.received + len(later)
+    assert audit_after.received == audit_after.rejected + audit_after.resent + audit_after.dropped_missing_cid \
+        + audit_after.dropped_cancellations + audit_after.dropped_bad_qty_price \
+        + audit_after.dropped_duplicates + audit_after.clean_rows
