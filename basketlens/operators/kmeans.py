@@ -374,14 +374,15 @@ def best_of_restarts(models: list[KMeansModel]) -> KMeansModel:
 
 
 def k_sweep(feat: DataFrame, cols: list[str], ks=range(2, 9), restarts: int = 10, seed: int = 42,
-            sample_size: int | None = 20_000, key: str = "customer_id",
+            sample_size: int | None = None, key: str = "customer_id",
             n_rows: int | None = None) -> tuple[DataFrame, dict[int, KMeansModel]]:
     """For each k: the best of ``restarts`` fits, its inertia, silhouette and Davies-Bouldin.
 
     Returns the (k, inertia, silhouette, davies_bouldin) table and the kept model per k,
     so the final clustering at the chosen k is a transform rather than a refit. A k
     above rows - 1 is skipped. All labellings share two metric passes and one
-    silhouette pass.
+    silhouette pass per chunk of scored rows; ``sample_size`` switches the
+    silhouette from exact (every row scored) to a hash-chosen sample.
     """
     from . import metrics
     spark = feat.sparkSession

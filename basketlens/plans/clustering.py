@@ -28,7 +28,10 @@ class Clustering:
     ks: tuple = SWEEP_KS
     restarts: int = 10
     seed: int = 42
-    silhouette_sample: int | None = metrics.DEFAULT_SAMPLE
+    # None scores every customer (the exact silhouette); a number scores that many
+    # hash-chosen customers against everyone, for customer tables too large for the
+    # quadratic exact silhouette
+    silhouette_sample: int | None = None
 
     @cached_property
     def scaling(self) -> features.ScalingModel:
