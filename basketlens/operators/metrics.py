@@ -26,6 +26,9 @@ from ..functions.hashing import sample_order
 from ..session import ship_package
 
 DEFAULT_SAMPLE = 20_000
+# Scored rows per pass of the exact silhouette: bounds the per-task matrices
+# (scored rows x labels, and scored rows x a block of 256 streamed rows).
+EXACT_CHUNK = 32_768
 
 
 def label_codes(df: DataFrame, label: str, code: str = "_code") -> tuple[DataFrame, list]:
@@ -132,7 +135,7 @@ def davies_bouldin(df: DataFrame, cols: list[str], label: str) -> DataFrame:
 SLICE_ROWS = 256
 
 
-def _partial_sums_fn(cols, label_cols, offsets, total_slots, scored, block=512):
+def _partial_sums_fn(cols, label_cols, offsets, total_slots, scored, block=256):
     """Per task: distance sums from every scored row to this task's rows, per (labelling, label).
 
     The S x total_slots matrix is emitted in slices of SLICE_ROWS scored rows, one
@@ -221,7 +224,7 @@ def silhouettes(df: DataFrame, cols: list[str], label_cols: list[str], key: str
     With ``sample_size`` set, the scored rows are the ``sample_size`` rows with the
     smallest seeded hash of the key (all rows when there are fewer), each scored
     exactly against all rows. With ``sample_size=None`` every row is scored, in
-    chunks of ``DEFAULT_SAMPLE`` rows (the exact silhouette). ``counts`` (members
+    chunks of about ``EXACT_CHUNK`` rows (the exact silhouette). ``counts`` (members
     per label, per labelling) saves a pass when the caller already has them.
     Returns [{'silhouette', 'sample_size', 'clusters'}] per labelling.
     """
@@ -249,7 +252,7 @@ def silhouettes(df: DataFrame, cols: list[str], label_cols: list[str], key: str
         chunks = [data.withColumn("_h", sample_order(seed, F.col(key))).orderBy("_h").limit(sample_size)]
         scored_n = sample_size
     else:
-        n_chunks = max(1, math.ceil(n / DEFAULT_SAMPLE))
+        n_chunks = max(1, math.ceil(n / EXACT_CHUNK))
         chunk_of = F.pmod(F.xxhash64(F.col(key)), F.lit(n_chunks))
         chunks = [data.filter(chunk_of == i) for i in range(n_chunks)]
         scored_n = n
