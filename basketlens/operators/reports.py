@@ -100,7 +100,8 @@ def approx_monthly_active_customers(clean: DataFrame, lg_config_k: int = 14,
 def cohort_retention(clean: DataFrame) -> DataFrame:
     """Share of each first-purchase month's customers who buy in each later month (0 filled)."""
     month_number = F.year("invoice_date") * 12 + F.month("invoice_date") - 1
-    activity = clean.select("customer_id", month_number.alias("m")).distinct()
+    # (customer, month) pairs feed three branches and a scalar; keep them once
+    activity = clean.select("customer_id", month_number.alias("m")).distinct().persist()
     cohorts = activity.groupBy("customer_id").agg(F.min("m").alias("c"))
     sizes = cohorts.groupBy("c").agg(F.count(F.lit(1)).alias("cohort_size"))
     last = activity.agg(F.max("m")).first()[0]
