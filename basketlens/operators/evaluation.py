@@ -1,4 +1,4 @@
-"""Cross-tabulations that judge one customer grouping against another."""
+"""Cross-tabulations that compare one customer grouping with another."""
 
 from __future__ import annotations
 
