@@ -21,9 +21,8 @@ def customer_rfm_with_feed(spark: SparkSession, root: str, streams: FeedStreams)
 
 
 def segment_summary_with_feed(spark: SparkSession, root: str, streams: FeedStreams) -> DataFrame:
-    """The segment summary over the streamed customers, thresholds re-derived over all of them."""
-    customers = customer_rfm_with_feed(spark, root, streams).persist()
-    return segments.segment_summary(segments.assign_segments(customers))
+    """The segment summary kept current per feed batch; returns the state after the last batch."""
+    return streams.run_segment_summary(_history_clean(spark, root))
 
 
 def clean_feed_lines(feed: DataFrame) -> DataFrame:

@@ -165,6 +165,34 @@ class FeedStreams:
         feed_orders = read_latest(self.spark, inv_log, ["customer_id"], ["new_orders"])
         return merge_customer_state(hist, feed_lines, feed_orders)
 
+    # -- segment summary kept current per batch ----------------------------------------------
+
+    def run_segment_summary(self, history_clean: DataFrame) -> DataFrame:
+        """The segment summary after every micro-batch, thresholds re-derived over all customers.
+
+        Each micro-batch of new clean lines is merged into a versioned customer store
+        (which records merged line hashes, so a replayed batch changes nothing); the
+        summary is then recomputed from the whole store and written for that epoch.
+        """
+        from ..operators.segments import assign_segments, segment_summary
+        from ..plans.feed_runs import CustomerStore
+        store = CustomerStore(self.spark, self._path("customer_store"))
+        if store.latest() is None:
+            store.create(history_clean)
+        log = self._path("segment_summary_log")
+
+        def per_batch(df: DataFrame, epoch_id: int) -> None:
+            store.merge(df.select(*LINE_COLUMNS))
+            summary = segment_summary(assign_segments(store.table()))
+            summary.write.mode("overwrite").parquet(os.path.join(log, f"epoch={epoch_id}"))
+
+        self._run(clean_lines(self._source()).select(*LINE_COLUMNS), "segment_summary", foreach=per_batch)
+        if not path_exists(self.spark, log):
+            return segment_summary(assign_segments(store.table()))
+        snapshots = self.spark.read.parquet(log)
+        last = snapshots.agg(F.max("epoch")).first()[0]
+        return snapshots.filter(F.col("epoch") == last).drop("epoch")
+
     # -- running audit ------------------------------------------------------------------------
 
     def run_audit(self) -> DataFrame:
