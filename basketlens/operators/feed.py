@@ -42,8 +42,8 @@ def feed_batch_report(feed: DataFrame) -> DataFrame:
     """Per batch: lines, rejected, re-sent and late (over 24 h) lines, and the largest delay in hours."""
     rows = flag_resent(parse_with_raw(feed))
     valid = F.col("error").isNull()
-    delay_seconds = (F.unix_micros(F.col("received_at").cast("timestamp"))
-                     - F.unix_micros(F.col("t_invoice_date").cast("timestamp"))) / F.lit(1e6)
+    # elapsed time between two zone-less timestamps, independent of the session time zone
+    delay_seconds = F.timestamp_diff("MICROSECOND", F.col("t_invoice_date"), F.col("received_at")) / F.lit(1e6)
     return rows.groupBy("batch_id").agg(
         F.max("received_at").alias("received_at"),
         F.count(F.lit(1)).cast("long").alias("lines"),
