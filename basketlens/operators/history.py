@@ -75,6 +75,7 @@ def month_end_segment_rows(clean: DataFrame) -> DataFrame:
     state = month_end_customers(clean).persist()
     snaps = state.groupBy("as_of_idx").agg(
         (F.max("last_purchase") + F.expr("INTERVAL 24 HOURS")).alias("snapshot"))
+    # snapshots and thresholds have one row per month end: bounded by the time range, not the data
     rfm = (state.join(F.broadcast(snaps), "as_of_idx")
            .select("as_of_idx", "customer_id",
                    whole_days(F.col("last_purchase"), F.col("snapshot")).alias("recency"),

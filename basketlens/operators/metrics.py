@@ -50,6 +50,7 @@ def _distance_to_centroid(df: DataFrame, cols: list[str], label: str, squared: b
     for c in cols:
         term = (F.col(c) - F.col(f"_c_{c}")) * (F.col(c) - F.col(f"_c_{c}"))
         sq = term if sq is None else sq + term
+    # one centroid row per label
     return df.join(F.broadcast(cent), label).withColumn("_d", sq if squared else F.sqrt(sq))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import sample_order
+from ..functions.joins import broadcast_if_small
 from ..functions.numeric import ratio, round_half_even, round_money
 from .cleaning import amount
 
@@ -90,8 +91,8 @@ def approx_monthly_active_customers(clean: DataFrame, lg_config_k: int = 14,
     monthly = clean.select(month_of().alias("month"), "customer_id")
     est = (monthly.groupBy("month").agg(F.hll_sketch_agg("customer_id", lg_config_k).alias("_s"))
            .select("month", F.hll_sketch_estimate("_s").cast("long").alias("estimate")))
-    small = est.filter(F.col("estimate") < exact_below).select("month")
-    exact = (monthly.join(F.broadcast(small), "month", "left_semi")
+    small = broadcast_if_small(est.filter(F.col("estimate") < exact_below).select("month"))
+    exact = (monthly.join(small, "month", "left_semi")
              .groupBy("month").agg(F.count_distinct("customer_id").cast("long").alias("exact")))
     return (est.join(exact, "month", "left")
             .select("month", F.coalesce(F.col("exact"), F.col("estimate")).alias("customers_approx")))

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.joins import broadcast_if_small
 from ..functions.numeric import ratio, round_binary, round_half_even, round_money
 from .quantiles import rfm_thresholds, thresholds_as_dict
 
@@ -118,8 +119,8 @@ def segment_scores(summary: DataFrame, guide: DataFrame | None = None) -> DataFr
         round_binary(F.least(F.col("avg_aov") / F.lit(30.0), F.lit(100.0))).alias("aov"))
     if guide is None:
         return scores.withColumn("color", F.lit(FALLBACK_COLOR))
-    colors = guide.select("segment", "color")
-    return (scores.join(F.broadcast(colors), "segment", "left")
+    colors = broadcast_if_small(guide.select("segment", "color"))
+    return (scores.join(colors, "segment", "left")
             .withColumn("color", F.coalesce(F.col("color"), F.lit(FALLBACK_COLOR))))
 
 
@@ -129,10 +130,10 @@ GUIDE_COLUMNS = ["color", "value_tier", "risk", "strategy", "actions", "outlook"
 def with_playbook(df: DataFrame, guide: DataFrame) -> DataFrame:
     """Attach the segment guide by exact segment name; unknown segments get colour '#888'.
 
-    The guide is a dimension of one row per segment, so it is broadcast.
+    The guide is a dimension of one row per segment; it is broadcast after a size check.
     """
-    g = guide.select("segment", *GUIDE_COLUMNS)
-    return (df.join(F.broadcast(g), "segment", "left")
+    g = broadcast_if_small(guide.select("segment", *GUIDE_COLUMNS))
+    return (df.join(g, "segment", "left")
             .withColumn("color", F.coalesce(F.col("color"), F.lit(FALLBACK_COLOR))))
 
 

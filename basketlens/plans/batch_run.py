@@ -81,6 +81,7 @@ def segment_drilldown(store: ResultStore, segment: str, limit: int = DRILLDOWN_L
     summary = store.read("segment_summary").filter(F.col("segment") == segment) \
         .select("segment", "customer_count", "revenue_share")
     guide = store.read("segment_guide").filter(F.col("segment") == segment).select("segment", "color", "strategy")
+    # summary and guide each hold at most one row here (one segment, unique names)
     return (members.join(F.broadcast(summary), "segment", "left")
             .join(F.broadcast(guide), "segment", "left")
             .select("customer_id", "recency", "frequency", "monetary", "aov", "segment",
