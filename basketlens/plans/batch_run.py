@@ -87,3 +87,9 @@ def segment_drilldown(store: ResultStore, segment: str, limit: int = DRILLDOWN_L
             .select("customer_id", "recency", "frequency", "monetary", "aov", "segment",
                     "customer_count", "revenue_share",
                     F.coalesce(F.col("color"), F.lit(segments.FALLBACK_COLOR)).alias("color"), "strategy"))
+
+
+def drilldown_top_products(store: ResultStore, segment: str) -> DataFrame:
+    """The named segment's top products (rank, description, revenue) from the saved table."""
+    return (store.read("top_products").filter(F.col("segment") == segment)
+            .select("segment", "rank", "description", "revenue"))

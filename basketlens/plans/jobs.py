@@ -334,6 +334,12 @@ def segment_drilldown(spark, root, segment: str = "At-Risk"):
     return run(_store(spark, root), segment)
 
 
+def segment_drilldown_top_products(spark, root, segment: str = "At-Risk"):
+    """The drill-down's top products for one segment, answered from the saved results."""
+    from .batch_run import drilldown_top_products
+    return drilldown_top_products(_store(spark, root), segment)
+
+
 def write_lines_csv(spark, root):
     """Export invoice_lines to CSV and return the export read back under the declared schema."""
     from ..session import scratch_path

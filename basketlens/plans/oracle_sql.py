@@ -293,6 +293,8 @@ def all_sql() -> dict[str, str]:
         "segment_migration": SEGMENT_MIGRATION_SQL.format(month_end_base=month_end_base),
         "segment_transitions": SEGMENT_TRANSITIONS_SQL.format(month_end_base=month_end_base),
         "segment_drilldown": SEGMENT_DRILLDOWN_SQL.format(segmented=segmented, summary=summary),
+        "segment_drilldown_top_products": "SELECT * FROM (" + TOP_PRODUCTS_PER_SEGMENT_SQL.format(
+            clean=clean, segmented=segmented) + ") WHERE segment = 'At-Risk'",
     }
     fill = {"clean": clean, "segmented": segmented, "summary": summary, "customer_rfm": customers}
     raw = {
