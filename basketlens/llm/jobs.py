@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import lines, mixing, packing, simhash, toxicity
+from . import (identifiers, licenses, lines, merges, mixing, neighbours, packing, simhash, topk,
+               toxicity)
+from .vectors import usable
 
 TOXIC_LABELS = ["quality", "toxic"]
 TOXIC_FROM = 0.4
@@ -65,3 +67,41 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     return score_toxicity(fit_toxicity(spark, root), docs).select(
         "doc_id", "toxic", F.col("scores.toxic").alias("toxic_probability"),
         F.col("scores.quality").alias("quality_probability"))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
+    return merges.token_counts(read_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches of every fiftieth vector, exactly, on components in 256ths."""
+    rows = usable(read_table(spark, root, "embeddings"), "vec_id", "embedding").withColumn(
+        "vector", F.transform("vector", lambda x: F.floor(x * 256).cast("double")))
+    found = topk.top_products(rows.where("id % 50 = 0"), rows, k=5)
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """About the twenty nearest vectors of every twentieth vector."""
+    rows = usable(read_table(spark, root, "embeddings"), "vec_id", "embedding")
+    return neighbours.near_vectors(rows.where("id % 20 = 0"), rows, k=20)
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The licenses that every document names or quotes."""
+    return licenses.scan(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: how much of each kind, and where."""
+    found = identifiers.find_identifiers(read_table(spark, root, "documents").select("doc_id", "text"))
+    counts = [F.size(F.filter("known", _of_kind(i))).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(identifiers.KINDS)]
+    return found.select("doc_id", *counts,
+                        F.sha2(identifiers.described(F.col("known")), 256).alias("base_sha256"),
+                        identifiers.described(F.concat("known", "learned")).alias("spans"))
+
+
+def _of_kind(number: int):
+    return lambda span: span["kind"] == number
