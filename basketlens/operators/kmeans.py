@@ -183,67 +183,7 @@ def _lloyd_step_fn(cols, centres):
     return run
 
 
-def _seed_plus_plus(X: np.ndarray, keys: np.ndarray, seed: int, model: int, k: int) -> np.ndarray:
-    """k-means++ seeding with the same hash draws the distributed seeding uses."""
-    chosen = None
-    for step in range(k):
-        u = _uniform_keys(seed, np.asarray([model]), step, keys)[0]
-        w = np.ones(len(X)) if chosen is None else _min_sq_dist(X, chosen)[1]
-        with np.errstate(divide="ignore"):
-            score = np.where(w > 0, -np.log(u) / w, np.inf)
-        p = X[int(np.argmin(score))][None, :]
-        chosen = p if chosen is None else np.vstack([chosen, p])
-    return chosen
-
-
-def _lloyd_local(X: np.ndarray, C: np.ndarray, max_iter: int, tol: float) -> tuple[np.ndarray, float, int]:
-    """Lloyd iterations on an in-memory matrix until the centres stop moving."""
-    cost, it = np.inf, 0
-    while it < max_iter:
-        lab, d = _min_sq_dist(X, C)
-        cost = float(d.sum())
-        k = len(C)
-        n = np.bincount(lab, minlength=k)
-        sums = np.stack([np.bincount(lab, weights=X[:, j], minlength=k) for j in range(X.shape[1])], 1)
-        new = C.copy()
-        far = X[int(np.argmax(d))]
-        for c in range(k):
-            new[c] = sums[c] / n[c] if n[c] > 0 else far
-        it += 1
-        shift = float(((new - C) ** 2).sum())
-        moved_scale = max(1.0, float((C ** 2).sum()))
-        C = new
-        if shift <= tol * moved_scale:
-            break
-    return C, cost, it
-
-
-_LOCAL_SCHEMA = T.StructType([
-    T.StructField("model", T.IntegerType()), T.StructField("centres", T.ArrayType(T.ArrayType(T.DoubleType()))),
-    T.StructField("cost", T.DoubleType()), T.StructField("iterations", T.IntegerType())])
-
-
-def _local_fit_fn(cols, key, seed, specs, groups, max_iter, tol):
-    """Per group (a full copy of a bounded feature table): fit that group's share of the models."""
-    def run(pdf):
-        g = int(pdf["_g"].iloc[0])
-        pdf = pdf.sort_values(key)
-        X = np.asfortranarray(pdf[cols].to_numpy(dtype=np.float64))
-        keys = pdf[key].to_numpy().astype(np.int64)
-        out = []
-        for m, (k, _) in enumerate(specs):
-            if m % groups != g:
-                continue
-            C0 = _seed_plus_plus(X, keys, seed, m, k)
-            C, cost, it = _lloyd_local(X, C0, max_iter, tol)
-            out.append((m, C.tolist(), cost, it))
-        return pd.DataFrame(out, columns=["model", "centres", "cost", "iterations"])
-    return run
-
-
-LOCAL_LIMIT = 200_000
 ROWS_PER_TASK = 200_000
-DIRECT_COLLECT_TASKS = 64
 
 
 def _partition_count(spark, n: int, partitions: int | None) -> int:
@@ -252,14 +192,8 @@ def _partition_count(spark, n: int, partitions: int | None) -> int:
     return int(min(max(1, -(-n // ROWS_PER_TASK)), spark.sparkContext.defaultParallelism))
 
 
-def _combine(partials: DataFrame, parts: int, keys: list[str], aggs: list) -> list:
-    """Combine per-task partial rows: on the driver when there are few tasks, else by a shuffle.
-
-    Each task emits at most (models x k) rows, so the direct path moves at most
-    DIRECT_COLLECT_TASKS x models x k rows; beyond that Spark combines them.
-    """
-    if parts <= DIRECT_COLLECT_TASKS:
-        return partials.collect()
+def _combine(partials: DataFrame, keys: list[str], aggs: list) -> list:
+    """Combine the tasks' partial rows to one per model and cluster."""
     return partials.groupBy(*keys).agg(*aggs).collect()
 
 
@@ -275,8 +209,6 @@ def fit_kmeans_models(feat: DataFrame, cols: list[str], ks, restarts: int = 10,
     ship_package(spark)
     base = feat.select(key, *cols).dropna()
     n = n_rows if n_rows is not None else base.count()
-    if n <= LOCAL_LIMIT and partitions is None:
-        return _fit_replicated(base, cols, key, ks, restarts, seed, max_iter, tol, n)
     parts = _partition_count(spark, n, partitions)
     data = base.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     specs = [(k, r) for k in ks for r in range(restarts) if k <= n]
@@ -286,7 +218,7 @@ def fit_kmeans_models(feat: DataFrame, cols: list[str], ks, restarts: int = 10,
     for step in range(max((k for k, _ in specs), default=0)):
         active = [m for m in model_ids if k_of[m] > step]
         partials = data.mapInPandas(_seed_step_fn(cols, key, seed, step, active, dict(chosen)), _SEED_SCHEMA)
-        rows = _combine(partials, parts, ["model"],
+        rows = _combine(partials, ["model"],
                         [F.min("score").alias("score"), F.min_by("point", "score").alias("point")])
         best: dict[int, tuple] = {}
         for r in rows:
@@ -301,7 +233,7 @@ def fit_kmeans_models(feat: DataFrame, cols: list[str], ks, restarts: int = 10,
     live = set(model_ids)
     while live:
         partials = data.mapInPandas(_lloyd_step_fn(cols, {m: centres[m] for m in live}), _STEP_SCHEMA)
-        step_rows = _combine(partials, parts, ["model", "cluster"], [
+        step_rows = _combine(partials, ["model", "cluster"], [
             F.sum("n").alias("n"),
             F.array(*[F.sum(F.col("sums")[j]) for j in range(len(cols))]).alias("sums"),
             F.sum("cost").alias("cost"),
@@ -342,33 +274,6 @@ def fit_kmeans_models(feat: DataFrame, cols: list[str], ks, restarts: int = 10,
     return out
 
 
-def _fit_replicated(base: DataFrame, cols, key, ks, restarts, seed, max_iter, tol, n):
-    """Small tables (at most LOCAL_LIMIT rows, checked by the caller): one job.
-
-    The table is copied to G groups (G <= cores, <= models); each group runs the
-    whole seeding and Lloyd loop for its share of the models in memory, which
-    avoids one cluster-wide synchronisation per iteration.
-    """
-    spark = base.sparkSession
-    specs = [(k, r) for k in ks for r in range(restarts) if k <= n]
-    if not specs:
-        return {}
-    groups = max(1, min(spark.sparkContext.defaultParallelism, len(specs)))
-    copies = base.withColumn("_g", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    rows = (copies.groupBy("_g")
-            .applyInPandas(_local_fit_fn(cols, key, seed, specs, groups, max_iter, tol), _LOCAL_SCHEMA)
-            .collect())
-    out: dict[int, list[KMeansModel]] = {}
-    for r in rows:
-        k, rs = specs[r["model"]]
-        C = np.asarray(r["centres"], dtype=np.float64)
-        order = np.lexsort(C.T[::-1])
-        out.setdefault(k, []).append(KMeansModel(k, rs, C[order], r["cost"], r["iterations"]))
-    for k in out:
-        out[k].sort(key=lambda m: m.restart)
-    return out
-
-
 def best_of_restarts(models: list[KMeansModel]) -> KMeansModel:
     return min(models, key=lambda m: (m.inertia, m.restart))
 
@@ -412,29 +317,3 @@ def best_k(sweep: DataFrame) -> int | None:
     row = (sweep.filter(F.col("silhouette").isNotNull())
            .orderBy(F.col("silhouette").desc(), F.col("k").asc()).first())
     return None if row is None else int(row["k"])
-
-
-def fit_mllib_kmeans(feat: DataFrame, cols: list[str], k: int, restarts: int = 10, seed: int = 42,
-                     max_iter: int = 300) -> KMeansModel:
-    """The same search with Spark MLlib's KMeans (k-means|| seeding): best of ``restarts`` seeds.
-
-    An alternative engine for very large customer tables. ``tol=0`` runs each fit until
-    the centres stop moving (or ``max_iter``); the kept model is the one with the lowest
-    training cost, its centres renumbered by sorted centre like the batched fits.
-    """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-    data = (VectorAssembler(inputCols=cols, outputCol="_features", handleInvalid="skip")
-            .transform(feat.select(*cols)).select("_features").persist(StorageLevel.MEMORY_AND_DISK))
-    best = None
-    for r in range(restarts):
-        model = KMeans(k=k, featuresCol="_features", maxIter=max_iter, tol=0.0, seed=seed + r,
-                       initMode="k-means||").fit(data)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, r, model)
-    data.unpersist()
-    cost, r, model = best
-    C = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-    order = np.lexsort(C.T[::-1])
-    return KMeansModel(k, r, C[order], float(cost), int(model.summary.numIter))

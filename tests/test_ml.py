@@ -114,14 +114,3 @@ def test_kmeans_deterministic_matches_numpy(spark):
     for i in range(80):
         assert got[i][0] == lab[i]
         assert got[i][1] == pytest.approx(d[i, lab[i]])
-
-
-def test_mllib_engine_finds_the_same_blobs(spark):
-    rng = np.random.default_rng(4)
-    centres = np.array([[0, 0, 0], [6, 0, 0], [0, 6, 0]], dtype=float)
-    X = np.vstack([rng.normal(c, 0.3, size=(40, 3)) for c in centres])
-    df = frame(spark, X)
-    m = kmeans.fit_mllib_kmeans(df, ["x0", "x1", "x2"], 3, restarts=2)
-    assert np.allclose(np.sort(m.centres, axis=0), np.sort(centres, axis=0), atol=0.2)
-    batched = kmeans.best_of_restarts(kmeans.fit_kmeans_models(df, ["x0", "x1", "x2"], [3], restarts=2)[3])
-    assert m.inertia == pytest.approx(batched.inertia, rel=1e-6)
