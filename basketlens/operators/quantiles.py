@@ -4,12 +4,8 @@ Exact percentiles interpolate linearly at zero-based position p x (n - 1) of the
 ascending values (the rule of ``percentile`` and ``quantile_cont``).
 
 Values are first collapsed to a histogram (distinct value, multiplicity) with a
-map-side combined aggregate. When every group has at most ``small_limit``
-distinct values, Spark's ``percentile`` with a frequency column runs on that
-bounded histogram. Otherwise the histogram is range-partitioned by value,
-written to the shared checkpoint folder so partition numbers are fixed, and
-each distinct value's global rank range is derived from per-partition counts;
-only the rows holding the target ranks are read back. Both paths are exact.
+map-side combined aggregate. The histogram is then put in order over all tasks, and the
+values at the wanted ranks are read off from running totals of the frequencies.
 """
 
 from __future__ import annotations
@@ -21,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ..session import shared_dir
 
-DEFAULT_SMALL_LIMIT = 2_000_000
 PROBS = (0.25, 0.5, 0.75)
 
 
@@ -30,7 +25,7 @@ def _names(probs) -> list[str]:
 
 
 def exact_percentiles(values: DataFrame, probs=PROBS, group_cols=("measure",),
-                      value_col: str = "value", small_limit: int = DEFAULT_SMALL_LIMIT) -> DataFrame:
+                      value_col: str = "value") -> DataFrame:
     """Exact interpolated percentiles of ``value_col`` per group, as columns p25, p50, ...
 
     ``values`` is in long form: the group columns and one double value column;
@@ -41,13 +36,6 @@ def exact_percentiles(values: DataFrame, probs=PROBS, group_cols=("measure",),
     hist = (values.filter(F.col(value_col).isNotNull())
             .groupBy(*g, F.col(value_col).cast("double").alias("v"))
             .agg(F.count(F.lit(1)).alias("w")))
-    widest = hist.groupBy(*g).count().agg(F.max("count")).first()[0]
-    if widest is None:
-        return hist.groupBy(*g).agg(*[F.lit(None).cast("double").alias(n) for n in names]).limit(0)
-    if widest <= small_limit:
-        pct = F.percentile(F.col("v"), F.array(*[F.lit(float(p)) for p in probs]), F.col("w"))
-        out = hist.groupBy(*g).agg(pct.alias("_p"))
-        return out.select(*g, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
     return _ranked_percentiles(hist, probs, g, names)
 
 
@@ -107,9 +95,9 @@ def rfm_long(customers: DataFrame) -> DataFrame:
         "customer_id", "_m.measure", "_m.value")
 
 
-def rfm_thresholds(customers: DataFrame, probs=PROBS, small_limit: int = DEFAULT_SMALL_LIMIT) -> DataFrame:
+def rfm_thresholds(customers: DataFrame, probs=PROBS) -> DataFrame:
     """Exact quartiles of recency, frequency and monetary: one row per measure (full precision)."""
-    return exact_percentiles(rfm_long(customers), probs, ("measure",), small_limit=small_limit)
+    return exact_percentiles(rfm_long(customers), probs, ("measure",))
 
 
 def thresholds_as_dict(thresholds: DataFrame) -> dict[str, dict[str, float]]:

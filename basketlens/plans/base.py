@@ -21,7 +21,6 @@ class Segmentation:
     """Lazily built, persisted intermediates of one segmentation over raw invoice lines."""
 
     raw: DataFrame
-    small_limit: int = quantiles.DEFAULT_SMALL_LIMIT
     materialize: str = "persist"
     _persisted: list = field(default_factory=list)
 
@@ -64,7 +63,7 @@ class Segmentation:
 
     @cached_property
     def thresholds_table(self) -> DataFrame:
-        return quantiles.rfm_thresholds(self.customers, small_limit=self.small_limit)
+        return quantiles.rfm_thresholds(self.customers)
 
     @cached_property
     def thresholds(self) -> dict:

@@ -65,18 +65,18 @@ def test_reconciliation_balances(seg):
     assert row.balanced and row.total == 593.75
 
 
-def test_exact_percentiles_ranked_path_matches_small_path(spark):
+def test_exact_percentiles_equal_the_built_in_ones(spark):
     values = spark.range(0, 5003).selectExpr("'m' AS measure", "CAST((id * 7919) % 1013 AS DOUBLE) / 3 AS value")
-    small = quantiles.exact_percentiles(values, (0.1, 0.25, 0.5, 0.75, 0.99)).first()
-    ranked = quantiles.exact_percentiles(values, (0.1, 0.25, 0.5, 0.75, 0.99), small_limit=0).first()
-    assert all(abs(small[c] - ranked[c]) < 1e-9 for c in small.asDict() if c != "measure")
+    probs = (0.1, 0.25, 0.5, 0.75, 0.99)
+    got = quantiles.exact_percentiles(values, probs).drop("measure").first()
+    assert list(got) == values.selectExpr(f"percentile(value, array{probs})").first()[0]
 
 
 def test_percentiles_interpolate(spark):
     values = spark.createDataFrame([("x", 1.0), ("x", 2.0), ("x", 3.0), ("x", 10.0)], "measure string, value double")
-    for limit in (0, 100):
-        r = quantiles.exact_percentiles(values, small_limit=limit).first()
-        assert (r.p25, r.p50, r.p75) == (1.75, 2.5, 4.75)
+    r = quantiles.exact_percentiles(values).first()
+    assert (r.p25, r.p50, r.p75) == (1.75, 2.5, 4.75)
+    assert quantiles.exact_percentiles(values.limit(0)).count() == 0
 
 
 def test_approx_percentiles_are_actual_values(spark):
