@@ -293,10 +293,15 @@ def append_feed_lines(spark, root):
 # --- saved results -------------------------------------------------------------------------
 
 def _results_root(spark, root):
+    """A folder in the warehouse, which outlives the application, for the results of one state
+    of the invoice lines: other lines, or lines written anew, get results of their own."""
     import hashlib
 
-    from ..session import job_path
-    return job_path(spark, "results", hashlib.md5(root.encode()).hexdigest()[:12])
+    path = spark._jvm.org.apache.hadoop.fs.Path(tables.table_path(root, "invoice_lines"))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    state = (root, files.getContentSummary(path).getLength(), files.getFileStatus(path).getModificationTime())
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{warehouse}/basketlens-results/{hashlib.md5(repr(state).encode()).hexdigest()[:12]}"
 
 
 def _run(spark, root):
