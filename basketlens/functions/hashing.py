@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 
 def hash_key(*cols: Column) -> Column:
-    """SHA-256 of the columns' values, with nulls kept distinct from any text."""
-    parts = [F.coalesce(F.concat(F.lit("v"), c.cast("string")), F.lit("n")) for c in cols]
-    return F.sha2(F.concat_ws("\u0001", *parts), 256)
+    """SHA-256 of the columns' values, each with its length, so that no text can pass for two
+    fields and null differs from any text."""
+    texts = [c.cast("string") for c in cols]
+    parts = [F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.sha2(F.concat(*parts), 256)
 
 
 def uniform(seed: int, tag: str, *key: Column) -> Column:

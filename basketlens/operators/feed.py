@@ -61,6 +61,14 @@ def valid_first_copies(feed: DataFrame, earlier_keys: DataFrame | None = None) -
         *[F.col(f"t_{c}").alias(c) for c in LINE_COLUMNS], "batch_id", "raw_key")
 
 
+APPENDED = ("invoice string, stock_code string, description string, quantity long, "
+            "invoice_date timestamp_ntz, price double, customer_id long, country string, "
+            "raw_key string, source_batch_id long")
+QUARANTINED = ("batch_id long, line_no long, received_at timestamp_ntz, invoice string, "
+               "stock_code string, description string, quantity string, invoice_date string, "
+               "price string, customer_id string, country string, error string")
+
+
 class LineTableLoader:
     """Append valid feed lines to an invoice line table exactly once.
 
@@ -79,12 +87,12 @@ class LineTableLoader:
         self.ledger = os.path.join(root, "ledger")
         self.quarantine = os.path.join(root, "quarantine")
 
-    def _read_or_none(self, path: str) -> DataFrame | None:
+    def _read_or_none(self, path: str, schema: str) -> DataFrame | None:
         spark = self.history.sparkSession
-        return spark.read.parquet(path) if path_exists(spark, path) else None
+        return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
 
     def loaded_batches(self) -> DataFrame | None:
-        return self._read_or_none(self.ledger)
+        return self._read_or_none(self.ledger, "batch_id long")
 
     def load(self, feed: DataFrame, upto_batch: int | None = None) -> int:
         """Load every batch not yet in the ledger (up to ``upto_batch``); returns batches loaded."""
@@ -96,7 +104,7 @@ class LineTableLoader:
         batches = [r[0] for r in pending.select("batch_id").distinct().collect()]
         if not batches:
             return 0
-        done = self._read_or_none(self.appended)
+        done = self._read_or_none(self.appended, APPENDED)
         earlier = None
         if done is not None and ledger is not None:
             # only batches recorded as loaded count as earlier; a half-written batch is redone
@@ -115,19 +123,16 @@ class LineTableLoader:
 
     def quarantined(self) -> DataFrame:
         """Rejected feed lines of the loaded batches, with their raw text and error."""
-        q = self._read_or_none(self.quarantine)
+        q = self._read_or_none(self.quarantine, QUARANTINED)
         if q is None:
-            return self.history.sparkSession.createDataFrame(
-                [], "batch_id bigint, line_no bigint, received_at timestamp_ntz, invoice string, "
-                    "stock_code string, description string, quantity string, invoice_date string, "
-                    "price string, customer_id string, country string, error string")
+            return self.history.sparkSession.createDataFrame([], QUARANTINED)
         return q.select(F.col("batch_id").cast("long").alias("batch_id"), "line_no", "received_at",
                         *FEED_TEXT_COLUMNS, "error")
 
     def table(self) -> DataFrame:
         """The line table: history rows (source_batch_id null) plus loaded feed lines."""
         hist = self.history.select(*LINE_COLUMNS, F.lit(None).cast("long").alias("source_batch_id"))
-        done = self._read_or_none(self.appended)
+        done = self._read_or_none(self.appended, APPENDED)
         ledger = self.loaded_batches()
         if done is None or ledger is None:
             return hist

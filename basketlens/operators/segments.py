@@ -110,13 +110,17 @@ def segment_shares(segmented: DataFrame) -> DataFrame:
 
 
 def segment_scores(summary: DataFrame, guide: DataFrame | None = None) -> DataFrame:
-    """Four 0-100 radar scores per segment from the rounded means, with the display colour."""
+    """Four 0-100 radar scores per segment from the rounded means, with the display colour.
+    A mean that is null has no score."""
+    def capped(value: Column) -> Column:
+        return F.when(value.isNotNull(), F.least(value, F.lit(100.0)))
+
     scores = summary.select(
         "segment",
-        round_binary(F.lit(100.0) - F.least(F.col("avg_recency") / F.lit(3.6), F.lit(100.0))).alias("recency"),
-        round_binary(F.least(F.col("avg_frequency") * F.lit(5.0), F.lit(100.0))).alias("frequency"),
-        round_binary(F.least(F.col("avg_monetary") / F.lit(50.0), F.lit(100.0))).alias("monetary"),
-        round_binary(F.least(F.col("avg_aov") / F.lit(30.0), F.lit(100.0))).alias("aov"))
+        round_binary(F.lit(100.0) - capped(F.col("avg_recency") / F.lit(3.6))).alias("recency"),
+        round_binary(capped(F.col("avg_frequency") * F.lit(5.0))).alias("frequency"),
+        round_binary(capped(F.col("avg_monetary") / F.lit(50.0))).alias("monetary"),
+        round_binary(capped(F.col("avg_aov") / F.lit(30.0))).alias("aov"))
     if guide is None:
         return scores.withColumn("color", F.lit(FALLBACK_COLOR))
     colors = broadcast_if_small(guide.select("segment", "color"))

@@ -2,7 +2,7 @@
 
 Jobs that write intermediate tables or streaming checkpoints put them under the
 folder the cluster names in ``spark.checkpoint.dir``. Only where that setting is
-absent (a laptop, a test) does :func:`shared_dir` make a private one.
+absent and Spark runs on one machine does :func:`shared_dir` make a private one.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ RECOMMENDED_CONF = {
 
 
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def sizing_conf(input_bytes: int, partition_bytes: int = TARGET_PARTITION_BYTES) -> dict:
@@ -37,9 +36,8 @@ def sizing_conf(input_bytes: int, partition_bytes: int = TARGET_PARTITION_BYTES)
     then merges small shuffle partitions and splits skewed ones (a customer or a group of
     copies holding a large share of the lines).
     """
-    # shuffled rows are wider than compressed Parquet; plan on about 4x, and cap the count so
-    # the map x reduce block matrix stays manageable for the shuffle service
-    partitions = min(MAX_SHUFFLE_PARTITIONS, max(8, -(-4 * input_bytes // partition_bytes)))
+    # shuffled rows are wider than compressed Parquet; plan on about 4x
+    partitions = max(8, -(-4 * input_bytes // partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
@@ -77,7 +75,7 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors for checkpoints and intermediate tables.
 
     Uses the session's checkpoint folder (``spark.checkpoint.dir``). When none is
-    configured, a private folder is made and registered as the checkpoint folder.
+    configured and Spark runs on one machine, a private folder is made and registered.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -85,6 +83,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="basketlens-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -95,11 +95,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def job_path(spark: SparkSession, *parts: str) -> str:
-    """A stable path under the shared folder, reused across reruns of one job."""
-    return os.path.join(shared_dir(spark), *parts)
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per Spark context).
 

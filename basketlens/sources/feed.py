@@ -19,10 +19,10 @@ from ..schema import FEED_TEXT_COLUMNS, LINE_COLUMNS
 # Text values that mean "no value" in the feed (matched exactly, without trimming).
 NULL_TOKENS = ["NA", "N/A", "NaN", "nan", "null", "NULL", "None"]
 
-QUANTITY_PATTERN = r"^-?[0-9]+$"
-PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]*)?$"
-CUSTOMER_PATTERN = r"^-?[0-9]+(\.[0-9]*)?$"
-DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+QUANTITY_PATTERN = r"^-?[0-9]+\z"
+PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]*)?\z"
+CUSTOMER_PATTERN = r"^-?[0-9]+(\.[0-9]*)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 FEED_KEY = ["batch_id", "line_no"]
 
@@ -47,8 +47,7 @@ def parse_customer(text: Column) -> Column:
 
 def parse_timestamp(text: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' to TIMESTAMP_NTZ; invalid calendar values give null."""
-    parts = [F.regexp_extract(text, DATE_PATTERN, i).try_cast("int") for i in range(1, 7)]
-    return F.when(text.rlike(DATE_PATTERN), F.try_make_timestamp_ntz(*parts))
+    return F.when(text.rlike(DATE_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def _typed_columns() -> tuple[dict, Column]:
