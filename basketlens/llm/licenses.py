@@ -49,9 +49,12 @@ def words_of(text: Column) -> Column:
 
 
 def runs_of(words: Column) -> Column:
-    """Every three words in a row, at the place of the first; null for the last two words."""
-    return F.transform(words, lambda word, i: F.concat(
-        word, F.lit(" "), F.get(words, i + 1), F.lit(" "), F.get(words, i + 2)))
+    """Every three words in a row, at the place of the first; null for the last two words. The
+    words are bound to a name, or they would be taken from the text again for each run."""
+    def of(known: Column) -> Column:
+        return F.transform(known, lambda word, i: F.concat(
+            word, F.lit(" "), F.get(known, i + 1), F.lit(" "), F.get(known, i + 2)))
+    return F.transform(F.array(words), of)[0]
 
 
 def template_runs(spark, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
