@@ -1,7 +1,8 @@
 """Find license notices in documents by diagonal voting.
 
-All runs of three words of a text are joined, by hash, with those of the license
-templates. A match at word ``i`` of the text and word ``j`` of a template votes for the
+All runs of three words of a text are joined, by a code, with those of the license
+templates. The code is made of the numbers that the words have among the templates' words,
+so equal codes mean equal runs; a run with any other word is in no template and has none. A match at word ``i`` of the text and word ``j`` of a template votes for the
 diagonal ``i - j``, the place where the template would start. A diagonal with the votes of
 all runs of a template is an exact copy. Diagonals next to each other hold copies with
 words put in or left out; they are merged to spans, and a span that holds enough of its
@@ -15,13 +16,21 @@ no rows.
 
 from __future__ import annotations
 
+import re
+from itertools import repeat
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ship_package
+from .staging import saved
+
 RUN = 3
 SHIFT = 3
 ENOUGH = 0.7
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+WORD = re.compile(rb"[0-9a-z\x80-\xff]+")  # in UTF-8, after lower-casing A-Z
 # phrases that name a license, counted wherever they stand word for word
 PHRASES = {
     "under the mit license": "mit",
@@ -40,44 +49,53 @@ NOTICES = {
 }
 
 
-def words_of(text: Column) -> Column:
-    """The text's words; only ASCII letters are put in lower case."""
-    ascii_only = F.octet_length(text) == F.length(text)
-    lowered = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.coalesce(F.regexp_extract_all(lowered, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0)),
-                      F.array().cast("array<string>"))
+def word_numbers(templates) -> dict[bytes, int]:
+    """The templates' distinct words, numbered from 1."""
+    return {word: i for i, word in enumerate(sorted({w for t in templates for w in WORD.findall(t.encode().lower())}), 1)}
 
 
-def runs_of(words: Column) -> Column:
-    """Every three words in a row, at the place of the first; null for the last two words. The
-    words are bound to a name, or they would be taken from the text again for each run."""
-    def of(known: Column) -> Column:
-        return F.transform(known, lambda word, i: F.concat(
-            word, F.lit(" "), F.get(known, i + 1), F.lit(" "), F.get(known, i + 2)))
-    return F.transform(F.array(words), of)[0]
+def coded_runs(text: str | None, numbers: dict[bytes, int]) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of words, and place and code of every run whose words all have numbers.
+    Words are numbered as they are found, so a long text needs eight bytes for each."""
+    found = map(re.Match.group, WORD.finditer((text or "").encode().lower()))
+    words = np.fromiter(map(numbers.get, found, repeat(0)), dtype=np.int64)
+    parts = [words[i:len(words) - RUN + 1 + i] for i in range(RUN)] if len(words) >= RUN else [words[:0]] * RUN
+    places = np.flatnonzero(np.all(parts, axis=0))
+    code = np.zeros(len(places), dtype=np.int64)
+    for part in parts:
+        code = code * (len(numbers) + 1) + part[places]
+    return len(words), places, code
 
 
-def template_runs(spark, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
+def template_runs(spark, phrases: dict[str, str], notices: dict[str, str], numbers: dict[bytes, int]) -> DataFrame:
     """The templates' runs with their places: as many rows as the templates have words."""
-    rows = [(text, label, exact) for texts, exact in ((phrases, True), (notices, False))
-            for text, label in texts.items()]
-    return spark.createDataFrame(rows, "template string, label string, exact boolean").withColumn(
-        "words", words_of(F.col("template"))).select(
-        "template", "label", "exact", (F.size("words") - RUN + 1).alias("runs"),
-        F.posexplode(runs_of(F.col("words"))).alias("j", "run")).where("run is not null").withColumn(
-        "hash", F.xxhash64("run"))
-
-
-def spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
-    """One row per span: ``doc_id``, ``content`` (the text's hash), ``label``, ``exact``,
-    ``first`` word and the ``share`` of the template's runs that it holds. Phrases count only
-    where they are ``exact``; templates have at least three words."""
+    rows = []
+    for exact, texts in ((True, phrases), (False, notices)):
+        for text, label in texts.items():
+            _, places, codes = coded_runs(text, numbers)
+            rows += [(text, label, exact, len(codes), j, code) for j, code in zip(places.tolist(), codes.tolist())]
+    return spark.createDataFrame(rows, "template string, label string, exact boolean, runs int, j long, code long")
+
+
+def known_runs(docs: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
+    """Per document: ``doc_id``, ``content`` (the text's hash), ``n_words`` and its coded ``runs``."""
+    ship_package(docs.sparkSession)
+
+    @F.pandas_udf("n_words long, i array<long>, code array<long>")
+    def coded(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([coded_runs(x, numbers) for x in texts], columns=["n_words", "i", "code"])
+
+    return docs.select("doc_id", F.xxhash64("text").alias("content"), coded("text").alias("found")).select(
+        "doc_id", "content", "found.n_words", F.arrays_zip("found.i", "found.code").alias("runs"))
+
+
+def spans(known: DataFrame, templates: DataFrame) -> DataFrame:
+    """One row per span: ``doc_id``, ``content``, ``label``, ``exact``, ``first`` word and the
+    ``share`` of the template's runs that it holds. Phrases count only where they are
+    ``exact``; templates have at least three words."""
     own = ("doc_id", "content")
-    runs = docs.select("doc_id", F.xxhash64("text").alias("content"),
-                       F.posexplode(runs_of(words_of(F.col("text")))).alias("i", "run"))
-    templates = template_runs(docs.sparkSession, phrases, notices)
-    hits = runs.withColumnRenamed("run", "found").join(  # the templates are a few hundred words
-        F.broadcast(templates), (F.xxhash64("found") == F.col("hash")) & (F.col("found") == F.col("run")))
+    runs = known.select(*own, F.explode("runs").alias("run")).select(*own, "run.i", "run.code")
+    hits = runs.join(F.broadcast(templates), "code")  # the templates are a few hundred words
     diagonals = hits.groupBy(*own, "template", "label", "exact", "runs",
                              (F.col("i") - F.col("j")).alias("diagonal")).agg(
         F.count_distinct("j").alias("votes"))
@@ -100,17 +118,17 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     def joined(labels: Column) -> Column:
         return F.concat_ws(",", F.array_sort(F.coalesce(labels, F.array().cast("array<string>"))))
 
+    numbers = word_numbers([*phrases, *notices])
+    known = saved(known_runs(docs, numbers))
     exact = F.col("exact")
-    found = spans(docs, phrases, notices).groupBy("doc_id", "content").agg(
+    found = spans(known, template_runs(docs.sparkSession, phrases, notices, numbers)).groupBy("doc_id", "content").agg(
         F.count_if(exact).alias("n_base"), F.min(F.when(exact, F.col("first"))).alias("first_word"),
         F.max(F.when(exact, F.col("first"))).alias("last_word"),
         F.collect_set(F.when(exact, F.col("label"))).alias("base_labels"),
         F.collect_set("label").alias("labels"), F.max("share").alias("score")).select(
         F.col("doc_id").alias("id"), F.col("content").alias("its"), "n_base", "first_word", "last_word",
         "base_labels", "labels", "score")
-    every = docs.select("doc_id", F.xxhash64("text").alias("content"),
-                        F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
-    return every.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("content") == F.col("its")), "left").select(
+    return known.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("content") == F.col("its")), "left").select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),
         F.col("first_word").cast("long"), F.col("last_word").cast("long"),
         joined(F.col("base_labels")).alias("base_labels"), joined(F.col("labels")).alias("labels"),
