@@ -20,21 +20,32 @@ def month_of(col: str = "invoice_date"):
     return F.date_format(F.col(col), "yyyy-MM")
 
 
-def tag_lines_with_segment(clean: DataFrame, segmented: DataFrame) -> DataFrame:
+def tag_lines_with_segment(clean: DataFrame, segmented: DataFrame, parts: int = 16) -> DataFrame:
     """Inner many-to-one join putting each customer's segment on their lines.
 
-    The join strategy is left to adaptive execution: customers are broadcast only
-    when their measured size is under the broadcast threshold; otherwise a sort
-    merge join runs with skewed customer partitions split.
+    A trade account can hold a large share of all lines, so each customer's lines
+    are dealt by their hash over ``parts`` join keys, and the customers, of which
+    there are far fewer, are repeated for each.
     """
-    return clean.join(segmented.select("customer_id", "segment"), "customer_id", "inner") \
-        .select(*clean.columns, "segment")
+    part = F.pmod(F.xxhash64("invoice", "stock_code", "description"), F.lit(parts)).cast("int")
+    customers = segmented.select("customer_id", "segment",
+                                 F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part"))
+    return (clean.withColumn("_part", part).join(customers, ["customer_id", "_part"])
+            .select(*clean.columns, "segment"))
 
 
-def top_products(tagged: DataFrame, n: int = 5) -> DataFrame:
+def revenue_with_segment(clean: DataFrame, segmented: DataFrame, *by) -> DataFrame:
+    """Exact revenue (``_rev``) per customer and ``by``, with the customer's segment. Summing
+    comes before the join, so a trade account brings sums to it and not all its lines."""
+    sums = clean.groupBy("customer_id", *by).agg(F.sum(amount()).alias("_rev"))
+    return sums.join(segmented.select("customer_id", "segment"), "customer_id")
+
+
+def top_products(clean: DataFrame, segmented: DataFrame, n: int = 5) -> DataFrame:
     """Top n descriptions by exact revenue within each segment; ties by description."""
-    per = (tagged.filter(F.col("description").isNotNull())
-           .groupBy("segment", "description").agg(F.sum(amount()).alias("_rev")))
+    sold = clean.filter(F.col("description").isNotNull())
+    per = (revenue_with_segment(sold, segmented, "description")
+           .groupBy("segment", "description").agg(F.sum("_rev").alias("_rev")))
     w = Window.partitionBy("segment").orderBy(F.col("_rev").desc(), F.col("description").asc())
     return (per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
             .select("segment", F.col("rank").cast("int").alias("rank"), "description",
@@ -56,9 +67,10 @@ def monthly_revenue(clean: DataFrame) -> DataFrame:
             .select("month", F.col("_rev").cast("double").alias("revenue")))
 
 
-def monthly_revenue_by_segment(tagged: DataFrame) -> DataFrame:
-    return (tagged.groupBy(month_of().alias("month"), "segment").agg(
-        F.sum(amount()).cast("double").alias("revenue"),
+def monthly_revenue_by_segment(clean: DataFrame, segmented: DataFrame) -> DataFrame:
+    monthly = revenue_with_segment(clean, segmented, month_of().alias("month"))
+    return (monthly.groupBy("month", "segment").agg(
+        F.sum("_rev").cast("double").alias("revenue"),
         F.count_distinct("customer_id").cast("long").alias("customers")))
 
 
@@ -142,13 +154,14 @@ def run_summary(segmented: DataFrame, aggregates: DataFrame) -> DataFrame:
     return seg
 
 
-def revenue_reconciliation(clean: DataFrame, tagged: DataFrame, aggregates: DataFrame) -> DataFrame:
+def revenue_reconciliation(clean: DataFrame, segmented: DataFrame, aggregates: DataFrame) -> DataFrame:
     """Clean revenue summed five ways: total, by segment, month, line country and customer."""
     def total_of(df: DataFrame, name: str) -> DataFrame:
         return df.agg(F.sum("_rev").alias(name))
 
     total = clean.agg(F.sum(amount()).alias("total"))
-    by_segment = total_of(tagged.groupBy("segment").agg(F.sum(amount()).alias("_rev")), "by_segment")
+    by_segment = total_of(revenue_with_segment(clean, segmented).groupBy("segment").agg(
+        F.sum("_rev").alias("_rev")), "by_segment")
     by_month = total_of(clean.groupBy(month_of().alias("m")).agg(F.sum(amount()).alias("_rev")), "by_month")
     by_country = total_of(clean.groupBy("country").agg(F.sum(amount()).alias("_rev")), "by_country")
     by_customer = aggregates.agg(F.sum("spend").alias("by_customer"))

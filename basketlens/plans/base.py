@@ -1,7 +1,8 @@
 """Shared building blocks of the jobs: clean lines, customer state and segments.
 
 ``Segmentation`` computes each shared intermediate once per job and persists
-the ones several reports read (clean lines, per-customer state).
+the small ones that several reports read (per-customer state). The lines
+themselves are kept only for a run that also wants the audit of dropped rows.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ class Segmentation:
 
     raw: DataFrame
     materialize: str = "persist"
+    audited: bool = False
     _persisted: list = field(default_factory=list)
 
     def _keep(self, df: DataFrame) -> DataFrame:
@@ -38,12 +40,15 @@ class Segmentation:
 
     @cached_property
     def distinct_rows(self) -> DataFrame:
-        """Distinct raw rows with copy counts and first failed rule: feeds both the audit and the clean lines."""
+        """Distinct raw rows with copy counts and first failed rule: feeds the audit and, in an audited run, the clean lines."""
         return self._keep(cleaning.distinct_rows_with_copies(self.raw))
 
     @cached_property
     def clean(self) -> DataFrame:
-        return cleaning.clean_from_distinct(self.distinct_rows)
+        """Clean lines; without an audit the row rules filter the scan and no line is cached."""
+        if self.audited:
+            return cleaning.clean_from_distinct(self.distinct_rows)
+        return cleaning.clean_transactions(self.raw)
 
     @cached_property
     def audit(self) -> DataFrame:

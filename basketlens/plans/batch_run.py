@@ -42,7 +42,7 @@ def result_tables(seg: Segmentation, clus: Clustering, guide: DataFrame) -> dict
         "explained_variance": _explained(clus, spark),
         "segment_summary": summary,
         "segment_scores": segments.segment_scores(summary, guide),
-        "top_products": reports.top_products(seg.tagged),
+        "top_products": reports.top_products(seg.clean, seg.segmented),
         "country_revenue": reports.top_countries(seg.clean),
         "monthly_revenue": reports.monthly_revenue(seg.clean),
         "segment_guide": guide,
@@ -61,7 +61,7 @@ def run_segmentation(raw: DataFrame, guide: DataFrame, out_root: str, restarts:
     ``materialize="checkpoint"`` writes the shared intermediates (distinct raw rows,
     customer state) to the checkpoint folder instead of caching them.
     """
-    seg = Segmentation(raw, materialize=materialize)
+    seg = Segmentation(raw, materialize=materialize, audited=True)
     clus = Clustering(seg, restarts=restarts)
     store = ResultStore(raw.sparkSession, out_root)
     written = store.write(result_tables(seg, clus, guide))

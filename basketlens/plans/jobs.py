@@ -125,7 +125,8 @@ def tag_lines_with_segment(spark, root):
 
 
 def top_products_per_segment(spark, root):
-    return reports.top_products(_seg(spark, root).tagged)
+    s = _seg(spark, root)
+    return reports.top_products(s.clean, s.segmented)
 
 
 def top_countries(spark, root):
@@ -142,7 +143,8 @@ def sample_customers(spark, root):
 
 
 def monthly_revenue_by_segment(spark, root):
-    return reports.monthly_revenue_by_segment(_seg(spark, root).tagged)
+    s = _seg(spark, root)
+    return reports.monthly_revenue_by_segment(s.clean, s.segmented)
 
 
 def segment_country_mix(spark, root):
@@ -151,7 +153,7 @@ def segment_country_mix(spark, root):
 
 def revenue_reconciliation(spark, root):
     s = _seg(spark, root)
-    return reports.check_balanced(reports.revenue_reconciliation(s.clean, s.tagged, s.aggregates))
+    return reports.check_balanced(reports.revenue_reconciliation(s.clean, s.segmented, s.aggregates))
 
 
 def monthly_active_customers(spark, root):

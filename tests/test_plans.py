@@ -3,6 +3,7 @@
 import os
 
 from basketlens.operators import cleaning, reports, rfm
+from basketlens.plans import jobs
 from basketlens.plans.base import Segmentation
 from basketlens.sources import tables
 
@@ -17,6 +18,29 @@ def test_row_rule_reaches_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(customer_id)]" in text
 
 
+def test_customer_table_filters_the_scan(spark, data_root):
+    text = plan(jobs.customer_rfm(spark, os.path.join(data_root, "sf0.001")))
+    assert "IsNotNull(customer_id)" in text and "PushedFilters: []" not in text
+
+
+def test_lines_of_one_large_customer_are_spread(spark):
+    # made-up lines: one account holds nearly all of them
+    lines = spark.range(2000).selectExpr(
+        "cast(id as string) invoice", "'s' stock_code", "'d' description", "if(id < 1990, 1, id) customer_id")
+    segmented = lines.select("customer_id").distinct().selectExpr("customer_id", "'x' segment")
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        tagged = reports.tag_lines_with_segment(lines, segmented)
+        rows = tagged.where("customer_id = 1").selectExpr("spark_partition_id() p").groupBy("p").count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in rows) == 1990 and len(rows) > 1
+
+
 def test_customer_aggregate_combines_map_side(spark, data_root):
     lines = tables.invoice_lines(spark, os.path.join(data_root, "sf0.001"))
     agg = rfm.customer_aggregates(cleaning.clean_transactions(lines))
@@ -27,7 +51,7 @@ def test_customer_aggregate_combines_map_side(spark, data_root):
 
 def test_top_products_limits_each_segment_before_the_shuffle(spark, data_root):
     seg = Segmentation(tables.invoice_lines(spark, os.path.join(data_root, "sf0.001")))
-    top = reports.top_products(seg.tagged)
+    top = reports.top_products(seg.clean, seg.segmented)
     top.collect()
     text = plan(top)
     assert "WindowGroupLimit" in text and "Partial" in text

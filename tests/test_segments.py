@@ -49,7 +49,7 @@ def test_reports(seg):
     months = {r.month: r.revenue for r in reports.monthly_revenue(seg.clean).collect()}
     assert months == {"2011-01": 115.0, "2011-03": 77.5, "2011-06": 35.0, "2011-09": 125.0,
                       "2011-10": 50.0, "2011-11": 130.0, "2011-12": 61.25}
-    top = {(r.segment, r.rank): (r.description, r.revenue) for r in reports.top_products(seg.tagged).collect()}
+    top = {(r.segment, r.rank): (r.description, r.revenue) for r in reports.top_products(seg.clean, seg.segmented).collect()}
     assert top[("Champions", 1)] == ("LAMP", 275.0) and top[("Champions", 2)] == ("MUG", 55.0)
     assert top[("Loyal Customers", 2)] == ("CARD", 6.25)
     assert ("At-Risk", 2) not in top   # the null description is left out
@@ -61,7 +61,7 @@ def test_elapsed_days_not_calendar_days(seg):
 
 
 def test_reconciliation_balances(seg):
-    row = reports.check_balanced(reports.revenue_reconciliation(seg.clean, seg.tagged, seg.aggregates)).first()
+    row = reports.check_balanced(reports.revenue_reconciliation(seg.clean, seg.segmented, seg.aggregates)).first()
     assert row.balanced and row.total == 593.75
 
 
