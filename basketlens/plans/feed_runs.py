@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +52,22 @@ def feed_customers_rfm(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
     return customers.join(fed, "customer_id", "left_semi"), hist
 
 
+def repurchase_forecast(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """The chance learned from the history that each customer buys within ``days``, and whether
+    the feed has such a purchase."""
+    from ..operators.forecast import repurchase_forecast as forecast
+    clean = cleaning.clean_transactions(tables.invoice_lines(spark, root))
+    latest = clean.agg(F.max("invoice_date")).first()[0]
+    if latest is None:
+        return spark.createDataFrame([], "customer_id bigint, buy_probability double, bought boolean")
+    after = rfm.timestamp_literal(latest), rfm.timestamp_literal(latest + dt.timedelta(days=days))
+    buyers = (clean_feed_lines(tables.line_feed(spark, root))
+              .filter((F.col("invoice_date") > after[0]) & (F.col("invoice_date") <= after[1]))
+              .select("customer_id", F.lit(True).alias("bought")).distinct())
+    return (forecast(clean, latest).join(buyers, "customer_id", "left")
+            .select("customer_id", "buy_probability", F.coalesce("bought", F.lit(False)).alias("bought")))
+
+
 def assign_segments_with_saved_thresholds(spark: SparkSession, root: str, model_root: str) -> DataFrame:
     """Segments of feed customers from thresholds saved by the history run (not re-derived)."""
     from ..sources.results import ModelStore

@@ -7,7 +7,10 @@ snapshot, the quartiles, model centres) are computed once and inlined.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import cleaning, quantiles, reports, rfm, segments
 from ..sources import tables
@@ -292,6 +295,37 @@ def append_feed_lines(spark, root):
     return loader.table()
 
 
+# --- products and offers ------------------------------------------------------------------
+
+def match_returns_to_sales(spark, root):
+    """Every returned line with the sale it reverses."""
+    from ..operators.products import match_returns_to_sales as run
+    return run(_lines(spark, root))
+
+
+def products_bought_together(spark, root):
+    """Pairs of products that customers buy in the same order."""
+    from ..operators.products import products_bought_together as run
+    return run(_lines(spark, root), tables.product_catalog(spark, root))
+
+
+def win_back_list(spark, root, segment: str = "At-Risk"):
+    """The mailing to one segment: favourite products, and arrivals since the last purchase."""
+    from ..operators.products import win_back_list as run
+    seg = _seg(spark, root)
+    last = seg.aggregates.select("customer_id", F.to_date("last_purchase").alias("last_purchase"))
+    members = (seg.segmented.filter(F.col("segment") == segment).select("customer_id", "monetary")
+               .join(last, "customer_id"))
+    latest = seg.snapshot and (seg.snapshot - dt.timedelta(days=1)).date()
+    return run(seg.clean, members, tables.product_catalog(spark, root), latest)
+
+
+def repurchase_forecast(spark, root):
+    """Each customer's chance of buying within 30 days, beside what the feed then shows."""
+    from .feed_runs import repurchase_forecast as run
+    return run(spark, root)
+
+
 # --- saved results -------------------------------------------------------------------------
 
 def _results_root(spark, root):

@@ -257,6 +257,8 @@ def all_sql() -> dict[str, str]:
                                      SEGMENT_TRANSITIONS_SQL)
     from ..operators.metrics import (CLUSTER_INERTIA_SQL, DAVIES_BOULDIN_SQL, SEGMENT_POINTS_SQL,
                                      SILHOUETTE_EXACT_SQL)
+    from ..operators.products import (MATCH_RETURNS_TO_SALES_SQL, PRODUCTS_BOUGHT_TOGETHER_SQL,
+                                      WIN_BACK_LIST_SQL)
     from ..operators.rfm import RFM_OVER_CLEAN_SQL
     from ..streaming.feed_stream import (CLEAN_FEED_LINES_SQL, HISTORY_AND_FEED_LINES_SQL,
                                          STREAM_FEED_AUDIT_SQL, STREAM_MONTHLY_REVENUE_SQL)
@@ -285,6 +287,9 @@ def all_sql() -> dict[str, str]:
         "stream_segment_summary": SEGMENT_SUMMARY_SQL.format(segmented=union_segmented),
         "assign_segments_with_saved_thresholds": SAVED_THRESHOLD_SEGMENTS_SQL.format(
             customer_rfm=customers, union_rfm=union_rfm, clean_feed=clean_feed),
+        "match_returns_to_sales": MATCH_RETURNS_TO_SALES_SQL.format(clean=clean),
+        "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL.format(clean=clean),
+        "win_back_list": WIN_BACK_LIST_SQL.format(clean=clean, segmented=segmented),
         "scale_rfm_features": scaled,
         "cluster_inertia": CLUSTER_INERTIA_SQL.format(points=points),
         "silhouette_exact": SILHOUETTE_EXACT_SQL.format(points=points),

@@ -2,11 +2,16 @@
 
 Readers (the dashboard) never recompute from invoice lines. The customer table is
 partitioned by segment, so a one-segment read prunes to a single folder.
+
+Every run writes to a folder of its own and lists its tables there last. Readers take the
+latest run with such a list, so a run that fails leaves the results before it whole. Runs
+that have been replaced stay until someone deletes their folders.
 """
 
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +20,7 @@ from ..schema import RESULT_SCHEMAS
 from ..session import path_exists
 
 PARTITIONED = {"customers": "segment"}
+COMPLETE = "written_tables"
 
 
 class ResultStore:
@@ -30,7 +36,17 @@ class ResultStore:
         self.fmt = fmt
 
     def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
+        """Where the latest complete run has the table."""
+        return os.path.join(self.root, self._latest_run(), name)
+
+    def _latest_run(self) -> str:
+        if not path_exists(self.spark, self.root):
+            return "run-none"
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        runs = sorted((f.getPath().getName() for f in files.listStatus(path)), reverse=True)
+        return next((r for r in runs if r.startswith("run-")
+                     and path_exists(self.spark, f"{self.root}/{r}/{COMPLETE}/_SUCCESS")), "run-none")
 
     def write(self, tables: dict[str, DataFrame]) -> DataFrame:
         """Write every table (replacing earlier results); returns (table_name, row_count) as written.
@@ -38,21 +54,23 @@ class ResultStore:
         Row counts are observed while writing, so no table is read twice.
         """
         from pyspark.sql import Observation
-        counts = []
+        counts, run = [], f"{self.root}/run-{time.time_ns():020d}"
         for name, df in tables.items():
             schema = RESULT_SCHEMAS.get(name)
             if schema is not None:
                 df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
             seen = Observation(f"rows_{name}")
-            writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+            writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write
             if name in PARTITIONED:
                 writer = writer.partitionBy(PARTITIONED[name])
             if self.fmt == "json":
-                writer.option("ignoreNullFields", "false").json(self.path(name))
+                writer.option("ignoreNullFields", "false").json(f"{run}/{name}")
             else:
-                writer.parquet(self.path(name))
+                writer.parquet(f"{run}/{name}")
             counts.append((name, int(seen.get["rows"])))
-        return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
+        written = self.spark.createDataFrame(counts, "table_name string, row_count bigint")
+        written.coalesce(1).write.parquet(f"{run}/{COMPLETE}")
+        return written
 
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))

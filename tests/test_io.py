@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from basketlens.plans import jobs
 from basketlens.schema import LINES
@@ -79,3 +80,14 @@ def test_drilldown_from_saved_results(spark, data_root):
     assert jobs.segment_drilldown(spark, root, "no such segment").count() == 0
     written = {r.table_name: r.row_count for r in jobs.write_result_tables(spark, root).collect()}
     assert written["k_analysis"] == 7 and written["explained_variance"] == 3 and written["audit"] == 1
+
+
+def test_failed_run_leaves_earlier_results(spark, tmp_dir):
+    store = ResultStore(spark, tmp_dir)
+    store.write({"best_k": spark.createDataFrame([(3,)], "k int")})
+    broken = spark.range(1).select(F.raise_error(F.lit("stopped")).cast("int").alias("k"))
+    with pytest.raises(Exception, match="stopped"):
+        store.write({"best_k": spark.createDataFrame([(4,)], "k int"), "explained_variance": broken})
+    assert [r["k"] for r in ResultStore(spark, tmp_dir).read("best_k").collect()] == [3]
+    store.write({"best_k": spark.createDataFrame([(5,)], "k int")})
+    assert [r["k"] for r in store.read("best_k").collect()] == [5]
