@@ -18,7 +18,9 @@ null. Repeated rows are scored alike. An empty table gives no rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -31,7 +33,7 @@ FOLDS = 3
 MAX_LABELLED = 20_000
 MAX_WORDS = 4_000
 BEGINNINGS = (3, 4, 5)
-PARTITIONS = 8
+PARTITIONS = 4  # few enough that each step of a fit is one stage, without a tree of sums
 
 
 def _beginnings(words: Column, length: int) -> Column:
@@ -95,6 +97,13 @@ def _predict(model: LogisticRegressionModel, df: DataFrame, number: int) -> Data
     return scored.drop("features", "rawPrediction", "probability", "prediction")
 
 
+def _fit_all(regression: LogisticRegression, samples: list[DataFrame]) -> list[LogisticRegressionModel]:
+    """One model for each sample, fitted side by side, as a fit is a row of short jobs."""
+    fit = inheritable_thread_target(samples[0].sparkSession)(regression.fit)
+    with ThreadPool(len(samples)) as pool:
+        return pool.map(fit, samples)
+
+
 def fit_chain(labelled: DataFrame, labels: list[str], folds: int = FOLDS,
               max_labelled: int = MAX_LABELLED, max_words: int = MAX_WORDS, min_docs: int = 3,
               penalty: float = 0.0001) -> ToxicityChain:
@@ -116,12 +125,14 @@ def fit_chain(labelled: DataFrame, labels: list[str], folds: int = FOLDS,
         regression = LogisticRegression(labelCol=f"y{i}", regParam=penalty, maxIter=40,
                                         standardization=False, family="binomial")
         with_features = _features(train, i).cache()
-        models.append(regression.fit(with_features))
-        if i + 1 < len(labels):
-            unseen = [_predict(regression.fit(with_features.where(F.col("fold") != fold)),
-                               with_features.where(F.col("fold") == fold), i)
-                      for fold in present] if len(present) > 1 else [
-                          _predict(models[-1], with_features, i)]
+        chained = i + 1 < len(labels)
+        held_out = present if chained and len(present) > 1 else []
+        full, *partial = _fit_all(regression, [with_features] + [
+            with_features.where(F.col("fold") != fold) for fold in held_out])
+        models.append(full)
+        if chained:
+            unseen = [_predict(model, with_features.where(F.col("fold") == fold), i)
+                      for fold, model in zip(held_out, partial)] or [_predict(full, with_features, i)]
             following = unseen[0]
             for part in unseen[1:]:
                 following = following.unionByName(part)
