@@ -56,9 +56,8 @@ def score_toxicity(chain: toxicity.ToxicityChain, docs: DataFrame) -> DataFrame:
 
 def fit_toxicity(spark: SparkSession, root: str) -> toxicity.ToxicityChain:
     """The classifier chain learned from the labelled documents of the data folder."""
-    labels = read_table(spark, root, "labels").select("doc_id", *TOXIC_LABELS)
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return toxicity.fit_chain(docs.join(labels, "doc_id"), TOXIC_LABELS)
+    return toxicity.fit_chain(read_table(spark, root, "documents"), read_table(spark, root, "labels"),
+                              TOXIC_LABELS)
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:

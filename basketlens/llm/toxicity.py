@@ -104,15 +104,20 @@ def _fit_all(regression: LogisticRegression, samples: list[DataFrame]) -> list[L
         return pool.map(fit, samples)
 
 
-def fit_chain(labelled: DataFrame, labels: list[str], folds: int = FOLDS,
+def fit_chain(docs: DataFrame, marks: DataFrame, labels: list[str], folds: int = FOLDS,
               max_labelled: int = MAX_LABELLED, max_words: int = MAX_WORDS, min_docs: int = 3,
               penalty: float = 0.0001) -> ToxicityChain:
-    """Fit a chain on documents with ``doc_id``, ``text`` and a 0/1 column for each label."""
-    complete = labelled.dropna(subset=["doc_id", *labels])
+    """Fit a chain on documents with ``doc_id`` and ``text``, and their ``marks``: ``doc_id`` and
+    a 0/1 column for each label. The chosen marks go to the documents, so no text is shuffled
+    that is not learned from."""
+    known = (marks.select("doc_id", *labels).dropna().dropDuplicates()
+             .join(docs.select("doc_id"), "doc_id", "left_semi"))
     key = F.xxhash64(F.col("doc_id"), F.lit("labelled"))
-    chosen = complete.select("doc_id").distinct().orderBy(key, "doc_id").limit(max_labelled)
+    chosen = known.select("doc_id").distinct().orderBy(key, "doc_id").limit(max_labelled)
+    chosen_marks = known.join(F.broadcast(chosen), "doc_id", "left_semi")  # max_labelled ids at most
     sample = saved(_with_words(
-        complete.join(chosen, "doc_id", "left_semi"), F.pmod(key, F.lit(folds)).alias("fold"),
+        docs.select("doc_id", "text").join(F.broadcast(chosen_marks), "doc_id"),
+        F.pmod(key, F.lit(folds)).alias("fold"),
         *[F.col(x).cast("double").alias(f"y{i}") for i, x in enumerate(labels)])
         .repartition(PARTITIONS))
     words = _telling_words(sample, len(labels), max_words, min_docs)

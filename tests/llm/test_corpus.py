@@ -193,9 +193,9 @@ def test_toxic_words_are_found_in_unseen_documents(spark):
         junk = i % 7 == 0
         rows.append((i, " ".join(words) + " ###" * junk, int(not junk), int(toxic)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality long, toxic long")
-    chain = toxicity.fit_chain(docs.where("doc_id < 300"), ["quality", "toxic"])
+    chain = toxicity.fit_chain(docs, docs.where("doc_id < 300"), ["quality", "toxic"])
     unseen = chain.score(docs.where("doc_id >= 300")).collect()
     assert sum((r.scores.toxic > 0.4) != (r.toxic == 1) for r in unseen) <= 3
     assert chain.score(frame(spark, ["", "x"])).count() == 5
-    untrained = toxicity.fit_chain(docs.limit(0), ["toxic"])
+    untrained = toxicity.fit_chain(docs, docs.limit(0), ["toxic"])
     assert untrained.score(docs).where("scores.toxic is null").count() == 400
