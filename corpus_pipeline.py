@@ -5,7 +5,8 @@ documents, and returns a DataFrame; ``run`` writes each result as Parquet in the
 that all executors share and reads it again for the next stage, so a lost executor never
 reaches back beyond one stage. All stages but the last keep the columns of the documents.
 
-``spark-submit corpus_pipeline.py FOLDER OUTPUT`` runs them all and saves the sequences.
+``spark-submit corpus_pipeline.py FOLDER OUTPUT`` runs them all and saves the sequences,
+piece by piece with the token identifiers; ``packing.sequences`` joins the pieces.
 """
 
 from __future__ import annotations
@@ -47,8 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the documents with their places in training sequences."""
-    return packing.pack_documents(docs, jobs.tokenizer_path("word_bpe_49k.json"))
+    """The pieces of the documents, with their tokens and their places in training sequences."""
+    return packing.pack_documents(docs, jobs.tokenizer_path("word_bpe_49k.json"), keep_ids=True)
 
 
 STAGES = [

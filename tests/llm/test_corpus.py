@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from basketlens.llm import components, lines, mixing, packing, simhash, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, mix long"
@@ -57,6 +58,16 @@ def test_packing_holds_every_token_once(spark):
     assert packing.pack_documents(docs.limit(0), TOKENIZER).count() == 0
 
 
+def test_corpus_run_ends_with_the_tokens(spark):
+    from tokenizers import Tokenizer
+    texts = made_up(5)
+    _, last = corpus_pipeline.STAGES[-1]
+    whole = packing.sequences(last(spark, frame(spark, texts), "")).collect()
+    ids = np.frombuffer(b"".join(r.ids for r in whole), "<u4").tolist()
+    library = Tokenizer.from_file(TOKENIZER)
+    assert sorted(ids) == sorted([1] * 8 + [i for t in texts + [" \n\t"] for i in library.encode(t).ids])
+
+
 def test_packing_wastes_little():
     rng = random.Random(1)
     lengths = sorted((rng.randint(1, 300) for _ in range(5000)), reverse=True)
