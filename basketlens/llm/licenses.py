@@ -44,6 +44,11 @@ NOTICES = {
     "licensed under the apache license version 2.0 you may not use this file except in compliance "
     "with the license": "apache-2",
     "this work is licensed under the gnu general public license version": "gpl",
+    # all longer GPL notices hold one of these; whole, they would also match the Lesser GPL's
+    "gnu general public license": "gpl",
+    "the gnu gpl": "gpl",
+    "licensed under the gpl": "gpl",
+    "spdx license identifier gpl": "gpl",
     "redistribution and use in source and binary forms with or without modification are permitted "
     "provided that the following conditions are met": "bsd",
 }

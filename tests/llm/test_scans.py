@@ -69,6 +69,16 @@ def test_context_finds_unseen_identifiers(spark):
     assert identifiers.find_identifiers(frame(spark, []).limit(0)).count() == 0
 
 
+def test_gpl_notices_in_other_words(spark):
+    texts = ["Licensed under the GNU General Public License, version 3",
+             "you can redistribute it under the terms of the GNU General Public License as published by the FSF",
+             "SPDX-License-Identifier: GPL-3.0-or-later", "released under the GNU GPL v2",
+             "under the terms of the GNU Lesser General Public License as published by the FSF", "the general public"]
+    got = {r.doc_id: r for r in licenses.scan(frame(spark, texts)).collect()}
+    assert [got[i].labels for i in range(4, 10)] == ["gpl"] * 4 + [""] * 2
+    assert all(r.n_base == 0 for r in got.values())
+
+
 def test_license_phrases_and_notices(spark):
     rng = random.Random(4)
     pieces = ["Under the MIT License", "apache license, version 2.0", "CC BY-NC", "cc by", "nc", "license", "é", "\n"]
