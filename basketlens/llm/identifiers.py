@@ -1,12 +1,13 @@
 """Find personal data by its form, and more of it by the context that known data stands in.
 
-Emails, IP addresses, card and phone numbers of a known form are the seeds. Values that
-follow a label (a word with a colon, an equals or a number sign, as in ``tel: 555 0142``)
-are instances of that label's pattern. A pattern is trusted as far as the values found with it
-are known identifiers; a value is trusted as far as the patterns that it was found with
-are. The two are scored in turns over the graph of patterns and values of all documents.
-At last the values of trusted patterns are identifiers too, whatever their form, provided
-that they hold a digit or an at sign. Everything is built-in column functions.
+Emails, IP addresses, card and phone numbers of a known form are the seeds. The words before
+and after a seed are patterns (``call me at _``, ``tel: _``, ``_ is my number``), and all
+values that stand in the same words are instances of them. A value is a run of characters
+with a digit or an at sign.
+A pattern is trusted as far as the values found with it are known identifiers; a value is
+trusted as far as the patterns that it was found with are. The two are scored in turns over
+the graph of patterns and values of all documents. At last the values of trusted patterns
+are identifiers too, whatever their form. Everything is built-in column functions.
 
 Null and empty texts hold nothing. Repeated rows get equal results and count once in the
 scores, as every distinct value does. Extra columns are ignored. An empty table gives no
@@ -29,7 +30,11 @@ FORMS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-LABELLED = r"(?<!\p{L})(\p{L}{2,24}+\.?+ ?[:=#] ?[\"'(]?)([^\s\"'<>:=#]{5,64})"
+VALUE = (r"(?<![^\s\"'<>:=#])[^\s\"'<>:=#0-9@]*+[0-9@]"
+         r"(?:[^\s\"'<>:=#]|:(?=[0-9A-Fa-f:]))*+")
+WORD = r"[\p{L}\p{M}]++[:=#]?|0"  # 0 stands for another value, or an end of the text
+WORDS = (2, 3)  # a single word says too little, unless it is a label
+NEARBY = 80  # characters that are searched for these words
 ROUNDS = 3
 TRUSTED = 0.6
 SUPPORT = 3
@@ -56,10 +61,13 @@ def valid(kind: str, found: Column) -> Column:
 
 
 def located(text: Column, form: str) -> Column:
-    """The matches of a form as structs of ``start``, ``end`` (code points) and ``found``. Splitting
-    at the matches gives the gaps between them, and both together the places."""
-    parts = F.arrays_zip(F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("found"),
-                         F.split(text, form, -1).alias("gap"))
+    """The matches of a form as structs of ``start``, ``end`` (code points) and ``found``."""
+    return placed(F.regexp_extract_all(text, F.lit(form), F.lit(0)), F.split(text, form, -1))
+
+
+def placed(matches: Column, gaps: Column) -> Column:
+    """Matches with their places, which follow from the gaps between them."""
+    parts = F.arrays_zip(matches.alias("found"), gaps.alias("gap"))
     empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("all"))
 
     def add(state: Column, part: Column) -> Column:
@@ -80,15 +88,30 @@ def known_spans(text: Column) -> Column:
     return F.concat(*[of(i, kind) for i, kind in enumerate(KINDS)])
 
 
-def labelled_values(text: Column) -> Column:
-    """Values that follow a label: structs of ``start``, ``end``, ``pattern`` and ``value``."""
+def values_in_context(matches: Column, gaps: Column) -> Column:
+    """All values, from the matches of their form and the gaps between: structs of ``start``,
+    ``end``, ``value`` and the ``patterns`` that it stands in."""
+    parts = F.arrays_zip(placed(matches, gaps).alias("at"), gaps.alias("before"),
+                         F.slice(gaps, 2, F.size(gaps)).alias("after"))
+
+    def words(gap: Column) -> Column:
+        return F.regexp_extract_all(F.regexp_replace(F.lower(gap), r"[\s\"'.]++(?=[:=#])", ""), F.lit(WORD), F.lit(0))
+
     def of(x: Column) -> Column:
-        pattern = F.regexp_extract(x["found"], LABELLED, 1)
-        value = F.rtrim(F.regexp_extract(x["found"], LABELLED, 2), F.lit(".,;)"))
-        start = x["start"] + F.length(pattern)
-        return F.struct(start.alias("start"), (start + F.length(value)).alias("end"),
-                        F.lower(F.regexp_replace(pattern, " ", "")).alias("pattern"), value.alias("value"))
-    return F.transform(located(text, LABELLED), of)
+        whole = F.rtrim(x["at"]["found"], F.lit(".,;!?)"))
+        value = F.regexp_replace(whole, r"^\((?=[^)]*$)", "")
+        start = x["at"]["start"] + F.length(whole) - F.length(value)
+        before = words(F.right(F.concat(F.lit("0 "), x["before"]), F.lit(NEARBY)))
+        after = words(F.left(F.concat(x["after"], F.lit(" 0")), F.lit(NEARBY)))
+        label = F.element_at(before, -1)
+        patterns = [F.when(label.rlike("[:=#]$"), F.concat(label, F.lit(" _")))]
+        for n in WORDS:
+            patterns += [F.when(F.size(before) >= n, F.concat(F.array_join(F.slice(before, -n, n), " "), F.lit(" _"))),
+                         F.when(F.size(after) >= n, F.concat(F.lit("_ "), F.array_join(F.slice(after, 1, n), " ")))]
+        return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"),
+                        F.array_compact(F.array(*patterns)).alias("patterns"))
+
+    return F.transform(F.filter(parts, lambda x: x["at"].isNotNull()), of)
 
 
 def trusted_patterns(values: DataFrame, rounds: int = ROUNDS, support: int = SUPPORT) -> DataFrame:
@@ -118,18 +141,23 @@ def find_identifiers(docs: DataFrame, rounds: int = ROUNDS, trusted: float = TRU
     """``doc_id``, ``known`` (spans of a known form) and ``learned`` (those found by context that
     overlap no known one), both arrays of ``kind``, ``start`` and ``end``."""
     text = F.coalesce("text", F.lit(""))
-    marked = saved(docs.select("doc_id", F.xxhash64("text").alias("content"), known_spans(text).alias("known"),
-                               labelled_values(text).alias("values")))
+    held = F.when(text.rlike("[0-9@]"), text).otherwise("")  # a quick look spares most texts the search
+    cut = docs.select("doc_id", F.xxhash64("text").alias("content"), known_spans(text).alias("known"),
+                      F.regexp_extract_all(held, F.lit(VALUE), F.lit(0)).alias("matches"),
+                      F.split(held, VALUE, -1).alias("gaps"))
+    marked = saved(cut.select("doc_id", "content", "known",
+                              values_in_context(F.col("matches"), F.col("gaps")).alias("values")))
     inside = F.filter("known", lambda k: (k["start"] < F.col("v.end")) & (k["end"] > F.col("v.start")))
-    values = marked.where(F.size("values") > 0).select(
+    values = saved(marked.where(F.size("values") > 0).select(
         "doc_id", "content", "known", F.explode("values").alias("v")).select(
-        "doc_id", "content", "v.*", F.get(inside, F.lit(0))["kind"].alias("kind"))
-    values = saved(values)
-    patterns = saved(trusted_patterns(values.select("pattern", "value", "kind"), rounds, support).where(
-        F.col("trust") >= trusted).groupBy("pattern").agg(F.max_by("kind", "trust").alias("as_kind")))
-    learned = values.where(F.col("kind").isNull() & F.col("value").rlike("[0-9@]")).join(patterns, "pattern").groupBy(
-        F.col("doc_id").alias("id"), F.col("content").alias("its")).agg(F.array_sort(F.collect_set(
-            F.struct(F.col("as_kind").alias("kind"), "start", "end"))).alias("learned"))
+        "doc_id", "content", "v.start", "v.end", "v.value", F.get(inside, F.lit(0))["kind"].alias("kind"),
+        F.explode("v.patterns").alias("pattern")))
+    patterns = trusted_patterns(values.select("pattern", "value", "kind"), rounds, support).where(
+        F.col("trust") >= trusted).withColumnRenamed("kind", "as_kind")
+    learned = values.where("kind is null").join(patterns, "pattern").groupBy(
+        F.col("doc_id").alias("id"), F.col("content").alias("its"), "start", "end").agg(
+        F.max(F.struct("trust", "as_kind"))["as_kind"].alias("kind")).groupBy("id", "its").agg(
+        F.array_sort(F.collect_list(F.struct("kind", "start", "end"))).alias("learned"))
     nothing = F.array().cast("array<struct<kind:int,start:int,end:int>>")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("content") == F.col("its"))
     return marked.join(learned, same, "left").select("doc_id", "known", F.coalesce("learned", nothing).alias("learned"))

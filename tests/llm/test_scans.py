@@ -69,6 +69,22 @@ def test_context_finds_unseen_identifiers(spark):
     assert identifiers.find_identifiers(frame(spark, []).limit(0)).count() == 0
 
 
+def learned(spark, texts):
+    found = {r.doc_id: r.learned for r in identifiers.find_identifiers(frame(spark, texts)).collect()}
+    return {(identifiers.KINDS[s.kind], text[s.start:s.end]) for i, text in enumerate(texts, 4) for s in found[i]}
+
+
+def test_words_around_known_identifiers_find_others(spark):
+    # made-up contacts in running text
+    names = ["Ann", "Bo", "Cy", "Di", "Ed"]
+    texts = [f"{x} said: please call me at +1 (743) 555-382{i} tonight" for i, x in enumerate(names)]
+    texts += [f"{x} has left, so write to {x}@site{i}.example instead" for i, x in enumerate(names)]
+    texts += [f"{x}! 10.0.0.{i} is my address" for i, x in enumerate(names)]
+    texts += ["Flo asks you to call me at 555-0142, or never", "Gus may write to gus77(at)site.", "fe80::1 is my address",
+              "they ate 12 apples", "room 555 0199 is free"]
+    assert learned(spark, texts) == {("phone", "555-0142"), ("email", "gus77(at)site"), ("ip", "fe80::1")}
+
+
 def test_gpl_notices_in_other_words(spark):
     texts = ["Licensed under the GNU General Public License, version 3",
              "you can redistribute it under the terms of the GNU General Public License as published by the FSF",
