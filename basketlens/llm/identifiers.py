@@ -3,7 +3,7 @@
 Emails, IP addresses, card and phone numbers of a known form are the seeds. The words before
 and after a seed are patterns (``call me at _``, ``tel: _``, ``_ is my number``), and all
 values that stand in the same words are instances of them. A value is a run of characters
-with a digit or an at sign.
+with a digit or an at sign, or several groups of digits with spaces between (``555 0142``).
 A pattern is trusted as far as the values found with it are known identifiers; a value is
 trusted as far as the patterns that it was found with are. The two are scored in turns over
 the graph of patterns and values of all documents. At last the values of trusted patterns
@@ -30,8 +30,10 @@ FORMS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-VALUE = (r"(?<![^\s\"'<>:=#])[^\s\"'<>:=#0-9@]*+[0-9@]"
-         r"(?:[^\s\"'<>:=#]|:(?=[0-9A-Fa-f:]))*+")
+# a group of digits ends where no letter and no further part of a time, an address or a number follows
+GROUP = r"[0-9][0-9()./+-]*+(?![\p{L}@_]|[:,][0-9A-Fa-f:])"
+VALUE = (r"(?<![^\s\"'<>:=#])(?:[+(]*+" + GROUP + r"(?:\x20\(?+" + GROUP + r")*+"
+         r"|[^\s\"'<>:=#0-9@]*+[0-9@](?:[^\s\"'<>:=#]|:(?=[0-9A-Fa-f:]))*+)")
 WORD = r"[\p{L}\p{M}]++[:=#]?|0"  # 0 stands for another value, or an end of the text
 WORDS = (2, 3)  # a single word says too little, unless it is a label
 NEARBY = 80  # characters that are searched for these words

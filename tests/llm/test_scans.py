@@ -80,9 +80,18 @@ def test_words_around_known_identifiers_find_others(spark):
     texts = [f"{x} said: please call me at +1 (743) 555-382{i} tonight" for i, x in enumerate(names)]
     texts += [f"{x} has left, so write to {x}@site{i}.example instead" for i, x in enumerate(names)]
     texts += [f"{x}! 10.0.0.{i} is my address" for i, x in enumerate(names)]
-    texts += ["Flo asks you to call me at 555-0142, or never", "Gus may write to gus77(at)site.", "fe80::1 is my address",
+    texts += ["Flo asks you to call me at 555 0142, or never", "Gus may write to gus77(at)site.", "fe80::1 is my address",
               "they ate 12 apples", "room 555 0199 is free"]
-    assert learned(spark, texts) == {("phone", "555-0142"), ("email", "gus77(at)site"), ("ip", "fe80::1")}
+    assert learned(spark, texts) == {("phone", "555 0142"), ("email", "gus77(at)site"), ("ip", "fe80::1")}
+
+
+def test_labels_of_spaced_numbers_find_others(spark):
+    # made-up phone and card numbers
+    cards = ["4111 1111 1111 1111", "5555 5555 5555 4444", "4012 8888 8888 1881", "3782 822463 10005"]
+    texts = [f"phone: +1 (743) 555-382{i}" for i in range(4)] + [f"card: {x}" for x in cards]
+    long = "x7" * 50
+    texts += ["Phone: 555 0142.", "card: 4111 1111 1111 1112", f"card: {long}", "size: 555 0142"]
+    assert learned(spark, texts) == {("phone", "555 0142"), ("card", "4111 1111 1111 1112"), ("card", long)}
 
 
 def test_gpl_notices_in_other_words(spark):
