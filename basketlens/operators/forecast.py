@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,4 +44,8 @@ def repurchase_forecast(clean: DataFrame, latest, periods: int = PERIODS) -> Dat
     if past.isEmpty():
         return now.select("customer_id", F.lit(0.5).alias("buy_probability"))
     model = LogisticRegression(labelCol="bought", regParam=0.001, family="binomial").fit(past)
-    return model.transform(now).select("customer_id", vector_to_array("probability")[1].alias("buy_probability"))
+    # scored by its weights alone: the fitted object also holds the session, which tasks can't be sent
+    odds = F.lit(float(model.intercept))
+    for name, weight in zip(SIGNALS, model.coefficients):
+        odds = odds + F.col(name) * F.lit(float(weight))
+    return now.select("customer_id", (1 / (1 + F.exp(-odds))).alias("buy_probability"))

@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from basketlens.operators.forecast import repurchase_forecast
 from basketlens.operators.products import match_returns_to_sales, products_bought_together
 from basketlens.schema import LINE_COLUMNS
@@ -38,6 +41,8 @@ def test_regular_buyers_are_likelier_to_return(spark):
     rows = [line(f"S{c}-{d}", d, customer=c) for c in range(0, 40, 2) for d in range(0, 300, 10)]
     rows += [line(f"S{c}", 5 * c, customer=c) for c in range(1, 40, 2)]
     clean = spark.createDataFrame(rows, SCHEMA).select(*LINE_COLUMNS)
+    seen = Observation("rows")
+    clean.observe(seen, F.count(F.lit(1)).alias("rows")).collect()  # such a session can't be sent to tasks
     chance = {r[0]: r[1] for r in repurchase_forecast(clean, DAY + dt.timedelta(days=290)).collect()}
     assert len(chance) == 40
     assert min(chance[c] for c in range(0, 40, 2)) > 0.9 > 0.5 > max(chance[c] for c in range(1, 40, 2))
