@@ -10,9 +10,9 @@ stem shows itself in many endings. The vocabulary, those features that go most w
 of the labels, and the models are learned from at most ``max_labelled`` labelled
 documents, chosen by a hash of their id; every document is scored, over its whole text.
 
-Null and empty texts have no words and are scored by the models' intercepts. Unlabelled
-rows train nothing; without any labelled row nothing is toxic and the probabilities are
-null. Repeated rows are scored alike. An empty table gives no rows.
+Null and empty texts have no words and are scored by the models' intercepts. A row that
+lacks one label still trains the models of its others; one without any trains nothing. The
+probabilities are null for a label that no row has, and for those after it. Repeated rows are scored alike. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
 from .staging import saved
 
 FOLDS = 3
@@ -53,14 +54,16 @@ def _telling_words(sample: DataFrame, labels: int, most: int, min_docs: int) ->
     """The words whose documents differ most from the others in a label, by the chi-squared
     statistic; at most ``most``, an equal number for each label."""
     names = [f"y{i}" for i in range(labels)]
-    total = sample.agg(F.count("*").alias("n"), *[F.sum(y).alias(y) for y in names]).first()
-    words = saved(sample.select(*names, F.explode("words").alias("word")).groupBy("word").agg(
-        F.count("*").alias("n"), *[F.sum(y).alias(y) for y in names]).where(F.col("n") >= min_docs))
+    sums = [f(y).alias(name + y) for y in names for f, name in ((F.count, "n_"), (F.sum, ""))]
+    total = sample.agg(*sums).first()
+    words = saved(sample.select(*names, F.explode("words").alias("word")).groupBy("word").agg(*sums).where(
+        F.greatest(*[f"n_{y}" for y in names], F.lit(0)) >= min_docs))
     chosen: dict[str, None] = {}
     for y in names:
-        expected = F.col("n") * ((total[y] or 0.0) + 0.5) / (total["n"] + 1)
-        telling = (F.col(y) - expected) ** 2 / (expected * (total["n"] + 1 - F.col("n")))
-        best = words.orderBy(telling.desc(), "word").limit(most // labels)
+        rows = total[f"n_{y}"]  # a missing label says nothing about it
+        expected = F.col(f"n_{y}") * ((total[y] or 0.0) + 0.5) / (rows + 1)
+        telling = F.try_divide((F.coalesce(y, F.lit(0.0)) - expected) ** 2, expected * (rows + 1 - F.col(f"n_{y}")))
+        best = words.orderBy(telling.desc_nulls_last(), "word").limit(most // labels)
         chosen.update(dict.fromkeys(r["word"] for r in best.select("word").collect()))
     return list(chosen)
 
@@ -83,7 +86,8 @@ class ToxicityChain:
             scored = self.vocabulary.transform(_with_words(docs, row)).drop("words")
             for i, model in enumerate(self.models):
                 scored = _predict(model, _features(scored, i), i)
-            probabilities = [F.col(f"p{i}").alias(x) for i, x in enumerate(self.labels)]
+            probabilities = [(F.col(f"p{i}") if i < len(self.models) else F.lit(None).cast("double")).alias(x)
+                             for i, x in enumerate(self.labels)]
         return scored.select("row.*", F.struct(*probabilities).alias(into))
 
 
@@ -98,10 +102,19 @@ def _predict(model: LogisticRegressionModel, df: DataFrame, number: int) -> Data
 
 
 def _fit_all(regression: LogisticRegression, samples: list[DataFrame]) -> list[LogisticRegressionModel]:
-    """One model for each sample, fitted side by side, as a fit is a row of short jobs."""
-    fit = inheritable_thread_target(samples[0].sparkSession)(regression.fit)
+    """One model for each sample, fitted side by side, as a fit is a row of short jobs.
+
+    A fitted model keeps a summary with the session in it, which tasks can't be sent; the
+    same model saved and loaded has none."""
+    spark = samples[0].sparkSession
+
+    def fit(sample: DataFrame) -> LogisticRegressionModel:
+        path = scratch_path(spark, "classifier")
+        regression.fit(sample).save(path)
+        return LogisticRegressionModel.load(path)
+
     with ThreadPool(len(samples)) as pool:
-        return pool.map(fit, samples)
+        return pool.map(inheritable_thread_target(spark)(fit), samples)
 
 
 def fit_chain(docs: DataFrame, marks: DataFrame, labels: list[str], folds: int = FOLDS,
@@ -110,7 +123,7 @@ def fit_chain(docs: DataFrame, marks: DataFrame, labels: list[str], folds: int =
     """Fit a chain on documents with ``doc_id`` and ``text``, and their ``marks``: ``doc_id`` and
     a 0/1 column for each label. The chosen marks go to the documents, so no text is shuffled
     that is not learned from."""
-    known = (marks.select("doc_id", *labels).dropna().dropDuplicates()
+    known = (marks.select("doc_id", *labels).dropna("all", subset=labels).dropDuplicates()
              .join(docs.select("doc_id"), "doc_id", "left_semi"))
     key = F.xxhash64(F.col("doc_id"), F.lit("labelled"))
     chosen = known.select("doc_id").distinct().orderBy(key, "doc_id").limit(max_labelled)
@@ -125,15 +138,17 @@ def fit_chain(docs: DataFrame, marks: DataFrame, labels: list[str], folds: int =
         return ToxicityChain(labels, None, [])
     vocabulary = CountVectorizerModel.from_vocabulary(words, "words", "present").setBinary(True)
     train, models = vocabulary.transform(sample).drop("words").cache(), []
-    present = [r["fold"] for r in train.select("fold").distinct().collect()]
     for i in range(len(labels)):
         regression = LogisticRegression(labelCol=f"y{i}", regParam=penalty, maxIter=40,
                                         standardization=False, family="binomial")
         with_features = _features(train, i).cache()
         chained = i + 1 < len(labels)
-        held_out = present if chained and len(present) > 1 else []
-        full, *partial = _fit_all(regression, [with_features] + [
-            with_features.where(F.col("fold") != fold) for fold in held_out])
+        marked = with_features.where(F.col(f"y{i}").isNotNull())
+        present = [r["fold"] for r in marked.select("fold").distinct().collect()]
+        if not present:
+            break
+        held_out = range(folds) if chained and len(present) > 1 else []
+        full, *partial = _fit_all(regression, [marked] + [marked.where(F.col("fold") != fold) for fold in held_out])
         models.append(full)
         if chained:
             unseen = [_predict(model, with_features.where(F.col("fold") == fold), i)

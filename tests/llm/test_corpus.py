@@ -8,6 +8,8 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from basketlens.llm import components, lines, mixing, packing, simhash, toxicity
@@ -204,9 +206,15 @@ def test_toxic_words_are_found_in_unseen_documents(spark):
         junk = i % 7 == 0
         rows.append((i, " ".join(words) + " ###" * junk, int(not junk), int(toxic)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality long, toxic long")
-    chain = toxicity.fit_chain(docs, docs.where("doc_id < 300"), ["quality", "toxic"])
+    seen = Observation("rows")
+    docs.observe(seen, F.count(F.lit(1)).alias("rows")).collect()  # such a session can't be sent to tasks
+    # every toxic document lacks the other label
+    marks = docs.where("doc_id < 300").withColumn("quality", F.when(F.col("toxic") == 0, F.col("quality")))
+    chain = toxicity.fit_chain(docs, marks, ["quality", "toxic"])
     unseen = chain.score(docs.where("doc_id >= 300")).collect()
     assert sum((r.scores.toxic > 0.4) != (r.toxic == 1) for r in unseen) <= 3
+    half = toxicity.fit_chain(docs, marks.withColumn("toxic", F.lit(None).cast("long")), ["quality", "toxic"])
+    assert half.score(docs).where("scores.quality is null or scores.toxic is not null").count() == 0
     assert chain.score(frame(spark, ["", "x"])).count() == 5
     untrained = toxicity.fit_chain(docs, docs.limit(0), ["toxic"])
     assert untrained.score(docs).where("scores.toxic is null").count() == 400
