@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import (identifiers, licenses, lines, merges, mixing, neighbours, packing, simhash, topk,
-               toxicity)
-from .vectors import usable
+               toxicity, whitening)
+from .vectors import finite, usable
 
 TOXIC_LABELS = ["quality", "toxic"]
 TOXIC_FROM = 0.4
@@ -87,6 +87,21 @@ def near_vectors(spark: SparkSession, root: str) -> DataFrame:
     return neighbours.near_vectors(rows.where("id % 20 = 0"), rows, k=20)
 
 
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector on the eight leading components of all, with components in 1024ths from 100,000."""
+    rows = read_table(spark, root, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    rows = rows.where(finite(F.col("vector"))).withColumn(
+        "vector", F.transform("vector", lambda x: F.floor(x * 1024).cast("double") + 100000))
+    fitted = whitening.fit_whitening(rows, components=8)
+    total = F.array(*[F.lit(int(x)) for x in fitted.total]).cast("array<long>")
+    apart = F.zip_with(whitening.filled(F.col("vector"), len(fitted.total)).cast("array<long>"), total,
+                       lambda x, s: x * fitted.count - s)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda whole, x: F.try_add(whole, F.try_multiply(x, x)))
+    return whitening.whitened_components(rows.withColumn("deviation", deviation), fitted).select(
+        "vec_id", "component", F.lit(fitted.count).cast("long").alias("n"), "deviation", "whitened", "explained",
+        F.lit(fitted.identity_error).alias("identity_error"))
+
+
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
     """The licenses that every document names or quotes."""
     return licenses.scan(read_table(spark, root, "documents").select("doc_id", "text"))

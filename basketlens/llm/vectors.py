@@ -21,13 +21,18 @@ QUERY_BLOCK = 1024
 Block = tuple[np.ndarray, np.ndarray]
 
 
+def finite(vector: Column) -> Column:
+    """Whether a vector is neither null nor empty and holds only finite numbers."""
+    bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return F.coalesce((F.size(vector) > 0) & ~bad, F.lit(False))
+
+
 def usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """``id`` and ``vector`` (doubles) of the rows that have an id and whose vector is neither
     null nor empty and holds only finite numbers."""
     rows = table.select(F.col(id_column).cast("long").alias("id"),
                         F.col(vector_column).cast("array<double>").alias("vector"))
-    bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return rows.where(F.col("id").isNotNull() & (F.size("vector") > 0) & ~bad)
+    return rows.where(F.col("id").isNotNull() & finite(F.col("vector")))
 
 
 def blocks(rows: DataFrame, block: Column, prepare: Callable[[Block], Block] | None = None) -> DataFrame:
