@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import (identifiers, licenses, lines, merges, mixing, neighbours, packing, simhash, topk,
+from . import (identifiers, leaks, licenses, lines, merges, mixing, neighbours, packing, simhash, topk,
                toxicity, whitening)
 from .vectors import finite, usable
 
@@ -87,6 +87,16 @@ def near_vectors(spark: SparkSession, root: str) -> DataFrame:
     return neighbours.near_vectors(rows.where("id % 20 = 0"), rows, k=20)
 
 
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document stand in passages of benchmark items, and in which."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = leaks.find_leaks(docs, read_table(spark, root, "benchmark"), window=10)
+    return found.select("doc_id", F.col("leaks.words").alias("n_words"), F.col("leaks.hit").alias("n_hit"),
+                        F.size("leaks.items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("leaks.items", ","), 256).alias("items_sha256"),
+                        (F.col("leaks.hit") > 0).alias("contaminated"))
+
+
 def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every vector on the eight leading components of all, with components in 1024ths from 100,000."""
     rows = read_table(spark, root, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
