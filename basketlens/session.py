@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # each Python task over a TCP port waits some 40 ms for a delayed acknowledgement
+    "spark.python.unix.domain.socket.enabled": "true",
     # reports share many plan shapes; a larger cache of generated classes avoids recompiling them
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
