@@ -2,8 +2,7 @@
 
 Centres are model-sized (k x d numbers), so they live on the Spark driver and
 enter the plan as literals. Each Lloyd step is one distributed pass: every task
-assigns its rows to the nearest centre and emits only per-cluster partial sums,
-which Spark combines in a small aggregate.
+assigns its rows to the nearest centre and sends back one small row of per-cluster sums.
 
 ``fit_kmeans_models`` advances MANY models at once, keyed by (k, restart): one
 pass per step serves a whole sweep over k and all restarts. Seeding is k-means++
@@ -15,14 +14,14 @@ objective); an emptied cluster is moved to the point farthest from its centre.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..session import ship_package
 
@@ -106,95 +105,84 @@ def _uniform_keys(seed: int, model_ids: np.ndarray, step: int, keys: np.ndarray)
     return ((x >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
 
 
-_SEED_SCHEMA = T.StructType([
-    T.StructField("model", T.IntegerType()), T.StructField("score", T.DoubleType()),
-    T.StructField("point", T.ArrayType(T.DoubleType()))])
+ROWS_PER_TASK = 4_096, 200_000  # fewer aren't worth a task of their own; more are split up
+MAX_TASKS = 1024  # each sends one small row to the Spark driver in every pass
 
-_STEP_SCHEMA = T.StructType([
-    T.StructField("model", T.IntegerType()), T.StructField("cluster", T.IntegerType()),
-    T.StructField("n", T.LongType()), T.StructField("sums", T.ArrayType(T.DoubleType())),
-    T.StructField("cost", T.DoubleType()), T.StructField("far_d", T.DoubleType()),
-    T.StructField("far_point", T.ArrayType(T.DoubleType()))])
 
+def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest centre of each point (the first on ties) and its squared distance. ``points`` has a
+    row for each dimension: whole columns at a time are several times faster than short rows."""
+    label, least = np.zeros(points.shape[1], np.intp), None
+    for c, centre in enumerate(centres):
+        square = sum((x - y) ** 2 for x, y in zip(points, centre))
+        if least is None:
+            least = square
+        else:
+            label[square < least] = c
+            np.minimum(least, square, out=least)
+    return label, least
 
-def _min_sq_dist(X: np.ndarray, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Nearest centre (first on ties) and its squared distance, one dimension at a time."""
-    d = None
-    for j in range(X.shape[1]):
-        t = X[:, j][:, None] - C[None, :, j]
-        t *= t
-        d = t if d is None else d + t
-    lab = d.argmin(axis=1)
-    return lab, d[np.arange(len(X)), lab]
 
+def _in_blocks(base: DataFrame, key: str, cols: list[str], parts: int) -> DataFrame:
+    """Keys and points of the customers as raw bytes, an Arrow batch to a row."""
+    def pack(batches):
+        for batch in batches:
+            if batch.num_rows:
+                keys, *points = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+                yield pa.RecordBatch.from_arrays([pa.array([keys.tobytes()]), pa.array([np.array(points).tobytes()])],
+                                                 ["keys", "points"])
 
-def _seed_step_fn(cols, key, seed, step, model_ids, chosen):
-    """Per task: for each model still seeding, the row with the best D^2-weighted key."""
-    def run(batches):
-        best = {m: (np.inf, None) for m in model_ids}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            X = pdf[cols].to_numpy(dtype=np.float64)
-            keys = pdf[key].to_numpy().astype(np.int64)
-            u = _uniform_keys(seed, np.asarray(model_ids), step, keys)
-            for i, m in enumerate(model_ids):
-                C = chosen.get(m)
-                w = np.ones(len(X)) if C is None else _min_sq_dist(X, C)[1]
-                with np.errstate(divide="ignore"):
-                    score = np.where(w > 0, -np.log(u[i]) / w, np.inf)
-                j = int(np.argmin(score))
-                if best[m][1] is None or score[j] < best[m][0]:
-                    best[m] = (float(score[j]), X[j].tolist())
-        rows = [(int(m), s, p) for m, (s, p) in best.items() if p is not None]
-        yield pd.DataFrame(rows, columns=["model", "score", "point"])
-    return run
-
-
-def _lloyd_step_fn(cols, centres):
-    """Per task: per (model, cluster) counts, coordinate sums, cost and the farthest row."""
+    typed = base.select(F.col(key).cast("long"), *[F.col(c).cast("double") for c in cols])
+    return typed.repartition(parts).mapInArrow(pack, "keys binary, points binary")
+
+
+def _each_task(blocks: DataFrame, measure, combine) -> np.ndarray:
+    """``measure(keys, points)`` of all blocks, an array of numbers, combined within and across tasks."""
     def run(batches):
-        acc = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            X = pdf[cols].to_numpy(dtype=np.float64)
-            for m, C in centres.items():
-                lab, d = _min_sq_dist(X, C)
-                k = len(C)
-                n = np.bincount(lab, minlength=k)
-                sums = np.stack([np.bincount(lab, weights=X[:, j], minlength=k) for j in range(X.shape[1])], 1)
-                far = int(np.argmax(d))
-                prev = acc.get(m)
-                if prev is None:
-                    acc[m] = [n, sums, float(d.sum()), float(d[far]), X[far].tolist()]
-                else:
-                    prev[0] = prev[0] + n
-                    prev[1] = prev[1] + sums
-                    prev[2] += float(d.sum())
-                    if d[far] > prev[3]:
-                        prev[3], prev[4] = float(d[far]), X[far].tolist()
-        rows = []
-        for m, (n, sums, cost, far_d, far_p) in acc.items():
-            for c in range(len(n)):
-                rows.append((int(m), c, int(n[c]), sums[c].tolist(), cost if c == 0 else 0.0,
-                             far_d if c == 0 else None, far_p if c == 0 else None))
-        yield pd.DataFrame(rows, columns=[f.name for f in _STEP_SCHEMA.fields])
-    return run
-
-
-ROWS_PER_TASK = 200_000
-
-
-def _partition_count(spark, n: int, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(min(max(1, -(-n // ROWS_PER_TASK)), spark.sparkContext.defaultParallelism))
-
-
-def _combine(partials: DataFrame, keys: list[str], aggs: list) -> list:
-    """Combine the tasks' partial rows to one per model and cluster."""
-    return partials.groupBy(*keys).agg(*aggs).collect()
+        total = None
+        for batch in batches:
+            for row in zip(*batch.columns):
+                keys, points = (np.frombuffer(x.as_buffer(), t) for x, t in zip(row, (np.int64, np.float64)))
+                part = measure(keys, points.reshape(-1, len(keys)))
+                total = part if total is None else combine(total, part)
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["part"])
+
+    parts = [np.frombuffer(r["part"]) for r in blocks.mapInArrow(run, "part binary").collect()]
+    return functools.reduce(combine, parts)
+
+
+def _seed_scores(keys, points, seed: int, step: int, models: list[int], chosen: dict) -> np.ndarray:
+    """For each model, the customer with the best D^2-weighted draw: its score and its point."""
+    best = []
+    for u, m in zip(_uniform_keys(seed, np.asarray(models), step, keys), models):
+        w = np.ones(len(u)) if m not in chosen else _nearest(points, chosen[m])[1]
+        with np.errstate(divide="ignore"):
+            score = np.where(w > 0, -np.log(u) / w, np.inf)
+        j = int(np.argmin(score))
+        best.append([score[j], *points[:, j]])
+    return np.array(best).ravel()
+
+
+def _lloyd_sums(points, centres: np.ndarray) -> np.ndarray:
+    """Cost, members of each centre and sums of their coordinates."""
+    label, square = _nearest(points, centres)
+    return np.concatenate([[square.sum()], np.bincount(label, minlength=len(centres)),
+                           *[np.bincount(label, x, minlength=len(centres)) for x in points]])
+
+
+def _farthest(points, models: list[np.ndarray]) -> np.ndarray:
+    """For each model, the customer farthest from its centre: minus its distance, and its point."""
+    squares = [_nearest(points, centres)[1] for centres in models]
+    return np.array([[-x.max(), *points[:, x.argmax()]] for x in squares]).ravel()
+
+
+def _smallest(width: int):
+    """Combines rows of a score and a point, keeping the smaller score."""
+    def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        a, b = a.reshape(-1, width + 1), b.reshape(-1, width + 1)
+        return np.where(b[:, :1] < a[:, :1], b, a).ravel()
+    return combine
 
 
 def fit_kmeans_models(feat: DataFrame, cols: list[str], ks, restarts: int = 10, seed: int = 42,
@@ -205,72 +193,49 @@ def fit_kmeans_models(feat: DataFrame, cols: list[str], ks, restarts: int = 10,
     Returns {k: [model per restart]}; every model is a local optimum unless it hit
     ``max_iter``. Customers with a null feature are ignored.
     """
-    spark = feat.sparkSession
+    spark, width = feat.sparkSession, len(cols)
     ship_package(spark)
     base = feat.select(key, *cols).dropna()
     n = n_rows if n_rows is not None else base.count()
-    parts = _partition_count(spark, n, partitions)
-    data = base.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     specs = [(k, r) for k in ks for r in range(restarts) if k <= n]
-    model_ids = list(range(len(specs)))
-    k_of = {m: specs[m][0] for m in model_ids}
-    chosen: dict[int, np.ndarray] = {}
-    for step in range(max((k for k, _ in specs), default=0)):
-        active = [m for m in model_ids if k_of[m] > step]
-        partials = data.mapInPandas(_seed_step_fn(cols, key, seed, step, active, dict(chosen)), _SEED_SCHEMA)
-        rows = _combine(partials, ["model"],
-                        [F.min("score").alias("score"), F.min_by("point", "score").alias("point")])
-        best: dict[int, tuple] = {}
-        for r in rows:
-            if r["model"] not in best or r["score"] < best[r["model"]][0]:
-                best[r["model"]] = (r["score"], r["point"])
-        for m, (_, point) in best.items():
-            p = np.asarray(point, dtype=np.float64)[None, :]
-            chosen[m] = p if m not in chosen else np.vstack([chosen[m], p])
-    centres = {m: chosen[m] for m in model_ids}
-    cost = {m: np.inf for m in model_ids}
-    iters = {m: 0 for m in model_ids}
-    live = set(model_ids)
+    if not specs:
+        return {}
+    cores = spark.sparkContext.defaultParallelism
+    fewest, most = (-(-n // rows) for rows in reversed(ROWS_PER_TASK))
+    parts = partitions or min(MAX_TASKS, max(fewest, min(most, cores)))
+    data = _in_blocks(base, key, cols, parts).persist(StorageLevel.MEMORY_AND_DISK)
+    centres: dict[int, np.ndarray] = {}
+    for step in range(max(k for k, _ in specs)):
+        active = [m for m, (k, _) in enumerate(specs) if k > step]
+        known = dict(centres)
+        best = _each_task(data, lambda keys, x: _seed_scores(keys, x, seed, step, active, known), _smallest(width))
+        for m, point in zip(active, best.reshape(-1, width + 1)[:, 1:]):
+            centres[m] = np.vstack([centres[m], point]) if m in centres else point[None, :]
+    cost, iters, live = {}, dict.fromkeys(centres, 0), sorted(centres)
     while live:
-        partials = data.mapInPandas(_lloyd_step_fn(cols, {m: centres[m] for m in live}), _STEP_SCHEMA)
-        step_rows = _combine(partials, ["model", "cluster"], [
-            F.sum("n").alias("n"),
-            F.array(*[F.sum(F.col("sums")[j]) for j in range(len(cols))]).alias("sums"),
-            F.sum("cost").alias("cost"),
-            F.max("far_d").alias("far_d"),
-            F.max_by("far_point", "far_d").alias("far_point")])
-        by_model: dict[int, dict] = {}
-        for r in step_rows:
-            st = by_model.setdefault(r["model"], {"n": {}, "sums": {}, "cost": 0.0, "far": (-1.0, None)})
-            c = r["cluster"]
-            st["n"][c] = st["n"].get(c, 0) + r["n"]
-            st["sums"][c] = st["sums"].get(c, 0.0) + np.asarray(r["sums"], dtype=np.float64)
-            st["cost"] += r["cost"] or 0.0
-            if r["far_point"] is not None and r["far_d"] > st["far"][0]:
-                st["far"] = (r["far_d"], np.asarray(r["far_point"], dtype=np.float64))
-        for m, st in by_model.items():
-            C = centres[m]
-            new = C.copy()
-            far = st["far"][1]
-            total = st["cost"]
-            for c in range(len(C)):
-                if st["n"].get(c, 0) > 0:
-                    new[c] = st["sums"][c] / st["n"][c]
-                elif far is not None:
-                    new[c] = far
-            cost[m] = total
+        now = [centres[m] for m in live]
+        sums = _each_task(data, lambda _, x: np.concatenate([_lloyd_sums(x, C) for C in now]), np.add)
+        ends = np.cumsum([1 + len(C) * (1 + width) for C in now])[:-1]
+        found = [(x[0], *np.split(x[1:].reshape(1 + width, -1), [1])) for x in np.split(sums, ends)]
+        emptied = [i for i, (_, members, _) in enumerate(found) if not members.all()]
+        far = {}
+        if emptied:
+            lost = [now[i] for i in emptied]
+            points = _each_task(data, lambda _, x: _farthest(x, lost), _smallest(width))
+            far = dict(zip(emptied, points.reshape(-1, width + 1)[:, 1:]))
+        still = []
+        for i, (m, C, (cost[m], members, totals)) in enumerate(zip(live, now, found)):
+            new = np.where(members > 0, totals / np.maximum(members, 1), far.get(i, C[0])[:, None]).T
             iters[m] += 1
-            shift = float(((new - C) ** 2).sum())
             centres[m] = new
-            if shift <= tol * max(1.0, float((C ** 2).sum())) or iters[m] >= max_iter:
-                live.discard(m)
+            if ((new - C) ** 2).sum() > tol * max(1.0, float((C ** 2).sum())) and iters[m] < max_iter:
+                still.append(m)
+        live = still
     data.unpersist()
     out: dict[int, list[KMeansModel]] = {}
-    for m in model_ids:
-        k, r = specs[m]
-        C = centres[m]
-        order = np.lexsort(C.T[::-1])
-        out.setdefault(k, []).append(KMeansModel(k, r, C[order], cost[m], iters[m]))
+    for m, (k, r) in enumerate(specs):
+        order = np.lexsort(centres[m].T[::-1])
+        out.setdefault(k, []).append(KMeansModel(k, r, centres[m][order], float(cost[m]), iters[m]))
     return out
 
 
