@@ -4,13 +4,12 @@ Inertia and Davies-Bouldin need only per-label centroids (a small aggregate) and
 one pass computing each row's distance to its label's centroid.
 
 The silhouette needs, for each scored row, the mean Euclidean distance to every
-label's members, which has no sufficient statistics. It is computed without
-materialising pairs: the scored rows (at most ``sample_size`` of them, a bounded
-matrix) are shipped to every task, each task streams its share of ALL rows and
-accumulates per (scored row, label) distance sums in NumPy, and Spark sums those
-partial matrices. Several labellings (e.g. every k of a sweep) share one pass.
-When all rows are scored in chunks of ``sample_size``, the result is the exact
-silhouette; its cost is inherently quadratic in the number of rows.
+label's members, which has no sufficient statistics. The rows are cut into blocks, and
+every pair of blocks has a key of its own, so that the pairs spread over all tasks. A task
+takes the distances between two blocks in NumPy and keeps only their sums per row and
+label; Spark adds these up per row. Several labellings (e.g. every k of a sweep) share the
+distances. The exact silhouette scores all rows and is quadratic in their number by its
+definition; the sampled one pairs the blocks of a sample with all others.
 """
 
 from __future__ import annotations
@@ -18,17 +17,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.hashing import sample_order
 from ..session import ship_package
 
 DEFAULT_SAMPLE = 20_000
-# Scored rows per pass of the exact silhouette: bounds the per-task matrices
-# (scored rows x labels, and scored rows x a block of 256 streamed rows).
-EXACT_CHUNK = 32_768
 
 
 def label_codes(df: DataFrame, label: str, code: str = "_code") -> tuple[DataFrame, list]:
@@ -133,67 +129,88 @@ def davies_bouldin(df: DataFrame, cols: list[str], label: str) -> DataFrame:
 
 # --- silhouette ------------------------------------------------------------------------------
 
-SLICE_ROWS = 256
-
-
-def _partial_sums_fn(cols, label_cols, offsets, total_slots, scored, block=256):
-    """Per task: distance sums from every scored row to this task's rows, per (labelling, label).
-
-    The S x total_slots matrix is emitted in slices of SLICE_ROWS scored rows, one
-    binary row per slice, so the shuffle carries a few large rows per task.
-    """
-    def run(batches):
-        acc = np.zeros((scored.shape[0], total_slots))
-        s2 = (scored * scored).sum(axis=1)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            X = pdf[cols].to_numpy(dtype=np.float64)
-            slots = pdf[label_cols].to_numpy(dtype=np.int64) + offsets[None, :]
-            for start in range(0, len(X), block):
-                xb = X[start:start + block]
-                d = s2[:, None] + (xb * xb).sum(axis=1)[None, :] - 2.0 * (scored @ xb.T)
-                np.maximum(d, 0.0, out=d)
-                np.sqrt(d, out=d)
-                H = np.zeros((len(xb), total_slots))
-                rows = np.repeat(np.arange(len(xb)), slots.shape[1])
-                H[rows, slots[start:start + block].ravel()] = 1.0
-                acc += d @ H
-        n_slices = -(-scored.shape[0] // SLICE_ROWS)
-        yield pd.DataFrame({
-            "slice": np.arange(n_slices, dtype=np.int32),
-            "blob": [acc[i * SLICE_ROWS:(i + 1) * SLICE_ROWS].tobytes() for i in range(n_slices)]})
+BLOCK_ROWS = 8192   # customers in a block; the distances of two blocks are taken by one task
+SLICE_ROWS = 256    # of these, so many are compared with the other block at a time
+
+
+def _blocks(points: DataFrame, cols: list[str], slots: list[Column], number: Column) -> DataFrame:
+    """One row for each value of ``number``: its ``block``, and the points and the label slots of
+    its rows as raw bytes."""
+    def pack(key: tuple, group: pa.Table) -> pa.Table:
+        x, own = (np.array([group.column(c).to_numpy() for c in names]) for names in (cols, names_of_slots))
+        return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "points": [x.tobytes()],
+                         "slots": [own.astype(np.int64).tobytes()]})
+
+    names_of_slots = [f"_slot{j}" for j in range(len(slots))]
+    typed = points.select(*[F.col(c).cast("double").alias(c) for c in cols],
+                          *[s.cast("long").alias(n) for s, n in zip(slots, names_of_slots)], number.alias("_block"))
+    return typed.groupBy("_block").applyInArrow(pack, "block int, points binary, slots binary")
+
+
+def _distance_sums(a: tuple, b: tuple, total_slots: int, both: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the distances from each row of ``a`` to the rows of ``b`` by label slot, and the
+    same the other way round if ``both`` is set."""
+    def marks(slots: np.ndarray) -> np.ndarray:
+        out = np.zeros((slots.shape[1], total_slots))
+        out[np.arange(slots.shape[1]), slots] = 1.0
+        return out
+
+    (x, own), (y, other) = a, b
+    to_b, to_a = np.empty((x.shape[1], total_slots)), np.zeros((y.shape[1], total_slots))
+    marks_a, marks_b = marks(own), marks(other)
+    for at in range(0, x.shape[1], SLICE_ROWS):
+        rows = slice(at, at + SLICE_ROWS)
+        distance = np.sqrt(sum(np.square(np.subtract.outer(p[rows], q)) for p, q in zip(x, y)))
+        to_b[rows] = distance @ marks_b
+        if both:
+            to_a += distance.T @ marks_a[rows]
+    return to_b, to_a
+
+
+def _pair_fn(width: int, labellings: int, total_slots: int, symmetric: bool, blocks: int):
+    """For one pair of blocks: partial distance sums in slices of rows, with their label slots.
+    Pair ``i * blocks + j`` has the blocks i and j; one without any rows has no partner to meet."""
+    def unpack(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        return (np.frombuffer(row["points"]).reshape(width, -1),
+                np.frombuffer(row["slots"], np.int64).reshape(labellings, -1))
+
+    schema = pa.schema([("block", pa.int32()), ("slice", pa.int32()), ("sums", pa.binary()), ("slots", pa.binary())])
+
+    def run(key: tuple, group: pa.Table) -> pa.Table:
+        i, j = divmod(key[0].as_py(), blocks)
+        itself = symmetric and i == j
+        if group.num_rows == 1 and not itself:
+            return schema.empty_table()
+        first, last = (group.sort_by("side").to_pylist()[i] for i in (0, -1))
+        a, b = unpack(first), unpack(last)
+        both = symmetric and not itself
+        sums, out = _distance_sums(a, b, total_slots, both), []
+        for row, (_, own), part in zip((first, last), (a, b), sums[:1 + both]):
+            for at in range(0, len(part), SLICE_ROWS):
+                rows = slice(at, at + SLICE_ROWS)
+                out.append((row["block"], at // SLICE_ROWS, np.ascontiguousarray(part[rows]).tobytes(),
+                            own[:, rows].tobytes()))
+        return pa.table(dict(zip(schema.names, map(list, zip(*out)))), schema=schema)
     return run
 
 
-def _slice_silhouette_fn(total_slots, scored_labels, offsets, counts_by_labelling):
-    """Per slice of scored rows: add the tasks' partial sums, then score each row under each labelling."""
-    def run(pdf):
-        sl = int(pdf["slice"].iloc[0])
-        sums = None
-        for blob in pdf["blob"]:
-            part = np.frombuffer(blob, dtype=np.float64).reshape(-1, total_slots)
-            sums = part.copy() if sums is None else sums + part
-        idx = np.arange(sl * SLICE_ROWS, sl * SLICE_ROWS + len(sums))
-        js, totals, ns = [], [], []
-        for j, counts in enumerate(counts_by_labelling):
-            seg = sums[:, offsets[j]:offsets[j] + len(counts)]
-            own = scored_labels[idx, j]
-            n_own = counts[own]
-            rows = np.arange(len(idx))
-            with np.errstate(divide="ignore", invalid="ignore"):
-                a = seg[rows, own] / (n_own - 1)
-                means = np.where(counts[None, :] > 0, seg / counts[None, :], np.inf)
-            means[rows, own] = np.inf
-            b = means.min(axis=1)
-            top = np.maximum(a, b)
+def _score_fn(total_slots: int, offsets: np.ndarray, counts: list[np.ndarray]):
+    """For a slice of rows: add up the partial sums, and score each row under each labelling."""
+    def run(group: pa.Table) -> pa.Table:
+        sums = sum(np.frombuffer(x.as_buffer()) for x in group.column("sums")).reshape(-1, total_slots)
+        slots = np.frombuffer(group.column("slots")[0].as_buffer(), np.int64).reshape(len(counts), -1)
+        rows, totals = np.arange(len(sums)), []
+        for j, members in enumerate(counts):
+            part, own = sums[:, offsets[j]:offsets[j] + len(members)], slots[j] - offsets[j]
             with np.errstate(divide="ignore", invalid="ignore"):
-                sv = np.where((n_own <= 1) | (top == 0) | ~np.isfinite(b), 0.0, (b - a) / top)
-            js.append(j)
-            totals.append(float(sv.sum()))
-            ns.append(len(sv))
-        return pd.DataFrame({"labelling": np.asarray(js, dtype=np.int32), "s": totals,
-                             "n": np.asarray(ns, dtype=np.int64)})
+                a = part[rows, own] / (members[own] - 1)
+                means = np.where(members > 0, part / members, np.inf)
+                means[rows, own] = np.inf
+                b = means.min(axis=1)
+                top = np.maximum(a, b)
+                scores = np.where((members[own] <= 1) | (top == 0) | ~np.isfinite(b), 0.0, (b - a) / top)
+            totals.append(float(scores.sum()))
+        return pa.table({"labelling": pa.array(range(len(counts)), pa.int32()), "s": totals})
     return run
 
 
@@ -214,65 +231,65 @@ def label_counts(df: DataFrame, label_cols: list[str]) -> list[np.ndarray]:
     return out
 
 
-MAX_KERNEL_TASKS = 1024
-
-
 def silhouettes(df: DataFrame, cols: list[str], label_cols: list[str], key: str = "customer_id",
                 sample_size: int | None = DEFAULT_SAMPLE, seed: int = 42,
-                counts: list[np.ndarray] | None = None) -> list[dict]:
+                counts: list[np.ndarray] | None = None, block_rows: int = BLOCK_ROWS) -> list[dict]:
     """Mean silhouette of each labelling (integer codes 0..L-1 per label column).
 
     With ``sample_size`` set, the scored rows are the ``sample_size`` rows with the
     smallest seeded hash of the key (all rows when there are fewer), each scored
-    exactly against all rows. With ``sample_size=None`` every row is scored, in
-    chunks of about ``EXACT_CHUNK`` rows (the exact silhouette). ``counts`` (members
-    per label, per labelling) saves a pass when the caller already has them.
-    Returns [{'silhouette', 'sample_size', 'clusters'}] per labelling.
+    exactly against all rows. With ``sample_size=None`` every row is scored.
+    ``counts`` (members per label, per labelling) saves a pass when the caller already
+    has them. Returns [{'silhouette', 'sample_size', 'clusters'}] per labelling.
     """
     spark = df.sparkSession
     ship_package(spark)
     data = df.select(key, *cols, *label_cols).dropna()
-    # The kernel is CPU-bound: use at least one task per core, and at most a bounded number of
-    # tasks, since each task emits one partial-sum matrix of the scored rows.
-    cores = spark.sparkContext.defaultParallelism
-    current = data.rdd.getNumPartitions()
-    target = max(1, min(max(current, cores), 4 * cores, MAX_KERNEL_TASKS))
-    data = data.repartition(target) if current < target else data.coalesce(target)
-    counts_by_labelling = counts if counts is not None else label_counts(data, label_cols)
-    n = int(counts_by_labelling[0].sum()) if label_cols else 0
-    used = [int((c > 0).sum()) for c in counts_by_labelling]
-    offsets = np.cumsum([0] + [len(c) for c in counts_by_labelling])[:-1].astype(np.int64)
-    total_slots = int(sum(len(c) for c in counts_by_labelling))
+    counts = counts if counts is not None else label_counts(data, label_cols)
+    n = int(counts[0].sum()) if label_cols else 0
+    used = [int((c > 0).sum()) for c in counts]
     valid = [2 <= u <= n - 1 for u in used]
-    if n == 0 or not any(valid):
+    if not any(valid):
         return [{"silhouette": None, "sample_size": 0, "clusters": u} for u in used]
+    widths = [len(c) for c in counts]
+    offsets = np.concatenate([[0], np.cumsum(widths)[:-1]]).astype(np.int64)
+    slots = [F.col(c) + int(o) for c, o in zip(label_cols, offsets)]
 
-    if sample_size is not None and n <= sample_size:
-        chunks, scored_n = [data], n
-    elif sample_size is not None:
-        chunks = [data.withColumn("_h", sample_order(seed, F.col(key))).orderBy("_h").limit(sample_size)]
-        scored_n = sample_size
+    cores = spark.sparkContext.defaultParallelism
+    # enough pairs of blocks to keep every core busy, whatever the size of the table
+    m = max(-(-n // block_rows), math.ceil(math.sqrt(8 * cores)))
+    block = F.pmod(F.xxhash64(F.col(key)), F.lit(m)).cast("int")
+    every = _blocks(data, cols, slots, block)
+    symmetric = sample_size is None or n <= sample_size
+    if symmetric:
+        # each unordered pair of blocks once: a block meets itself and all others
+        pair = F.explode(F.transform(F.sequence(F.lit(0), F.lit(m - 1)), lambda other: F.struct(
+            (F.least("block", other) * m + F.greatest("block", other)).alias("pair"),
+            (F.col("block") > other).cast("int").alias("side"))))
+        paired, scored, pairs = every.select("*", pair.alias("in")), n, m * (m + 1) // 2
     else:
-        n_chunks = max(1, math.ceil(n / EXACT_CHUNK))
-        chunk_of = F.pmod(F.xxhash64(F.col(key)), F.lit(n_chunks))
-        chunks = [data.filter(chunk_of == i) for i in range(n_chunks)]
-        scored_n = n
-    totals = np.zeros(len(label_cols))
-    for chunk in chunks:
-        rows = chunk.select(*cols, *label_cols).toPandas()
-        if rows.empty:
-            continue
-        scored = rows[cols].to_numpy(dtype=np.float64)
-        scored_labels = rows[label_cols].to_numpy(dtype=np.int64)
-        partial = data.mapInPandas(
-            _partial_sums_fn(cols, label_cols, offsets, total_slots, scored), "slice int, blob binary")
-        values = partial.groupBy("slice").applyInPandas(
-            _slice_silhouette_fn(total_slots, scored_labels, offsets, counts_by_labelling),
-            "labelling int, s double, n long")
-        for r in values.groupBy("labelling").agg(F.sum("s").alias("s")).collect():
-            totals[r["labelling"]] += r["s"]
-    return [{"silhouette": (float(totals[j] / scored_n) if valid[j] else None),
-             "sample_size": scored_n, "clusters": used[j]} for j in range(len(label_cols))]
+        chosen = data.withColumn("_h", sample_order(seed, F.col(key))).orderBy("_h").limit(sample_size)
+        asked, scored = max(1, -(-sample_size // block_rows)), sample_size
+        few = _blocks(chosen, cols, slots, F.pmod(F.xxhash64(F.col(key)), F.lit(asked)).cast("int"))
+
+        def with_all(count: int, number, side: int) -> Column:
+            return F.explode(F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda other: F.struct(
+                number(other).alias("pair"), F.lit(side).alias("side")))).alias("in")
+
+        paired = few.select("*", with_all(m, lambda other: F.col("block") * m + other, 0)).unionByName(
+            every.select("*", with_all(asked, lambda other: other * m + F.col("block"), 1)))
+        pairs = asked * m
+    shuffles = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    paired = paired.select("block", "points", "slots", "in.pair", "in.side").repartition(
+        min(pairs, max(4 * cores, shuffles)), "pair")
+    partial = paired.groupBy("pair").applyInArrow(
+        _pair_fn(len(cols), len(label_cols), sum(widths), symmetric, m),
+        "block int, slice int, sums binary, slots binary")
+    scores = partial.groupBy("block", "slice").applyInArrow(
+        _score_fn(sum(widths), offsets, counts), "labelling int, s double")
+    totals = {r["labelling"]: r["s"] for r in scores.groupBy("labelling").agg(F.sum("s").alias("s")).collect()}
+    return [{"silhouette": (totals[j] / scored if valid[j] else None), "sample_size": scored, "clusters": used[j]}
+            for j in range(len(label_cols))]
 
 
 def silhouette(df: DataFrame, cols: list[str], label: str, key: str = "customer_id",

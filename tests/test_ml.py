@@ -50,6 +50,9 @@ def test_silhouette_matches_brute_force_including_singletons(spark):
     df = frame(spark, X, lab)
     got = metrics.silhouette(df, ["x0", "x1", "x2"], "label").first().silhouette
     assert got == pytest.approx(brute_silhouette(X, lab), abs=1e-9)
+    for size in (None, 60):  # with several blocks of rows, and of sampled rows
+        many = metrics.silhouettes(df, ["x0", "x1", "x2"], ["label", "label"], sample_size=size, block_rows=7)
+        assert many[0] == many[1] and abs(many[0]["silhouette"] - got) < (0.15 if size else 1e-9)
     sampled = metrics.silhouettes(df, ["x0", "x1", "x2"], ["label"], sample_size=50)[0]
     assert sampled["sample_size"] == 50 and abs(sampled["silhouette"] - got) < 0.15
 
