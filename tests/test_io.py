@@ -49,6 +49,23 @@ def test_read_export_nulls_tokens_and_truncation(spark):
     assert rows[1].description is None and rows[1].quantity is None and rows[1].customer_id is None
 
 
+@pytest.mark.parametrize("split_bytes", [40, 333, 10**8])
+def test_one_file_is_read_by_many_tasks(spark, split_bytes):
+    # made-up records, many of them with line breaks and quotes in a field
+    texts = [f"n{i}" + ("", "\n", '"', "\n\n,", '"\n"', "\r\nx" * 30)[i % 6] + "é" for i in range(300)]
+    lines = "".join('INV%d,A,"%s",2,2023-01-02 03:04:05,1.5E7,7.0,\n' % (i, t.replace('"', '""')) for i, t in enumerate(texts))
+    path = write_text("Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n" + lines)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        read = csv_lines.read_lines_csv(spark, path)
+        assert read.rdd.getNumPartitions() > 3 or split_bytes > 10**6
+        got = {r.invoice: (r.description, r.price) for r in read.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {f"INV{i}": (t, 1.5e7) for i, t in enumerate(texts)}
+
+
 def test_read_export_fails_on_bad_date(spark):
     text = ('Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n'
             'INV1,A,MUG,2,02/01/2023 03:04,1.0,1.0,UK\n')
