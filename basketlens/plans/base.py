@@ -1,8 +1,9 @@
 """Shared building blocks of the jobs: clean lines, customer state and segments.
 
 ``Segmentation`` computes each shared intermediate once per job and persists
-the small ones that several reports read (per-customer state). The lines
-themselves are kept only for a run that also wants the audit of dropped rows.
+the small ones that several reports read (per-customer state). A run that also
+wants the audit of dropped rows writes the distinct lines to the shared folder once;
+each report then reads only the columns it needs.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from ..operators import cleaning, quantiles, rfm, segments
+from ..session import delete_folder, scratch_path, shared_dir
 
 
 @dataclass
@@ -25,13 +27,13 @@ class Segmentation:
     materialize: str = "persist"
     audited: bool = False
     _persisted: list = field(default_factory=list)
+    _lines_path: str | None = None
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """Keep a shared intermediate: cached (``persist``), or written to the shared
         checkpoint folder (``checkpoint``), which cuts the lineage so a lost executor
         costs a re-read instead of a recomputation from the raw lines."""
         if self.materialize == "checkpoint":
-            from ..session import shared_dir
             shared_dir(df.sparkSession)
             return df.checkpoint(eager=True)
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -41,7 +43,10 @@ class Segmentation:
     @cached_property
     def distinct_rows(self) -> DataFrame:
         """Distinct raw rows with copy counts and first failed rule: feeds the audit and, in an audited run, the clean lines."""
-        return self._keep(cleaning.distinct_rows_with_copies(self.raw))
+        spark = self.raw.sparkSession
+        self._lines_path = scratch_path(spark, "distinct-lines")
+        cleaning.distinct_rows_with_copies(self.raw).write.parquet(self._lines_path)
+        return spark.read.parquet(self._lines_path)
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -91,3 +96,6 @@ class Segmentation:
         for df in self._persisted:
             df.unpersist()
         self._persisted.clear()
+        if self._lines_path:  # written by this object, and read for the last time
+            delete_folder(self.raw.sparkSession, self._lines_path)
+            self._lines_path = None

@@ -58,8 +58,8 @@ def run_segmentation(raw: DataFrame, guide: DataFrame, out_root: str, restarts:
                      materialize: str = "persist") -> RunResult:
     """Run everything and save each result table under ``out_root`` (replacing earlier results).
 
-    ``materialize="checkpoint"`` writes the shared intermediates (distinct raw rows,
-    customer state) to the checkpoint folder instead of caching them.
+    ``materialize="checkpoint"`` writes the customer state to the checkpoint folder
+    instead of caching it, as the lines always are.
     """
     seg = Segmentation(raw, materialize=materialize, audited=True)
     clus = Clustering(seg, restarts=restarts)
