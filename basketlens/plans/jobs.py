@@ -309,6 +309,12 @@ def products_bought_together(spark, root):
     return run(_lines(spark, root), tables.product_catalog(spark, root))
 
 
+def recommend_products(spark, root):
+    """Five products for each customer that they have not bought yet."""
+    from ..operators.recommend import recommend_products as run
+    return run(cleaning.clean_transactions(_lines(spark, root)), tables.product_catalog(spark, root))
+
+
 def win_back_list(spark, root, segment: str = "At-Risk"):
     """The mailing to one segment: favourite products, and arrivals since the last purchase."""
     from ..operators.products import win_back_list as run

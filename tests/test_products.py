@@ -1,12 +1,15 @@
 """Returns, product pairs, mailings and forecasts on hand-made lines."""
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from basketlens.operators.forecast import repurchase_forecast
 from basketlens.operators.products import match_returns_to_sales, products_bought_together
+from basketlens.operators.recommend import recommend_products
 from basketlens.schema import LINE_COLUMNS
 
 DAY = dt.datetime(2023, 1, 1)
@@ -36,6 +39,27 @@ def test_pairs_count_orders_and_leave_out_services(spark):
     assert pairs == [("A", "B", 1, 2, 1, 1.5)]
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 50])
+def test_recommendations_stay_within_a_group_of_customers(spark, block_bytes):
+    """Even customers buy even products, odd ones odd products; each has one that links to few others."""
+    rng = random.Random(4)
+    held = {c: {2 * rng.randint(0, 9) + c % 2 for _ in range(4)} for c in range(40)}
+    held[0] = set(range(0, 18, 2))
+    held[1] = set(range(1, 20, 2))
+    lines = spark.createDataFrame([line(f"S{c}", 0, code=f"P{p:02}", customer=c) for c, ps in held.items() for p in ps]
+                                  + [line("S0", 0, code="POST", customer=0)], SCHEMA)
+    catalog = spark.createDataFrame([("POST", "service")], "stock_code string, category string")
+    got = {}
+    for r in recommend_products(lines, catalog, 5, block_bytes).orderBy("customer_id", "rank").collect():
+        got.setdefault(r.customer_id, []).append(int(r.stock_code[1:]))
+        assert r.rank == len(got[r.customer_id])
+    for c, ps in held.items():
+        own = [p for p in got[c] if p % 2 == c % 2]
+        assert len(set(got[c])) == 5 and not ps & set(got[c])
+        assert len(own) == min(5, 10 - len(ps)) and got[c][:len(own)] == own
+    assert recommend_products(lines.limit(0), catalog).count() == 0
+
+
 def test_regular_buyers_are_likelier_to_return(spark):
     """Even customers buy every ten days; odd ones bought once, at different times."""
     rows = [line(f"S{c}-{d}", d, customer=c) for c in range(0, 40, 2) for d in range(0, 300, 10)]
