@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import ratio, round_half_even, round_money
+from ..functions.numeric import ratio, round_half_even
 from .cleaning import amount
 
 RFM_COLUMNS = ["customer_id", "recency", "frequency", "monetary", "aov",
@@ -76,7 +76,7 @@ def rfm_from_aggregates(agg: DataFrame, snapshot: dt.datetime | Column | None) -
         "customer_id",
         whole_days(F.col("last_purchase"), snap).alias("recency"),
         F.col("orders").cast("long").alias("frequency"),
-        round_money(F.col("spend")).alias("monetary"),
+        round_half_even(F.col("spend").cast("double"), 2).alias("monetary"),
         round_half_even(ratio(F.col("spend"), F.col("orders")), 2).alias("aov"),
         whole_days(F.col("first_purchase"), F.col("last_purchase")).alias("purchase_span"),
         "country")
@@ -103,7 +103,7 @@ def customer_value(clean: DataFrame) -> DataFrame:
     return (clean.groupBy("customer_id").agg(
         F.count_distinct("invoice").alias("orders"), F.sum(amount()).alias("spend"))
         .select("customer_id", F.col("orders").cast("long").alias("frequency"),
-                round_money(F.col("spend")).alias("monetary"),
+                round_half_even(F.col("spend").cast("double"), 2).alias("monetary"),
                 round_half_even(ratio(F.col("spend"), F.col("orders")), 2).alias("aov")))
 
 
@@ -135,7 +135,7 @@ snap AS (SELECT max(last_purchase) + INTERVAL 1 DAY AS snapshot FROM agg)
 SELECT customer_id,
        CAST(floor(epoch(snapshot - last_purchase) / 86400) AS BIGINT) AS recency,
        CAST(orders AS BIGINT) AS frequency,
-       CAST(round_even(spend, 2) AS DOUBLE) AS monetary,
+       round_even(CAST(spend AS DOUBLE) * 100, 0) / 100 AS monetary,
        CASE WHEN orders = 0 THEN NULL
             ELSE round_even(CAST(spend AS DOUBLE) / orders * 100, 0) / 100 END AS aov,
        CAST(floor(epoch(last_purchase - first_purchase) / 86400) AS BIGINT) AS purchase_span,
@@ -156,7 +156,7 @@ snap AS (SELECT max(last_purchase) + INTERVAL 1 DAY AS snapshot FROM agg)
 SELECT customer_id,
        CAST(floor(epoch(snapshot - last_purchase) / 86400) AS BIGINT) AS recency,
        CAST(orders AS BIGINT) AS frequency,
-       CAST(round_even(spend, 2) AS DOUBLE) AS monetary,
+       round_even(CAST(spend AS DOUBLE) * 100, 0) / 100 AS monetary,
        CASE WHEN orders = 0 THEN NULL
             ELSE round_even(CAST(spend AS DOUBLE) / orders * 100, 0) / 100 END AS aov,
        CAST(floor(epoch(last_purchase - first_purchase) / 86400) AS BIGINT) AS purchase_span,

@@ -58,7 +58,7 @@ FROM c
 CUSTOMER_VALUE_SQL = f"""
 WITH clean AS ({{clean}}),
 c AS (SELECT customer_id, count(DISTINCT invoice) AS orders, sum({AMOUNT}) AS spend FROM clean GROUP BY 1)
-SELECT customer_id, orders::BIGINT AS frequency, CAST(round_even(spend, 2) AS DOUBLE) AS monetary,
+SELECT customer_id, orders::BIGINT AS frequency, round_even(CAST(spend AS DOUBLE) * 100, 0) / 100 AS monetary,
        CASE WHEN orders = 0 THEN NULL ELSE round_even(CAST(spend AS DOUBLE) / orders * 100, 0) / 100 END AS aov
 FROM c
 """

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.hashing import hash_key
 from basketlens.operators.feed import LineTableLoader
+from basketlens.operators.rfm import customer_rfm, customer_value
 from basketlens.operators.segments import segment_scores
 from basketlens.schema import LINE_COLUMNS
 from basketlens.sources import csv_lines, feed
 
+from .fixtures import tiny_lines
+
 LINE = "invoice string, stock_code string, description string, quantity long, invoice_date timestamp_ntz, " \
        "price double, customer_id long, country string"
 FEED = "batch_id long, line_no long, received_at timestamp_ntz, invoice string, stock_code string, " \
@@ -23,6 +26,12 @@ def test_a_trailing_line_break_is_not_part_of_a_number(spark):
     assert list(parsed) == [None] * 5
 
 
+def test_spend_is_rounded_as_a_double(spark):
+    """1.015 is a little less than its text as a double, so it rounds down."""
+    lines = tiny_lines(spark).limit(1).withColumns({"price": F.lit(1.015), "quantity": F.lit(1).cast("long")})
+    assert customer_value(lines).first().monetary == customer_rfm(lines).first().monetary == 1.01
+
+
 def test_a_null_mean_has_no_radar_score(spark):
     summary = spark.createDataFrame([("A", 36.0, 4.0, 500.0, None)], "segment string, avg_recency double, "
                                     "avg_frequency double, avg_monetary double, avg_aov double")
