@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..session import ship_package
 from .staging import saved
 
-QUERY_BLOCK = 1024
+QUERY_BLOCK = 8192  # each block of vectors is sent out once for so many queries
 Block = tuple[np.ndarray, np.ndarray]
 
 
