@@ -5,8 +5,9 @@ templates. The code is made of the numbers that the words have among the templat
 so equal codes mean equal runs; a run with any other word is in no template and has none. A match at word ``i`` of the text and word ``j`` of a template votes for the
 diagonal ``i - j``, the place where the template would start. A diagonal with the votes of
 all runs of a template is an exact copy. Diagonals next to each other hold copies with
-words put in or left out; they are merged to spans, and a span that holds enough of its
-template's runs gives the document the template's label.
+words put in or left out; they are merged to spans. A span with votes for enough of its
+template's runs is then verified: only runs that stand in the template's order, with few
+words between, count, and if they are still enough, the document gets the template's label.
 
 A word is a run of letters A-Z, digits and characters beyond ASCII; A-Z count as lower
 case. Null and empty texts have no words. Repeated rows get equal results; rows that share
@@ -94,26 +95,46 @@ def known_runs(docs: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
         "doc_id", "content", "found.n_words", F.arrays_zip("found.i", "found.code").alias("runs"))
 
 
+def in_order(places: list[tuple[int, int]]) -> tuple[int, int]:
+    """The most runs that stand one after the other both in the text and in the template, with at
+    most ``SHIFT`` words put in, left out or changed between two; and where they begin."""
+    recent: list[tuple[int, int, int, int]] = []
+    best = 0, 0
+    for i, j in sorted(places):
+        recent = [x for x in recent if i - x[0] <= RUN + SHIFT]
+        before = [(runs, first) for a, b, runs, first in recent if a < i and 0 < j - b <= RUN + SHIFT]
+        runs, first = max(before, default=(0, i))
+        recent.append((i, j, runs + 1, first))
+        best = max(best, (runs + 1, first), key=lambda x: x[0])
+    return best
+
+
 def spans(known: DataFrame, templates: DataFrame) -> DataFrame:
     """One row per span: ``doc_id``, ``content``, ``label``, ``exact``, ``first`` word and the
     ``share`` of the template's runs that it holds. Phrases count only where they are
     ``exact``; templates have at least three words."""
+    @F.pandas_udf("runs long, first long")
+    def chain(text_places: pd.Series, template_places: pd.Series) -> pd.DataFrame:
+        found = [in_order(list(zip(i.tolist(), j.tolist()))) for i, j in zip(text_places, template_places)]
+        return pd.DataFrame(found, columns=["runs", "first"])
+
     own = ("doc_id", "content")
     runs = known.select(*own, F.explode("runs").alias("run")).select(*own, "run.i", "run.code")
     hits = runs.join(F.broadcast(templates), "code")  # the templates are a few hundred words
     diagonals = hits.groupBy(*own, "template", "label", "exact", "runs",
                              (F.col("i") - F.col("j")).alias("diagonal")).agg(
-        F.count_distinct("j").alias("votes"))
+        F.count("*").alias("votes"), F.collect_list(F.struct("i", "j")).alias("places"))  # a place votes once
     copies = diagonals.where("exact and votes = runs").select(
         *own, "label", "exact", F.col("diagonal").alias("first"), F.lit(1.0).alias("share"))
     order = Window.partitionBy(*own, "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > SHIFT, F.lit(True))
     merged = diagonals.where("not exact").withColumn("starts", apart.cast("int")).withColumn(
         "span", F.sum("starts").over(order)).groupBy(*own, "template", "label", "exact", "runs", "span").agg(
-        F.min("diagonal").alias("first"), F.sum("votes").alias("votes"))
-    alike = merged.withColumn("share", F.least(F.col("votes") / F.col("runs"), F.lit(1.0))).where(
-        F.col("share") >= ENOUGH).select(*own, "label", "exact", F.greatest("first", F.lit(0)).alias("first"), "share")
-    return copies.unionByName(alike)
+        F.flatten(F.collect_list("places")).alias("places"))
+    voted = merged.where(F.size(F.array_distinct("places.j")) >= ENOUGH * F.col("runs"))
+    alike = voted.withColumn("chain", chain("places.i", "places.j")).withColumn(
+        "share", F.col("chain.runs") / F.col("runs")).where(F.col("share") >= ENOUGH)
+    return copies.unionByName(alike.select(*own, "label", "exact", F.col("chain.first").alias("first"), "share"))
 
 
 def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:

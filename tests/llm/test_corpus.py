@@ -70,6 +70,29 @@ def test_corpus_run_ends_with_the_tokens(spark):
     assert sorted(ids) == sorted([1] * 8 + [i for t in texts + [" \n\t"] for i in library.encode(t).ids])
 
 
+def test_all_stages_keep_columns_of_any_name(spark, tmp_dir, monkeypatch):
+    names = ["mix", "copy", "lines", "toxic", "scores", "row", "its", "words"]
+    texts = made_up(40, words=80, most=90)
+    rows = [(i, t, "a", *names) for i, t in enumerate([None, "", *texts])]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names)
+                          ).write.parquet(f"{tmp_dir}/documents.parquet")
+    marks = [(i, 1, int(i % 3 == 0)) for i in range(30)]
+    spark.createDataFrame(marks, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_dir}/labels.parquet")
+    monkeypatch.setattr(corpus_pipeline.jobs, "TOXIC_FROM", 2.0)  # made-up words tell nothing: keep all
+    seen = []
+
+    def kept(stage):
+        def run(session, docs, folder):
+            seen.append(docs)
+            assert docs.columns == ["doc_id", "text", "source", *names]
+            assert docs.select(*names).distinct().collect() == [tuple(names)]
+            return stage(session, docs, folder)
+        return run
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, kept(f)) for n, f in corpus_pipeline.STAGES])
+    packed = corpus_pipeline.run(spark, tmp_dir)
+    assert len(seen) == 5 and {r.doc_id for r in packed.select("doc_id").distinct().collect()} > {5, 20, 40}
+
+
 def test_packing_wastes_little():
     rng = random.Random(1)
     lengths = sorted((rng.randint(1, 300) for _ in range(5000)), reverse=True)

@@ -104,6 +104,28 @@ def test_gpl_notices_in_other_words(spark):
     assert all(r.n_base == 0 for r in got.values())
 
 
+def longest(places, at=None):
+    """The most runs in order, by trying every next one."""
+    after = [p for p in places if at is None or (0 < p[0] - at[0] <= 6 and 0 < p[1] - at[1] <= 6)]
+    return max((1 + longest(places, p) for p in after), default=0)
+
+
+def test_repeated_fragments_are_no_notice(spark):
+    rng = random.Random(6)
+    notice = "this work is licensed under the gnu general public license version"
+    pieces = ["this work is licensed", "licensed under the gnu", "gnu general public", "public license version", "the", "and"]
+    texts = ["gnu general public gnu general public", notice] + [" ".join(rng.choices(pieces, k=rng.randint(3, 7))) for _ in range(60)]
+    got = {r.doc_id: r for r in licenses.scan(frame(spark, texts), {}, {notice: "gpl"}).collect()}
+    theirs = notice.split()
+    for i, text in enumerate(texts, 4):
+        own = text.split()
+        places = [(a, b) for a in range(len(own) - 2) for b in range(len(theirs) - 2) if own[a:a + 3] == theirs[b:b + 3]]
+        share = longest(places) / (len(theirs) - 2)
+        assert got[i].score == pytest.approx(share if share >= 0.7 else 0), text
+        assert got[i].labels == ("gpl" if share >= 0.7 else "")
+    assert got[4].labels == "" and got[5].score == 1
+
+
 def test_license_phrases_and_notices(spark):
     rng = random.Random(4)
     pieces = ["Under the MIT License", "apache license, version 2.0", "CC BY-NC", "cc by", "nc", "license", "é", "\n"]
