@@ -3,7 +3,12 @@
 Each stage takes ``(spark, docs, folder)``, with what the stage before it left of the
 documents, and returns a DataFrame; ``run`` writes each result as Parquet in the folder
 that all executors share and reads it again for the next stage, so a lost executor never
-reaches back beyond one stage. All stages but the last keep the columns of the documents.
+reaches back beyond one stage. All stages but the last keep the columns of the documents,
+whatever their names, and values other than ``text`` and ``n_chars``.
+
+Documents without text or source go through all stages; empty ones are near-duplicates of
+each other, so one stays. Of equal rows, too, one stays. Mixing may then repeat a document.
+An empty table gives no sequences.
 
 ``spark-submit corpus_pipeline.py FOLDER OUTPUT`` runs them all and saves the sequences,
 piece by piece with the token identifiers; ``packing.sequences`` joins the pieces.
@@ -17,24 +22,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm import jobs, lines, mixing, packing, simhash
-from basketlens.session import scratch_path
+from basketlens.session import delete_folder, scratch_path
 from basketlens.sources.tables import read_table
 
 
-def _measured(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``n_chars`` brought in line with the text."""
-    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+def _packed(docs: DataFrame, *needed: str) -> DataFrame:
+    """Only the columns that a stage needs, beside the whole row, which no name can clash with."""
+    return docs.select(F.struct(*docs.columns).alias("row"), *needed)
+
+
+def _with_new_text(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows with their ``text`` as a stage left it, and ``n_chars`` in line with it."""
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return changed.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier chain does not find toxic."""
-    scored = jobs.score_toxicity(jobs.fit_toxicity(spark, sf_dir), docs)
-    return scored.where(~F.col("toxic")).select(*docs.columns)
+    scored = jobs.score_toxicity(jobs.fit_toxicity(spark, sf_dir), _packed(docs, "text"))
+    return scored.where(~F.col("toxic")).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that newer documents repeat."""
-    return _measured(lines.drop_repeated_lines(docs).select(*docs.columns))
+    return _with_new_text(lines.drop_repeated_lines(_packed(docs, "doc_id", "text")), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +55,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the proportions of the sources' weights, repeated where a source is short."""
-    return _measured(mixing.mixed_documents(mixing.mix_sources(docs)).select(*docs.columns))
+    mixed = mixing.mix_sources(_packed(docs, "doc_id", "source", "text"))
+    return _with_new_text(mixing.mixed_documents(mixed), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,6 +81,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if number:  # the stage before has been read for the last time
+            delete_folder(spark, f"{folder}/{number - 1}")
     return docs
 
 
