@@ -3,8 +3,10 @@
 A store of line keys grows batch by batch. It is a set of sorted runs in levels: a batch
 adds its own run, and when a level holds ``fanout`` runs they are compacted into one run
 of the next level, so a key is rewritten only as often as there are levels. A line is
-dropped if an anti-join with the runs finds its key: known in at least ``min_docs``
-documents, and in a newer one than its own.
+dropped if its key is known in at least ``min_docs`` documents, and in a newer one than its
+own. Every new batch is anti-joined with the runs: lines that they already condemn go at
+once, and only the others are added. As batches come newest first, a key may reach
+``min_docs`` only in a later batch, so the lines that passed meet the runs once more at the end.
 
 A line's key is the line without white space at its ends and with A-Z in lower case. Keys
 shorter than ``min_chars`` are never dropped. Null and empty texts are one empty line. A
@@ -70,11 +72,21 @@ class LineRuns:
             self._compact([level], level + 1)
             level += 1
 
-    def all_keys(self) -> DataFrame:
-        """Every key once, with the number of its documents and the newest of them."""
-        if sum(map(len, self.levels)) > 1:
-            self._compact(range(len(self.levels)), len(self.levels) - 1)
-        return self._read([run for level in self.levels for run in level])
+    def common(self, min_docs: int) -> DataFrame:
+        """``line`` and ``newest`` of the keys that stand in at least ``min_docs`` documents."""
+        runs = [run for level in self.levels for run in level]
+        keys = self._read(runs) if runs else self.spark.createDataFrame([], RUN)
+        return self._merged(keys).where(F.col("documents") >= min_docs).drop("documents")
+
+    def anti_join(self, keys: DataFrame, min_docs: int) -> DataFrame:
+        """``keys`` with ``condemned``: whether the runs have the line in at least ``min_docs``
+        documents and in a newer one."""
+        older = F.coalesce(F.col("doc_id") < F.col("newest"), F.col("newest").isNotNull())
+        return keys.join(self.common(min_docs), "line", "left").select("doc_id", "line", older.alias("condemned"))
+
+    @staticmethod
+    def _merged(keys: DataFrame) -> DataFrame:
+        return keys.groupBy("line").agg(F.sum("documents").alias("documents"), F.max("newest").alias("newest"))
 
     def _read(self, runs: list[str]) -> DataFrame:
         return self.spark.read.schema(RUN).parquet(*runs)
@@ -88,8 +100,7 @@ class LineRuns:
 
     def _compact(self, levels, target: int) -> None:
         old = [run for level in levels for run in self.levels[level]]
-        merged = self._read(old).groupBy("line").agg(F.sum("documents").alias("documents"),
-                                                     F.max("newest").alias("newest"))
+        merged = self._merged(self._read(old))
         for level in levels:
             self.levels[level] = []
         self._write(merged, target)
@@ -120,15 +131,19 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
     spark = docs.sparkSession
     docs = docs.drop("lines")
     runs = runs or LineRuns(spark, scratch_path(spark, "line-runs"))
-    for condition in id_ranges(docs, batches):
-        runs.add(line_keys(docs.where(condition), min_chars))
-    common = runs.all_keys().where(F.col("documents") >= min_docs).drop("documents")
-    older = F.coalesce(F.col("doc_id") < F.col("newest"), F.col("newest").isNotNull())
-    found = line_keys(docs, min_chars).join(common, "line").where(older).groupBy("doc_id").agg(
+    folder, passed = scratch_path(spark, "line-batches"), []
+    for number, condition in enumerate(id_ranges(docs, batches)):
+        batch = f"{folder}/batch-{number}"
+        runs.anti_join(line_keys(docs.where(condition), min_chars), min_docs).write.parquet(batch)
+        passed.append(batch)
+        runs.add(spark.read.parquet(batch).where("not condemned"))
+    joined = spark.read.parquet(*passed)
+    late = runs.anti_join(joined.where("not condemned").drop("condemned"), min_docs)
+    found = joined.where("condemned").unionByName(late.where("condemned")).groupBy("doc_id").agg(
         F.collect_set("line").alias("found")).withColumnRenamed("doc_id", "found_in")
 
     @F.pandas_udf("text string, total long, dropped long")
-    def anti_join(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
+    def without(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         rows = []
         for text, gone in zip(texts, found):
             lines = (text or "").split("\n")
@@ -140,7 +155,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
         return pd.DataFrame(rows, columns=["text", "total", "dropped"])
 
     cleaned = docs.join(found, F.col("doc_id").cast("long").eqNullSafe(F.col("found_in")), "left"
-                        ).withColumn("lines", anti_join("text", "found"))
+                        ).withColumn("lines", without("text", "found"))
     return cleaned.select(*[F.col("lines.text").alias(c) if c == "text" else F.col(c)
                             for c in docs.columns],
                           F.col("lines").dropFields("text").alias("lines"))

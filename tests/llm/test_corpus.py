@@ -136,7 +136,8 @@ def test_mix_meets_every_target(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
-def test_repeated_lines_stay_in_the_newest_document(spark):
+@pytest.mark.parametrize("batches", [1, 4, 9])
+def test_repeated_lines_stay_in_the_newest_document(spark, batches):
     rng = random.Random(3)
     pool = [f"line number {i} of the shared pool" for i in range(12)] + ["short", "", "é" * 20]
     texts = ["\n".join(rng.choice((" ", "")) + rng.choice(pool).title() for _ in range(rng.randint(0, 9)))
@@ -146,7 +147,7 @@ def test_repeated_lines_stay_in_the_newest_document(spark):
     for r in docs.collect():
         for x in set((r.text or "").split("\n")):
             holders.setdefault(lines.line_key(x, 20), set()).add(r.doc_id)
-    got = {r.doc_id: r for r in lines.drop_repeated_lines(docs).collect()}
+    got = {r.doc_id: r for r in lines.drop_repeated_lines(docs, batches=batches).collect()}
     for r in docs.collect():
         own = (r.text or "").split("\n")
         kept = [x for x in own if (k := lines.line_key(x, 20)) is None or len(holders[k]) < 3
