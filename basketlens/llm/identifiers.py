@@ -40,6 +40,7 @@ NEARBY = 80  # characters that are searched for these words
 ROUNDS = 3
 TRUSTED = 0.6
 SUPPORT = 3
+CHUNKS = (16384, 256)
 
 
 def luhn(digits: Column) -> Column:
@@ -67,10 +68,15 @@ def located(text: Column, form: str) -> Column:
     return placed(F.regexp_extract_all(text, F.lit(form), F.lit(0)), F.split(text, form, -1))
 
 
+def once(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def placed(matches: Column, gaps: Column) -> Column:
-    """Matches with their places, which follow from the gaps between them."""
-    parts = F.arrays_zip(matches.alias("found"), gaps.alias("gap"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("all"))
+    """Matches with their places, which follow from the gaps between them. To add to an array or
+    to cut a piece from it copies all of it, so they are laid out in chunks of chunks."""
+    spans = "array<struct<start:int,end:int,found:string>>"
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
@@ -78,16 +84,52 @@ def placed(matches: Column, gaps: Column) -> Column:
         return F.struct(end.alias("at"), F.concat(state["all"], F.array(F.struct(
             start.alias("start"), end.alias("end"), part["found"].alias("found")))).alias("all"))
 
-    return F.aggregate(F.filter(parts, lambda x: x["found"].isNotNull()), empty, add, lambda x: x["all"])
+    def lay_out(parts: Column, at: Column, sizes: tuple[int, ...]) -> Column:
+        if not sizes:
+            return F.aggregate(parts, F.struct(at.alias("at"), F.array().cast(spans).alias("all")), add)
+
+        def add_chunk(state: Column, first: Column) -> Column:
+            chunk = once(F.slice(parts, first, sizes[0]), lambda part: lay_out(part, state["at"], sizes[1:]))
+            return once(chunk, lambda x: F.struct(
+                x["at"].alias("at"), F.concat(state["all"], F.array(x["all"])).alias("all")))
+
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1)), F.lit(sizes[0]))
+        nothing = F.struct(at.alias("at"), F.array().cast(f"array<{spans}>").alias("all"))
+        return F.aggregate(firsts, nothing, add_chunk, lambda state: F.struct(
+            state["at"].alias("at"), F.flatten(state["all"]).alias("all")))
+
+    parts = F.arrays_zip(matches.alias("found"), gaps.alias("gap"))
+    return once(F.filter(parts, lambda x: x["found"].isNotNull()),
+                lambda found: lay_out(found, F.lit(0), CHUNKS))["all"]
 
 
 def known_spans(text: Column) -> Column:
-    """All spans of a known form: structs of ``kind`` (its place in KINDS), ``start`` and ``end``."""
+    """All spans of a known form, one array for each of KINDS: structs of ``kind`` (its place in
+    KINDS), ``start`` and ``end``, in the order of the text."""
     def of(number: int, kind: str) -> Column:
         found = F.filter(located(text, FORMS[kind]), lambda x: valid(kind, x["found"]))
         return F.transform(found, lambda x: F.struct(F.lit(number).alias("kind"), x["start"].alias("start"),
                                                      x["end"].alias("end")))
-    return F.concat(*[of(i, kind) for i, kind in enumerate(KINDS)])
+    return F.array(*[of(i, kind) for i, kind in enumerate(KINDS)])
+
+
+def overlapping(known: Column, start: Column, end: Column) -> Column:
+    """The first kind that has a known span between ``start`` and ``end``, or null. Spans of one
+    kind stand in order, so halving finds the first one that ends after ``start``."""
+    def of(spans: Column) -> Column:
+        def halve(state: Column, _: Column) -> Column:
+            middle = F.floor((state["low"] + state["high"]) / 2).cast("int")
+            after = F.get(spans, middle)["end"] > start
+            return F.when(state["low"] >= state["high"], state).when(
+                after, F.struct(state["low"].alias("low"), middle.alias("high"))).otherwise(
+                F.struct((middle + 1).alias("low"), state["high"].alias("high")))
+
+        steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(spans) + F.lit(1.0))).cast("int"))
+        whole = F.struct(F.lit(0).alias("low"), F.size(spans).alias("high"))
+        found = F.get(spans, F.aggregate(steps, whole, halve, lambda state: state["low"]))
+        return F.when(found["start"] < end, found["kind"])
+
+    return F.get(F.array_compact(F.transform(F.filter(known, lambda spans: F.size(spans) > 0), of)), F.lit(0))
 
 
 def values_in_context(matches: Column, gaps: Column) -> Column:
@@ -144,16 +186,15 @@ def find_identifiers(docs: DataFrame, rounds: int = ROUNDS, trusted: float = TRU
     overlap no known one), both arrays of ``kind``, ``start`` and ``end``."""
     text = F.coalesce("text", F.lit(""))
     held = F.when(text.rlike("[0-9@]"), text).otherwise("")  # a quick look spares most texts the search
-    cut = docs.select("doc_id", F.xxhash64("text").alias("content"), known_spans(text).alias("known"),
+    cut = docs.select("doc_id", F.xxhash64("text").alias("content"), known_spans(text).alias("by_kind"),
                       F.regexp_extract_all(held, F.lit(VALUE), F.lit(0)).alias("matches"),
                       F.split(held, VALUE, -1).alias("gaps"))
-    marked = saved(cut.select("doc_id", "content", "known",
-                              values_in_context(F.col("matches"), F.col("gaps")).alias("values")))
-    inside = F.filter("known", lambda k: (k["start"] < F.col("v.end")) & (k["end"] > F.col("v.start")))
-    values = saved(marked.where(F.size("values") > 0).select(
-        "doc_id", "content", "known", F.explode("values").alias("v")).select(
-        "doc_id", "content", "v.start", "v.end", "v.value", F.get(inside, F.lit(0))["kind"].alias("kind"),
-        F.explode("v.patterns").alias("pattern")))
+    marked = saved(cut.select("doc_id", "content", "by_kind",
+                              values_in_context(F.col("matches"), F.col("gaps")).alias("values")).select(
+        "doc_id", "content", F.flatten("by_kind").alias("known"), F.transform("values", lambda v: v.withField(
+            "kind", overlapping(F.col("by_kind"), v["start"], v["end"]))).alias("values")))
+    values = saved(marked.select("doc_id", "content", F.explode("values").alias("v")).select(
+        "doc_id", "content", "v.start", "v.end", "v.value", "v.kind", F.explode("v.patterns").alias("pattern")))
     patterns = trusted_patterns(values.select("pattern", "value", "kind"), rounds, support).where(
         F.col("trust") >= trusted).withColumnRenamed("kind", "as_kind")
     learned = values.where("kind is null").join(patterns, "pattern").groupBy(

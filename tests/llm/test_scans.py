@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketlens.llm import identifiers, jobs, licenses, merges, neighbours, topk
 from basketlens.llm.vectors import usable
@@ -69,6 +70,18 @@ def test_context_finds_unseen_identifiers(spark):
     assert identifiers.find_identifiers(frame(spark, []).limit(0)).count() == 0
 
 
+def test_places_of_many_values_in_one_text(spark):
+    """More values than fit one chunk, with known ones among them."""
+    words = [f"u{i}@b.co" if i % 7 == 0 else str(1000 + i) for i in range(600)]
+    text = "née " + " x ".join(words)
+    row = spark.createDataFrame([(text,)], "text string")
+    found = row.select(identifiers.located(F.col("text"), identifiers.VALUE).alias("x")).first().x
+    assert [text[s.start:s.end] for s in found] == words
+    known = row.select(identifiers.known_spans(F.col("text")).alias("k")).select(F.array(*[
+        identifiers.overlapping(F.col("k"), F.lit(s.start), F.lit(s.end)) for s in found[:30]])).first()[0]
+    assert known == [0 if i % 7 == 0 else None for i in range(30)]
+
+
 def learned(spark, texts):
     found = {r.doc_id: r.learned for r in identifiers.find_identifiers(frame(spark, texts)).collect()}
     return {(identifiers.KINDS[s.kind], text[s.start:s.end]) for i, text in enumerate(texts, 4) for s in found[i]}
