@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schema import LINE_COLUMNS
-from .cleaning import (amount, cancelled, drop_cancellations, drop_missing_customers, drop_nonpositive,
-                       missing_customer)
+from .cleaning import (amount, cancelled, clean_transactions, drop_cancellations, drop_missing_customers,
+                       drop_nonpositive, missing_customer)
 
 SERVICE = "service"
 
@@ -28,6 +28,14 @@ def _sold(lines: DataFrame) -> DataFrame:
     return lines.transform(drop_missing_customers).transform(drop_cancellations).transform(drop_nonpositive)
 
 
+def returned_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct line on which a known customer sends priced goods back."""
+    return (lines.select(*LINE_COLUMNS)
+            .filter(~missing_customer() & cancelled() & (F.col("quantity") < 0)
+                    & (F.col("price") > 0) & ~F.isnan("price"))
+            .dropDuplicates())
+
+
 def match_returns_to_sales(lines: DataFrame) -> DataFrame:
     """Each distinct returned line with the latest sale it can reverse: same customer, product
     and price, at least as many units, and not after the return.
@@ -38,10 +46,7 @@ def match_returns_to_sales(lines: DataFrame) -> DataFrame:
     lines with the same leading bits one pass in time order finds the latest sale.
     """
     item = ["customer_id", "stock_code", "price"]
-    returned = (lines.select(*LINE_COLUMNS)
-                .filter(~missing_customer() & cancelled() & (F.col("quantity") < 0)
-                        & (F.col("price") > 0) & ~F.isnan("price"))
-                .dropDuplicates())
+    returned = returned_lines(lines)
     sales = _sold(lines).join(returned.select(*item).distinct(), item, "left_semi")
     bits = F.sequence(F.lit(0), F.lit(62))
 
@@ -123,6 +128,57 @@ GROUP BY 1, 2
 """
 
 
+def product_scorecard(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Sales, returning buyers and returns of every product, those that never sold included.
+
+    Sales shrink to one row per product, customer and order, then per product and customer,
+    so a best-seller reaches its last task as one sum from each task before.
+    """
+    orders = (clean_transactions(lines).groupBy("stock_code", "customer_id", "invoice")
+              .agg(F.sum("quantity").alias("units"), F.sum(amount()).alias("revenue"), F.max("invoice_date").alias("last")))
+    buyers = (orders.groupBy("stock_code", "customer_id")
+              .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.max("last").alias("last"),
+                   F.count("invoice").alias("orders")))
+    sold = buyers.groupBy("stock_code").agg(
+        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.count("*").alias("buyers"),
+        F.count_if(F.col("orders") >= 2).alias("repeat_buyers"), F.to_date(F.max("last")).alias("last_sold"))
+    returned = returned_lines(lines).groupBy("stock_code").agg((-F.sum("quantity")).alias("returned_units"))
+    listed = catalog.select("stock_code", "description", (F.col("category") == SERVICE).alias("service"))
+    figures = ["units", "buyers", "repeat_buyers", "returned_units"]
+    known = (listed.unionByName(sold, allowMissingColumns=True).unionByName(returned, allowMissingColumns=True)
+             .groupBy("stock_code").agg(
+                 F.max("description").alias("description"), F.max("service").alias("service"),
+                 F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("revenue"),
+                 *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in figures],
+                 F.max("last_sold").alias("last_sold")))
+    return known.filter(~F.coalesce("service", F.lit(False))).select(
+        "stock_code", "description", "units", "revenue", "buyers", "repeat_buyers", "returned_units", "last_sold")
+
+
+PRODUCT_SCORECARD_SQL = """
+WITH clean AS ({clean}),
+returned AS (
+  SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+  FROM invoice_lines
+  WHERE customer_id IS NOT NULL AND starts_with(invoice, 'C') AND quantity < 0 AND price > 0 AND NOT isnan(price)),
+codes AS (SELECT stock_code FROM product_catalog UNION SELECT stock_code FROM clean UNION SELECT stock_code FROM returned),
+sold AS (
+  SELECT stock_code, sum(quantity) AS units, count(DISTINCT customer_id) AS buyers, max(invoice_date) AS last,
+         sum(CAST(quantity AS DECIMAL(20,0)) * CAST(price AS DECIMAL(18,4))) AS revenue FROM clean GROUP BY 1),
+again AS (
+  SELECT stock_code, count(*) AS n FROM (SELECT stock_code, customer_id FROM clean GROUP BY ALL
+                                         HAVING count(DISTINCT invoice) >= 2) GROUP BY 1),
+back AS (SELECT stock_code, -sum(quantity) AS units FROM returned GROUP BY 1)
+SELECT stock_code, p.description, CAST(coalesce(s.units, 0) AS BIGINT) AS units,
+       CAST(coalesce(s.revenue, 0) AS DOUBLE) AS revenue, coalesce(s.buyers, 0) AS buyers,
+       coalesce(a.n, 0) AS repeat_buyers, CAST(coalesce(b.units, 0) AS BIGINT) AS returned_units,
+       CAST(s.last AS DATE) AS last_sold
+FROM codes LEFT JOIN product_catalog p USING (stock_code) LEFT JOIN sold s USING (stock_code)
+LEFT JOIN again a USING (stock_code) LEFT JOIN back b USING (stock_code)
+WHERE p.category IS DISTINCT FROM 'service'
+"""
+
+
 def win_back_list(clean: DataFrame, members: DataFrame, catalog: DataFrame, latest: dt.date | None,
                   n: int = 5) -> DataFrame:
     """For each of ``members`` (``customer_id``, ``monetary``, date of ``last_purchase``): the

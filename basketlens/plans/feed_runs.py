@@ -52,6 +52,24 @@ def feed_customers_rfm(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
     return customers.join(fed, "customer_id", "left_semi"), hist
 
 
+def purchases_after(spark: SparkSession, root: str, latest: dt.datetime, days: int) -> DataFrame:
+    """Clean feed lines of the ``days`` after ``latest``."""
+    after = rfm.timestamp_literal(latest), rfm.timestamp_literal(latest + dt.timedelta(days=days))
+    return clean_feed_lines(tables.line_feed(spark, root)).filter(
+        (F.col("invoice_date") > after[0]) & (F.col("invoice_date") <= after[1]))
+
+
+def offer_test_result(spark: SparkSession, root: str, segment: str, days: int = 30) -> DataFrame:
+    """Two offers, mailed to a segment after the last line of the history, by what the feed then shows."""
+    from ..operators.campaigns import offer_test_result as run
+    from .base import Segmentation
+    history = Segmentation(tables.invoice_lines(spark, root))
+    offer = F.when(F.col("customer_id") % 2 == 0, "discount").otherwise("free_shipping")
+    tested = history.segmented.filter(F.col("segment") == segment)
+    latest = history.snapshot - dt.timedelta(days=1) if history.snapshot else dt.datetime(1970, 1, 1)
+    return run(tested, purchases_after(spark, root, latest, days), offer)
+
+
 def repurchase_forecast(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """The chance learned from the history that each customer buys within ``days``, and whether
     the feed has such a purchase."""
@@ -60,10 +78,7 @@ def repurchase_forecast(spark: SparkSession, root: str, days: int = 30) -> DataF
     latest = clean.agg(F.max("invoice_date")).first()[0]
     if latest is None:
         return spark.createDataFrame([], "customer_id bigint, buy_probability double, bought boolean")
-    after = rfm.timestamp_literal(latest), rfm.timestamp_literal(latest + dt.timedelta(days=days))
-    buyers = (clean_feed_lines(tables.line_feed(spark, root))
-              .filter((F.col("invoice_date") > after[0]) & (F.col("invoice_date") <= after[1]))
-              .select("customer_id", F.lit(True).alias("bought")).distinct())
+    buyers = purchases_after(spark, root, latest, days).select("customer_id", F.lit(True).alias("bought")).distinct()
     return (forecast(clean, latest).join(buyers, "customer_id", "left")
             .select("customer_id", "buy_probability", F.coalesce("bought", F.lit(False)).alias("bought")))
 

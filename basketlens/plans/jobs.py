@@ -326,6 +326,32 @@ def win_back_list(spark, root, segment: str = "At-Risk"):
     return run(seg.clean, members, tables.product_catalog(spark, root), latest)
 
 
+def product_scorecard(spark, root):
+    """What every product earns, who comes back for it and how much is returned."""
+    from ..operators.products import product_scorecard as run
+    return run(_lines(spark, root), tables.product_catalog(spark, root))
+
+
+def second_order_timing(spark, root):
+    """How soon customers place their second order."""
+    from ..operators.campaigns import second_order_timing as run
+    return run(cleaning.clean_transactions(_lines(spark, root)))
+
+
+def tier_upgrade_list(spark, root):
+    """What each loyal customer lacks to become a champion."""
+    from ..operators.campaigns import tier_upgrade_list as run
+    seg = _seg(spark, root)
+    return run(seg.segmented, seg.thresholds)
+
+
+def offer_test_result(spark, root, segment: str = "Needs Attention"):
+    """Whether a discount (even customer ids) or free shipping (odd ones) brought more customers
+    of a segment back within thirty days."""
+    from .feed_runs import offer_test_result as run
+    return run(spark, root, segment)
+
+
 def repurchase_forecast(spark, root):
     """Each customer's chance of buying within 30 days, beside what the feed then shows."""
     from .feed_runs import repurchase_forecast as run

@@ -258,7 +258,8 @@ def all_sql() -> dict[str, str]:
     from ..operators.metrics import (CLUSTER_INERTIA_SQL, DAVIES_BOULDIN_SQL, SEGMENT_POINTS_SQL,
                                      SILHOUETTE_EXACT_SQL)
     from ..operators.products import (MATCH_RETURNS_TO_SALES_SQL, PRODUCTS_BOUGHT_TOGETHER_SQL,
-                                      WIN_BACK_LIST_SQL)
+                                      PRODUCT_SCORECARD_SQL, WIN_BACK_LIST_SQL)
+    from ..operators.campaigns import SECOND_ORDER_TIMING_SQL, TIER_UPGRADE_LIST_SQL
     from ..operators.rfm import RFM_OVER_CLEAN_SQL
     from ..streaming.feed_stream import (CLEAN_FEED_LINES_SQL, HISTORY_AND_FEED_LINES_SQL,
                                          STREAM_FEED_AUDIT_SQL, STREAM_MONTHLY_REVENUE_SQL)
@@ -289,6 +290,9 @@ def all_sql() -> dict[str, str]:
             customer_rfm=customers, union_rfm=union_rfm, clean_feed=clean_feed),
         "match_returns_to_sales": MATCH_RETURNS_TO_SALES_SQL.format(clean=clean),
         "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL.format(clean=clean),
+        "product_scorecard": PRODUCT_SCORECARD_SQL.format(clean=clean),
+        "second_order_timing": SECOND_ORDER_TIMING_SQL.format(clean=clean),
+        "tier_upgrade_list": TIER_UPGRADE_LIST_SQL.format(segmented=segmented),
         "win_back_list": WIN_BACK_LIST_SQL.format(clean=clean, segmented=segmented),
         "scale_rfm_features": scaled,
         "cluster_inertia": CLUSTER_INERTIA_SQL.format(points=points),
