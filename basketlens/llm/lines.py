@@ -61,7 +61,7 @@ class LineRuns:
     def __init__(self, spark: SparkSession, folder: str, fanout: int = 4):
         self.spark, self.folder, self.fanout = spark, folder, fanout
         self.levels: list[list[str]] = [[]]
-        self.written = 0
+        self.written = self.joined = 0
 
     def add(self, keys: DataFrame) -> None:
         """Add a batch of line keys as its own run, then compact the levels that are full."""
@@ -80,9 +80,13 @@ class LineRuns:
 
     def anti_join(self, keys: DataFrame, min_docs: int) -> DataFrame:
         """``keys`` with ``condemned``: whether the runs have the line in at least ``min_docs``
-        documents and in a newer one."""
+        documents and in a newer one. The common keys are written first: against a plain scan,
+        Spark can split the task of a line that very many documents hold."""
+        common = f"{self.folder}/common-{self.joined}"
+        self.joined += 1
+        self.common(min_docs).write.parquet(common)
         older = F.coalesce(F.col("doc_id") < F.col("newest"), F.col("newest").isNotNull())
-        return keys.join(self.common(min_docs), "line", "left").select("doc_id", "line", older.alias("condemned"))
+        return keys.join(self.spark.read.parquet(common), "line", "left").select("doc_id", "line", older.alias("condemned"))
 
     @staticmethod
     def _merged(keys: DataFrame) -> DataFrame:
