@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from basketlens.operators import features, kmeans, metrics, pca
+from basketlens.operators import distance_sums, features, kmeans, metrics, pca
 
 
 def frame(spark, pts, labels=None):
@@ -57,6 +57,32 @@ def test_silhouette_matches_brute_force_including_singletons(spark):
     assert sampled["sample_size"] == 50 and abs(sampled["silhouette"] - got) < 0.15
 
 
+def test_distance_sums_take_far_points_together(monkeypatch):
+    rng = np.random.default_rng(4)
+    x = np.vstack([rng.normal(c, 0.4, size=(2500, 3)) for c in (0, 3, 7)] + [np.full((700, 3), 5.0)])
+    slots = rng.integers(0, 3, size=(len(x), 1))
+    taken = []
+    close = distance_sums._add_close
+    monkeypatch.setattr(distance_sums, "_add_close", lambda out, x, box: taken.append(
+        len(x) * len(box.points)) or close(out, x, box))
+    got = distance_sums.distance_sums(x, [distance_sums.members(x, slots)], 3)
+    some = rng.permutation(len(x))[:300]
+    want = np.sqrt(((x[some, None] - x[None]) ** 2).sum(-1)) @ np.eye(3)[slots[:, 0]]
+    assert np.allclose(got[some], want, rtol=1e-7)
+    assert sum(taken) < len(x) ** 2 / 2
+
+
+def test_silhouette_sends_summaries_of_far_blocks(spark):
+    rng = np.random.default_rng(6)
+    X = np.vstack([rng.normal(c, 0.3, size=(700, 3)) for c in (0, 4, 9)])
+    lab = np.repeat([0, 1, 2], 700)
+    lab[::7] = 0
+    df = frame(spark, X, lab)
+    got = metrics.silhouettes(df, ["x0", "x1", "x2"], ["label"], sample_size=None, block_rows=500)[0]
+    assert got["silhouette"] == pytest.approx(brute_silhouette(X, lab), abs=1e-8)
+    assert got["sample_size"] == len(X)
+
+
 def test_silhouette_needs_two_labels(spark):
     df = frame(spark, [[0], [1], [2]], [0, 0, 0])
     assert metrics.silhouette(df, ["x0"], "label").first().silhouette is None
