@@ -1,6 +1,7 @@
 import datetime as dt
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from basketlens.operators import cleaning
 from basketlens.schema import LINES
@@ -63,6 +64,27 @@ def test_null_invoice_kept_nan_price_dropped_and_idempotent(spark):
     assert audit.dropped_bad_qty_price == 1
 
 
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_clean_columns_are_those_of_the_clean_lines(spark):
+    raw = tiny_lines(spark)
+    other = raw.filter("invoice = 'INV07'").withColumn("description", F.lit("CARD, RED")).limit(1)
+    raw = raw.unionByName(other)  # differs from a repeated line in a column that is not asked for
+    columns = ["customer_id", "quantity", "price"]
+    got = cleaning.clean_columns(raw, *columns)
+    want = cleaning.clean_transactions(raw).select(*columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) and got.count() == 15
+
+
+def test_dropped_copies_are_listed_without_a_join(spark):
+    raw = tiny_lines(spark)
+    dropped = cleaning.dropped_lines_with_reason(raw.unionByName(raw).unionByName(raw))
+    assert dropped.filter("reason = 'duplicate'").count() == 3 * 15 - 14
+    assert "Join" not in plan(dropped)
+
+
 def test_empty_input_gives_zero_audit(spark):
     audit = cleaning.cleaning_audit(spark.createDataFrame([], LINES)).first()
     assert audit.raw_rows == 0 and audit.clean_rows == 0 and audit.total_revenue is None
