@@ -73,3 +73,19 @@ def test_stream_resumes_when_more_batches_land(spark, tmp_dir):
     assert audit_after.received == audit_after.rejected + audit_after.resent + audit_after.dropped_missing_cid \
         + audit_after.dropped_cancellations + audit_after.dropped_bad_qty_price \
         + audit_after.dropped_duplicates + audit_after.clean_rows
+
+
+def test_a_small_feed_keeps_its_state_in_few_parts(spark, tmp_dir):
+    landing = land(spark, feed_rows(), os.path.join(tmp_dir, "landing"))
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 7)
+    try:
+        FeedStreams(spark, landing, os.path.join(tmp_dir, "few")).run_monthly_revenue()
+        FeedStreams(spark, landing, os.path.join(tmp_dir, "told"), state_parts=3).run_monthly_revenue()
+        assert spark.conf.get(setting) == "7"
+    finally:
+        spark.conf.set(setting, before)
+    parts = {work: len([name for name in os.listdir(os.path.join(tmp_dir, work, "checkpoints/monthly_revenue/state/0"))
+                        if name.isdigit()]) for work in ("few", "told")}
+    assert parts == {"few": 1, "told": 3}
