@@ -14,7 +14,7 @@ An empty table gives no sequences. Other columns are ignored.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,16 @@ from .tokens import encoder
 SHARD_PIECES = 8192
 
 
+def encoded(texts: Iterator[str], encode: Callable[[str], bytes]) -> Iterator[bytes]:
+    """Each text's identifiers. A mix lists the copies of a document one after the other, so a
+    text equal to the one before it is not encoded again."""
+    last = ids = None
+    for text in texts:
+        if text != last:
+            last, ids = text, encode(text)
+        yield ids
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1,
                  keep_ids: bool = False) -> DataFrame:
     """The documents' pieces of at most ``capacity`` tokens: ``doc_id``, ``piece`` (from 0),
@@ -44,8 +54,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
         encode = encoder(tokenizer).encode
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py() or "") + end
+            texts = (text.as_py() or "" for text in batch.column(1))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoded(texts, encode)):
+                ids = ids + end
                 for piece, at in enumerate(range(0, len(ids), width)):
                     part = ids[at:at + width]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part))

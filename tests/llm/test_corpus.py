@@ -93,6 +93,17 @@ def test_all_stages_keep_columns_of_any_name(spark, tmp_dir, monkeypatch):
     assert len(seen) == 5 and {r.doc_id for r in packed.select("doc_id").distinct().collect()} > {5, 20, 40}
 
 
+def test_copies_in_a_row_are_encoded_once():
+    seen = []
+
+    def encode(text):
+        seen.append(text)
+        return text.encode()
+
+    assert list(packing.encoded(iter(["", "a", "a", "b", "b", "b", "a"]), encode)) == [b"", b"a", b"a", b"b", b"b", b"b", b"a"]
+    assert seen == ["", "a", "b", "a"]
+
+
 def test_packing_wastes_little():
     rng = random.Random(1)
     lengths = sorted((rng.randint(1, 300) for _ in range(5000)), reverse=True)
