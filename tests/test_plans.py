@@ -7,6 +7,8 @@ from basketlens.plans import jobs
 from basketlens.plans.base import Segmentation
 from basketlens.sources import tables
 
+from .fixtures import tiny_lines
+
 
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
@@ -62,3 +64,10 @@ def test_sample_is_a_top_n_not_a_full_sort(spark, data_root):
     sample = reports.sample_customers(seg.customers, n=10)
     sample.collect()
     assert "TakeOrderedAndProject" in plan(sample) or "limit=10" in plan(sample).lower()
+
+
+def test_lines_are_dealt_out_before_copies_are_merged(spark):
+    # tasks that scan would hold every distinct line in memory, and spill
+    for merged in (cleaning.drop_duplicate_lines, cleaning.clean_transactions, cleaning.distinct_rows_with_copies):
+        text = plan(merged(tiny_lines(spark)))
+        assert text.count("Exchange") == 1 and "Aggregate" not in text.split("Exchange")[1]
