@@ -71,3 +71,21 @@ def test_lines_are_dealt_out_before_copies_are_merged(spark):
     for merged in (cleaning.drop_duplicate_lines, cleaning.clean_transactions, cleaning.distinct_rows_with_copies):
         text = plan(merged(tiny_lines(spark)))
         assert text.count("Exchange") == 1 and "Aggregate" not in text.split("Exchange")[1]
+
+
+def test_customer_figures_move_each_line_once_and_sort_only_orders(spark):
+    lines = cleaning.clean_columns(tiny_lines(spark), *rfm.AGGREGATED)
+    assert plan(rfm.customer_aggregates(lines)).count("Exchange") == 2  # the lines, then figures of each customer
+    assert "SortAggregate" not in plan(rfm.orders_of(lines))
+
+
+def test_order_that_names_two_countries_counts_once(spark):
+    # made-up lines: one order with two countries, the first of them on the later line
+    lines = spark.sql("""SELECT * FROM VALUES
+        (1L, 'A', timestamp_ntz'2011-01-02 10:00:00', 2L, 1.5D, 'France'),
+        (1L, 'A', timestamp_ntz'2011-01-01 10:00:00', 1L, 1.0D, 'Spain'),
+        (1L, CAST(NULL AS STRING), timestamp_ntz'2010-12-31 10:00:00', 1L, 1.0D, CAST(NULL AS STRING))
+        AS t(customer_id, invoice, invoice_date, quantity, price, country)""")
+    row = rfm.customer_aggregates(lines).first()
+    assert (row.orders, float(row.spend), row.country) == (1, 5.0, "Spain")
+    assert (row.first_purchase.year, row.last_purchase.day) == (2010, 2)
