@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schema import LINE_COLUMNS
-from .cleaning import (amount, cancelled, clean_transactions, drop_cancellations, drop_missing_customers,
+from .cleaning import (amount, cancelled, clean_columns, drop_cancellations, drop_missing_customers,
                        drop_nonpositive, missing_customer)
 
 SERVICE = "service"
@@ -134,7 +134,8 @@ def product_scorecard(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     Sales shrink to one row per product, customer and order, then per product and customer,
     so a best-seller reaches its last task as one sum from each task before.
     """
-    orders = (clean_transactions(lines).groupBy("stock_code", "customer_id", "invoice")
+    sales = clean_columns(lines, "customer_id", "invoice", "stock_code", "invoice_date", "quantity", "price")
+    orders = (sales.groupBy("stock_code", "customer_id", "invoice")
               .agg(F.sum("quantity").alias("units"), F.sum(amount()).alias("revenue"), F.max("invoice_date").alias("last")))
     buyers = (orders.groupBy("stock_code", "customer_id")
               .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.max("last").alias("last"),
