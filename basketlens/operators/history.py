@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import ratio, round_half_even, round_money
-from .cleaning import amount
 from .quantiles import exact_percentiles
-from .rfm import first_country_key, whole_days
+from .rfm import first_country_key, orders_of, whole_days
 from .segments import assign_segments, segment_rule_from_columns
 
 
@@ -39,10 +38,10 @@ def month_end_customers(clean: DataFrame) -> DataFrame:
     pair_first = (lines.filter(F.col("invoice").isNotNull())
                   .groupBy("customer_id", "invoice").agg(F.min("m").alias("m"))
                   .groupBy("customer_id", "m").agg(F.count(F.lit(1)).alias("new_orders")))
-    monthly = lines.groupBy("customer_id", "m").agg(
+    monthly = orders_of(lines, "m").groupBy("customer_id", "m").agg(
         F.min("invoice_date").alias("first_in_month"),
-        F.max("invoice_date").alias("last_in_month"),
-        F.sum(amount()).alias("spend_in_month"),
+        F.max("last").alias("last_in_month"),
+        F.sum("spend").alias("spend_in_month"),
         F.min(first_country_key()).alias("country_key"))
     last_m = lines.agg(F.max("m")).first()[0]
     if last_m is None:
