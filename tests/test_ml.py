@@ -83,6 +83,28 @@ def test_silhouette_sends_summaries_of_far_blocks(spark):
     assert got["sample_size"] == len(X)
 
 
+def test_silhouette_sends_no_more_copies_of_more_rows(spark, monkeypatch):
+    """Each row goes to a bounded number of tasks, however many blocks there are."""
+    rng = np.random.default_rng(8)
+    X, lab = rng.normal(size=(6000, 3)), np.arange(6000) % 3
+    sent, deal = spark.sparkContext.accumulator(0), metrics._deal_fn
+
+    def counted(*args):
+        run = deal(*args)
+
+        def count(batches):
+            for batch in run(batches):
+                sent.add(batch.nbytes)
+                yield batch
+        return count
+
+    monkeypatch.setattr(metrics, "_deal_fn", counted)
+    got = metrics.silhouettes(frame(spark, X, lab), ["x0", "x1", "x2"], ["label"], sample_size=None, block_rows=50)[0]
+    assert got["silhouette"] == pytest.approx(brute_silhouette(X, lab), abs=1e-8)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    assert sent.value < (tasks + 2) * len(X) * 32
+
+
 def test_silhouette_needs_two_labels(spark):
     df = frame(spark, [[0], [1], [2]], [0, 0, 0])
     assert metrics.silhouette(df, ["x0"], "label").first().silhouette is None
