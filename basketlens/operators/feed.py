@@ -111,11 +111,13 @@ class LineTableLoader:
             earlier = done.join(ledger.select(F.col("batch_id").alias("source_batch_id")),
                                 "source_batch_id", "left_semi").select("raw_key")
         rows = valid_first_copies(pending, earlier)
-        (rows.withColumnRenamed("batch_id", "source_batch_id")
+        # lines of a batch meet before they are written: else every task leaves a small file in every batch
+        (rows.withColumnRenamed("batch_id", "source_batch_id").hint("rebalance", "source_batch_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_batch_id").parquet(self.appended))
         from ..sources.feed import quarantine
-        (quarantine(pending).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (quarantine(pending).hint("rebalance", "batch_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.quarantine))
         (spark.createDataFrame([(int(b),) for b in sorted(batches)], "batch_id long")
          .write.mode("append").parquet(self.ledger))

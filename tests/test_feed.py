@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
@@ -61,3 +62,13 @@ def test_loader_is_exactly_once_and_resumable(spark, tmp_dir):
     table = loader.table()
     assert table.count() == 3                       # valid first copies: (1,1), (1,6), (2,2)
     assert table.filter(F.col("source_batch_id") == 2).count() == 1
+
+
+def test_a_batch_read_by_many_tasks_is_not_left_in_many_files(spark, tmp_dir):
+    # made-up feed text for the test: every other line has no number where the quantity belongs
+    rows = [(n % 2, n, T0, f"INV{n}", "A", "MUG", "2" if n % 4 < 2 else "two", "2023-12-09 10:00:00", "3.75",
+             "10007.0", "UK") for n in range(80)]
+    loader = LineTableLoader(spark.createDataFrame([], LINES), tmp_dir)
+    assert loader.load(spark.createDataFrame(rows, FEED).repartition(8)) == 2
+    for folder, lines in ((loader.appended, loader.table()), (loader.quarantine, loader.quarantined())):
+        assert len(glob.glob(f"{folder}/*/*.parquet")) == 2 and lines.count() == 40
